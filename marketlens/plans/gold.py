@@ -9,25 +9,79 @@ know the keys and would add a shuffle).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.silver import SILVER_SQL_CTES, clean_orders, silver_tables
+from marketlens.plans.silver import CLEANERS, SILVER_SQL_CTES, clean_orders
+from marketlens.schemas import LAYER_NAMES
 from marketlens.sources.raw import read_raw
 
 
-@dataclass(frozen=True)
 class Gold:
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    dim_sellers: DataFrame
-    dim_date: DataFrame
-    fact_orders: DataFrame
-    fact_order_items: DataFrame
-    fact_payments: DataFrame
-    fact_reviews: DataFrame
+    """The eight gold views, each built on first use from a silver-table loader.
+
+    A job touching two views plans only their raw scans; the loader is called at
+    most once per silver table.
+    """
+
+    def __init__(self, load_silver: Callable[[str], DataFrame]):
+        self._load = load_silver
+        self._silver: dict[str, DataFrame] = {}
+
+    def silver(self, name: str) -> DataFrame:
+        if name not in self._silver:
+            self._silver[name] = self._load(name)
+        return self._silver[name]
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self.silver("customers").select(
+            "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
+        )
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self.silver("products").select(
+            "product_id",
+            "product_category_name",
+            "product_weight_g",
+            "product_length_cm",
+            "product_height_cm",
+            "product_width_cm",
+        )
+
+    @cached_property
+    def dim_sellers(self) -> DataFrame:
+        return self.silver("sellers").select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return build_dim_date(self.silver("orders"))
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return build_fact_orders(self.silver("orders"))
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return self.silver("order_items").select(
+            "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
+        )
+
+    @cached_property
+    def fact_payments(self) -> DataFrame:
+        return self.silver("order_payments").select(
+            "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
+        )
+
+    @cached_property
+    def fact_reviews(self) -> DataFrame:
+        return self.silver("order_reviews").select(
+            "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"
+        )
 
     def views(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in GOLD_VIEWS}
@@ -73,37 +127,17 @@ def build_fact_orders(orders: DataFrame) -> DataFrame:
 
 def gold_from_silver(silver: dict[str, DataFrame]) -> Gold:
     """The eight gold views over silver DataFrames keyed by silver table name."""
-    orders = silver["orders"]
-    return Gold(
-        dim_customers=silver["customers"].select(
-            "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
-        ),
-        dim_products=silver["products"].select(
-            "product_id",
-            "product_category_name",
-            "product_weight_g",
-            "product_length_cm",
-            "product_height_cm",
-            "product_width_cm",
-        ),
-        dim_sellers=silver["sellers"].select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
-        dim_date=build_dim_date(orders),
-        fact_orders=build_fact_orders(orders),
-        fact_order_items=silver["order_items"].select(
-            "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
-        ),
-        fact_payments=silver["order_payments"].select(
-            "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
-        ),
-        fact_reviews=silver["order_reviews"].select(
-            "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"
-        ),
-    )
+    return Gold(silver.__getitem__)
 
 
 def marketplace(spark: SparkSession, base_path: str) -> Gold:
     """Gold views computed lazily from the raw files under ``base_path``."""
-    return gold_from_silver(silver_tables(spark, base_path))
+
+    def load(name: str) -> DataFrame:
+        raw = RAW_BY_LAYER_NAME[name]
+        return CLEANERS[raw](read_raw(spark, base_path, raw))
+
+    return Gold(load)
 
 
 def gold_from_saved_silver(spark: SparkSession, silver_path: str) -> Gold:
@@ -123,6 +157,8 @@ def fact_orders(spark: SparkSession, base_path: str) -> DataFrame:
     return build_fact_orders(clean_orders(read_raw(spark, base_path, "raw_orders")))
 
 
+RAW_BY_LAYER_NAME = {layer: raw for raw, layer in LAYER_NAMES.items()}
+
 # Gold views as DuckDB CTEs on top of SILVER_SQL_CTES; analyses' reference SQL starts with GOLD_SQL_WITH.
 GOLD_SQL_CTES = """
 dim_customers AS (
