@@ -313,6 +313,32 @@ SELECT customer_state, CAST(sum(revenue) AS DOUBLE) AS revenue, count(*) AS orde
        CAST(sum(revenue) AS DOUBLE) / count(*) AS aov FROM o GROUP BY 1"""
 
 
+def aov_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+    """Average order value (price + freight per order) per purchase month.
+
+    Counts revenue-status orders with a purchase day and at least one item row;
+    items are reduced to one row per order before they meet the orders.
+    """
+    g = marketplace(spark, base_path)
+    o = (
+        revenue_orders(g)
+        .where(F.col("order_date").isNotNull())
+        .select("order_id", month_str("order_date").alias("month"))
+        .join(order_totals(g).select("order_id", "revenue"), "order_id")
+    )
+    agg = o.groupBy("month").agg(money(F.sum("revenue")).alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    return agg.withColumn("aov", F.try_divide(F.col("revenue"), F.col("orders").cast("double")))
+
+
+AOV_MONTHLY_SQL = f"""{GOLD_SQL_WITH},
+o AS (SELECT o.order_id, strftime(o.order_date, '%Y-%m') AS month,
+             sum(coalesce(i.price, 0) + coalesce(i.freight_value, 0)) AS revenue
+      FROM fact_orders o JOIN fact_order_items i ON o.order_id = i.order_id
+      WHERE o.order_status IN ('delivered', 'shipped', 'invoiced') AND o.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, CAST(sum(revenue) AS DOUBLE) AS revenue, count(*) AS orders,
+       CAST(sum(revenue) AS DOUBLE) / count(*) AS aov FROM o GROUP BY 1"""
+
+
 def new_vs_returning_revenue(spark: SparkSession, base_path: str) -> DataFrame:
     """Monthly revenue of persons' first orders against their later orders.
 

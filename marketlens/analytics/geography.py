@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.analytics.common import money, persons, revenue_items
 from marketlens.analytics.overview import share_of_total
-from marketlens.functions import pct
+from marketlens.functions import month_str, pct
 from marketlens.plans.gold import GOLD_SQL_WITH, marketplace
 
 REVENUE_ITEMS_CTE = """
@@ -40,6 +40,21 @@ FROM fact_order_items i JOIN fact_orders o ON i.order_id = o.order_id
 JOIN dim_customers c ON o.customer_id = c.customer_id WHERE i.freight_value IS NOT NULL GROUP BY 1"""
 
 
+def freight_cost_trend(spark: SparkSession, base_path: str) -> DataFrame:
+    """Mean item freight per month of the item's shipping limit date, over all item rows."""
+    g = marketplace(spark, base_path)
+    items = g.fact_order_items.where(F.col("freight_value").isNotNull() & F.col("shipping_limit_date").isNotNull())
+    return items.groupBy(month_str("shipping_limit_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("items"), F.avg(money("freight_value")).alias("avg_freight")
+    )
+
+
+FREIGHT_COST_TREND_SQL = f"""{GOLD_SQL_WITH}
+SELECT strftime(shipping_limit_date, '%Y-%m') AS month, count(*) AS items,
+       avg(CAST(freight_value AS DOUBLE)) AS avg_freight
+FROM fact_order_items WHERE freight_value IS NOT NULL AND shipping_limit_date IS NOT NULL GROUP BY 1"""
+
+
 def _sold_by_state(g):
     return revenue_items(g).join(g.dim_sellers.select("seller_id", "seller_state"), "seller_id")
 

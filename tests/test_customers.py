@@ -12,6 +12,7 @@ CASES = [
     (cu.top_customers, cu.TOP_CUSTOMERS_SQL),
     (cu.rfm_segments, cu.RFM_SEGMENTS_SQL),
     (cu.aov_by_state, cu.AOV_BY_STATE_SQL),
+    (cu.aov_monthly, cu.AOV_MONTHLY_SQL),
     (cu.new_vs_returning_revenue, cu.NEW_VS_RETURNING_REVENUE_SQL),
     (cu.customer_concentration, cu.CUSTOMER_CONCENTRATION_SQL),
     (cu.silent_churn, cu.SILENT_CHURN_SQL),

@@ -21,6 +21,7 @@ CASES = [
     (re_.review_timing_split, re_.REVIEW_TIMING_SPLIT_SQL),
     (re_.order_size_review, re_.ORDER_SIZE_REVIEW_SQL),
     (ge.freight_by_state, ge.FREIGHT_BY_STATE_SQL),
+    (ge.freight_cost_trend, ge.FREIGHT_COST_TREND_SQL),
     (ge.seller_supply_by_state, ge.SELLER_SUPPLY_BY_STATE_SQL),
     (ge.supply_demand_gap, ge.SUPPLY_DEMAND_GAP_SQL),
     (ge.state_concentration, ge.STATE_CONCENTRATION_SQL),
