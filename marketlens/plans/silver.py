@@ -17,6 +17,27 @@ from marketlens.schemas import LAYER_NAMES
 from marketlens.sources.raw import read_raw
 
 
+# Which raw row wins per key: the earliest purchase (orders) or creation date
+# (reviews), then every other raw column in table order; ascending, NULLs last.
+ORDERS_FIRST = [
+    "order_purchase_timestamp",
+    "customer_id",
+    "order_status",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+]
+REVIEWS_FIRST = [
+    "review_creation_date",
+    "order_id",
+    "review_score",
+    "review_comment_title",
+    "review_comment_message",
+    "review_answer_timestamp",
+]
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One row per customer_id; city and state normalized."""
     first = keep_first(
@@ -35,19 +56,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """The earliest purchase row per order_id; status trimmed and lower-cased."""
-    first = keep_first(
-        raw,
-        "order_id",
-        [
-            "order_purchase_timestamp",
-            "customer_id",
-            "order_status",
-            "order_approved_at",
-            "order_delivered_carrier_date",
-            "order_delivered_customer_date",
-            "order_estimated_delivery_date",
-        ],
-    )
+    first = keep_first(raw, "order_id", ORDERS_FIRST)
     return first.select(
         "order_id",
         "customer_id",
@@ -118,18 +127,7 @@ def clean_order_payments(raw: DataFrame) -> DataFrame:
 
 def clean_order_reviews(raw: DataFrame) -> DataFrame:
     """The earliest row per review_id; scores outside 1..5 NULL; blank comments NULL."""
-    first = keep_first(
-        raw,
-        "review_id",
-        [
-            "review_creation_date",
-            "order_id",
-            "review_score",
-            "review_comment_title",
-            "review_comment_message",
-            "review_answer_timestamp",
-        ],
-    )
+    first = keep_first(raw, "review_id", REVIEWS_FIRST)
     return first.select(
         "review_id",
         "order_id",
