@@ -31,9 +31,11 @@ def installment_bucket(c: str) -> F.Column:
     )
 
 
-def monthly_revenue_yoy(spark: SparkSession, base_path: str) -> DataFrame:
-    """Monthly revenue (price + freight) on a gap-free calendar with the month a year earlier."""
-    g = marketplace(spark, base_path)
+def monthly_revenue_frame(g: Gold) -> DataFrame:
+    """Revenue (price + freight) of dated orders per month on a gap-free calendar: m, revenue (double).
+
+    Items are totalled per order before the join, so the join is one-to-one.
+    """
     dated = g.fact_orders.where(F.col("order_date").isNotNull()).join(
         order_totals(g).select("order_id", "revenue"), "order_id", "left"
     )
@@ -41,10 +43,14 @@ def monthly_revenue_yoy(spark: SparkSession, base_path: str) -> DataFrame:
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")
     )
     cal = month_spine(monthly, "m").join(monthly, "m", "left")
+    return cal.select("m", money(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue"))
+
+
+def monthly_revenue_yoy(spark: SparkSession, base_path: str) -> DataFrame:
+    """Monthly revenue (price + freight) on a gap-free calendar with the month a year earlier."""
     w = Window.orderBy("m")
-    rev = money(F.coalesce(F.col("revenue"), F.lit(0)))
     return (
-        cal.select("m", rev.alias("revenue"))
+        monthly_revenue_frame(marketplace(spark, base_path))
         .withColumn("last_year_revenue", F.lag("revenue", 12).over(w))
         .select(
             month_str("m").alias("month"),

@@ -2,6 +2,7 @@
 
 from marketlens.operators.calendar import month_spine, previous_present
 from marketlens.operators.dedup import keep_first
+from marketlens.operators.forecast import backtest_monthly, forecast_monthly
 from marketlens.operators.ranking import ranked_running_total
 from marketlens.operators.stats import (
     cut_point_score,
@@ -12,8 +13,10 @@ from marketlens.operators.stats import (
 )
 
 __all__ = [
+    "backtest_monthly",
     "cut_point_score",
     "exact_quantiles",
+    "forecast_monthly",
     "iqr_flag",
     "keep_first",
     "month_spine",
