@@ -15,6 +15,7 @@ from marketlens.analytics.overview import share_of_total
 from marketlens.analytics.revenue import customer_types_frame
 from marketlens.functions import month_start, month_str, pct
 from marketlens.operators import cut_point_score, quantile_row, ranked_running_total
+from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 
@@ -116,7 +117,7 @@ def customer_pareto_frame(g: Gold) -> DataFrame:
     pr = person_revenue(g)
     totals = pr.agg(F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("_n"))
     ranked = ranked_running_total(pr, "revenue", "customer_unique_id", rank_col="person_rank", running_col="_cum")
-    return ranked.crossJoin(F.broadcast(totals)).select(
+    return with_row(ranked, totals).select(
         "customer_unique_id",
         money("revenue").alias("revenue"),
         "person_rank",
@@ -233,23 +234,26 @@ def rfm_segments(spark: SparkSession, base_path: str) -> DataFrame:
     )
     latest = orders.agg(F.max("order_date").alias("_latest"))
     per_person = (
-        orders.groupBy("customer_unique_id")
-        .agg(
-            F.max("order_date").alias("_last"),
-            F.count(F.lit(1)).alias("frequency"),
-            money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("monetary"),
+        with_row(
+            orders.groupBy("customer_unique_id").agg(
+                F.max("order_date").alias("_last"),
+                F.count(F.lit(1)).alias("frequency"),
+                money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("monetary"),
+            ),
+            latest,
         )
-        .crossJoin(F.broadcast(latest))
         .withColumn("recency_days", F.datediff("_latest", "_last"))
     )
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = {m: [f"_{m}{int(p * 100)}" for p in probs] for m in ("r", "f", "m")}
-    q = (
-        quantile_row(per_person, "recency_days", probs, cuts["r"])
-        .crossJoin(quantile_row(per_person, "frequency", probs, cuts["f"]))
-        .crossJoin(quantile_row(per_person, "monetary", probs, cuts["m"]))
+    q = with_row(
+        with_row(
+            quantile_row(per_person, "recency_days", probs, cuts["r"]),
+            quantile_row(per_person, "frequency", probs, cuts["f"]),
+        ),
+        quantile_row(per_person, "monetary", probs, cuts["m"]),
     )
-    scored = per_person.crossJoin(F.broadcast(q)).select(
+    scored = with_row(per_person, q).select(
         "customer_unique_id",
         "recency_days",
         "frequency",
@@ -389,7 +393,7 @@ def customer_concentration(spark: SparkSession, base_path: str) -> DataFrame:
     totals = pr.agg(F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("_n"))
     levels = spark.createDataFrame([(p,) for p in CONCENTRATION_LEVELS], "top_pct int")
     wanted = (
-        levels.crossJoin(totals)
+        with_row(levels, totals)
         .where(F.col("_n") > 0)
         .withColumn("persons", ((F.col("top_pct") * F.col("_n") + 99) / 100).cast("bigint"))
     )
@@ -414,7 +418,7 @@ def silent_churn(spark: SparkSession, base_path: str) -> DataFrame:
         order_totals(g).select("order_id", "revenue"), "order_id"
     )
     q3 = quantile_row(valued, "revenue", [0.75], ["_q3"])
-    high = valued.crossJoin(F.broadcast(q3)).where(F.col("revenue").cast("double") >= F.col("_q3"))
+    high = with_row(valued, q3).where(F.col("revenue").cast("double") >= F.col("_q3"))
     one_time = customer_types_frame(g).where(F.col("customer_type") == "One-Time").select("customer_unique_id")
     who = (
         high.join(persons(g), "customer_id")
@@ -451,7 +455,7 @@ def frequency_value_quadrants(spark: SparkSession, base_path: str) -> DataFrame:
     g = marketplace(spark, base_path)
     pr = person_revenue(g).withColumn("aov", F.col("revenue").cast("double") / F.col("orders"))
     med = quantile_row(pr, "aov", [0.5], ["_med"])
-    flagged = pr.crossJoin(F.broadcast(med)).select(
+    flagged = with_row(pr, med).select(
         (F.col("orders") >= 2).alias("is_repeat"),
         F.coalesce(F.col("aov") > F.col("_med"), F.lit(False)).alias("high_aov"),
         "revenue",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.analytics.common import delay_days, labels, on_time, order_scores, persons
 from marketlens.analytics.overview import share_of_total
 from marketlens.functions import corr_pop, days_between, month_str, pct
+from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 DELAY_SQL = "date_diff('second', o.order_estimated_delivery_date, o.order_delivered_customer_date) / 86400.0"
@@ -275,13 +276,13 @@ def distance_delay(spark: SparkSession, base_path: str) -> DataFrame:
         F.avg("delay").alias("_mu"),
     )
     per_seller = p.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"), F.avg("delay").alias("_ms"))
-    between = per_seller.crossJoin(F.broadcast(overall.select("_mu"))).agg(
+    between = with_row(per_seller, overall.select("_mu")).agg(
         F.sum(F.col("_n") * (F.col("_ms") - F.col("_mu")) ** 2).alias("_between")
     )
-    total = p.crossJoin(F.broadcast(overall.select("_mu"))).agg(
+    total = with_row(p, overall.select("_mu")).agg(
         F.sum((F.col("delay") - F.col("_mu")) ** 2).alias("_total")
     )
-    return overall.crossJoin(between).crossJoin(total).select(
+    return with_row(with_row(overall, between), total).select(
         "pairs",
         (F.col("_r") * F.col("_r")).alias("r2_distance"),
         F.try_divide(F.col("_between"), F.nullif(F.col("_total"), F.lit(0.0))).alias("seller_between_share"),
@@ -304,7 +305,7 @@ def regional_promise_gap(spark: SparkSession, base_path: str) -> DataFrame:
         F.avg("distance").alias("_mx"),
         F.avg("delay").alias("_my"),
     ).withColumn("_a", F.col("_my") - F.col("_b") * F.col("_mx"))
-    resid = p.crossJoin(F.broadcast(fit)).withColumn(
+    resid = with_row(p, fit).withColumn(
         "_res", F.col("delay") - (F.col("_a") + F.col("_b") * F.col("distance"))
     )
     return resid.groupBy("customer_state").agg(

@@ -13,6 +13,7 @@ from marketlens.analytics.common import (
     revenue_orders,
 )
 from marketlens.functions import month_str, pct, r2
+from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 PENDING_STATUSES = ("approved", "created", "invoiced", "processing", "shipped", "unavailable")
@@ -124,7 +125,7 @@ def scorecard_joined_rows(spark: SparkSession, base_path: str) -> DataFrame:
         g.fact_order_items.join(g.fact_orders.select("order_id"), "order_id", "left_semi")
         .agg(F.count_distinct("seller_id").alias("active_sellers"))
     )
-    return totals.crossJoin(sellers).select(
+    return with_row(totals, sellers).select(
         "total_installments",
         "total_payment",
         (F.col("total_payment") / 1_000_000).alias("total_payment_millions"),
@@ -383,10 +384,7 @@ def scorecard(spark: SparkSession, base_path: str) -> DataFrame:
     )
     score = order_scores(g).join(ids, "order_id", "left_semi").agg(F.avg("score").alias("avg_score"))
     return (
-        rev.crossJoin(base)
-        .crossJoin(sellers)
-        .crossJoin(paid)
-        .crossJoin(score)
+        with_row(with_row(with_row(with_row(rev, base), sellers), paid), score)
         .select(
             "revenue",
             "revenue_orders",

@@ -13,6 +13,7 @@ from marketlens.analytics.common import labels, money, order_scores, order_total
 from marketlens.analytics.overview import share_of_total
 from marketlens.analytics.revenue import INSTALLMENT_BUCKETS, installment_bucket
 from marketlens.functions import month_str, pct
+from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 
@@ -22,7 +23,7 @@ def payment_method_mix(spark: SparkSession, base_path: str) -> DataFrame:
     typed = g.fact_payments.where(F.col("payment_type").isNotNull()).select("order_id", "payment_type")
     paid = typed.agg(F.count_distinct("order_id").alias("_paid"))
     by_type = typed.distinct().groupBy("payment_type").agg(F.count(F.lit(1)).alias("orders"))
-    return by_type.crossJoin(F.broadcast(paid)).select(
+    return with_row(by_type, paid).select(
         "payment_type", "orders", pct("orders", "_paid").alias("pct_of_paid_orders")
     )
 

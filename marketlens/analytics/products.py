@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.analytics.common import money, order_scores, revenue_items
 from marketlens.functions import corr_pop, month_start, pct
 from marketlens.operators import cut_point_score, month_spine, quantile_row, ranked_running_total
+from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 
@@ -198,14 +199,14 @@ def oversized_products(spark: SparkSession, base_path: str) -> DataFrame:
     prods = g.dim_products.withColumn("volume_cm3", volume())
     qw = quantile_row(prods, "product_weight_g", [0.25, 0.75], ["_w1", "_w3"])
     qv = quantile_row(prods, "volume_cm3", [0.25, 0.75], ["_v1", "_v3"])
-    fences = qw.crossJoin(qv).select(
+    fences = with_row(qw, qv).select(
         (F.col("_w3") + 1.5 * (F.col("_w3") - F.col("_w1"))).alias("_wf"),
         (F.col("_v3") + 1.5 * (F.col("_v3") - F.col("_v1"))).alias("_vf"),
     )
     over_w = F.coalesce(F.col("product_weight_g") > F.col("_wf"), F.lit(False))
     over_v = F.coalesce(F.col("volume_cm3") > F.col("_vf"), F.lit(False))
     flagged = (
-        prods.crossJoin(F.broadcast(fences))
+        with_row(prods, fences)
         .where(over_w | over_v)
         .withColumn(
             "oversized_by", F.when(over_w & over_v, "both").when(over_w, "weight").otherwise("volume")
@@ -274,7 +275,7 @@ def product_long_tail(spark: SparkSession, base_path: str) -> DataFrame:
     )
     total = prods.agg(F.sum("revenue").alias("_total"))
     ranked = ranked_running_total(prods, "revenue", "product_id", rank_col="product_rank", running_col="_cum")
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return with_row(ranked, total).select(
         "product_id", money("revenue").alias("revenue"), "product_rank", pct("_cum", "_total").alias("cumulative_pct")
     )
 
@@ -307,8 +308,7 @@ def product_size_review(spark: SparkSession, base_path: str) -> DataFrame:
     for measure, col in (("weight", "product_weight_g"), ("volume", "volume_cm3")):
         q = quantile_row(prods, col, [0.25, 0.5, 0.75], cuts)
         out.append(
-            pairs.where(F.col(col).isNotNull())
-            .crossJoin(F.broadcast(q))
+            with_row(pairs.where(F.col(col).isNotNull()), q)
             .groupBy(F.lit(measure).alias("measure"), cut_point_score(col, cuts).alias("quartile"))
             .agg(F.count(F.lit(1)).alias("pairs"), F.avg("score").alias("avg_score"), F.avg("net").alias("avg_net_score"))
         )
@@ -348,16 +348,16 @@ def category_cyclicality(spark: SparkSession, base_path: str) -> DataFrame:
     cm = items.groupBy("product_category_name", month_start("order_date").alias("m")).agg(F.sum("revenue").alias("x"))
     month_tot = cm.groupBy("m").agg(F.sum("x").alias("t"))
     months = month_spine(month_tot, "m").agg(F.count(F.lit(1)).alias("_M"))
-    glob = month_tot.agg(F.sum("t").alias("_St"), F.sum(F.col("t") * F.col("t")).alias("_Stt")).crossJoin(months)
-    per_cat = (
+    glob = with_row(month_tot.agg(F.sum("t").alias("_St"), F.sum(F.col("t") * F.col("t")).alias("_Stt")), months)
+    per_cat = with_row(
         cm.join(month_tot, "m")
         .groupBy("product_category_name")
         .agg(
             F.sum("x").alias("_Sx"),
             F.sum(F.col("x") * F.col("x")).alias("_Sxx"),
             F.sum(F.col("x") * F.col("t")).alias("_Sxt"),
-        )
-        .crossJoin(F.broadcast(glob))
+        ),
+        glob,
     )
     M = F.col("_M").cast("decimal(38,0)")
     sx, sxx, sxt = F.col("_Sx"), F.col("_Sxx"), F.col("_Sxt")

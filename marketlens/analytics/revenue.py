@@ -14,6 +14,7 @@ from marketlens.analytics.common import labels, money, order_totals, persons
 from marketlens.analytics.overview import _metrics, share_of_total
 from marketlens.functions import month_start, month_str, pct, r2
 from marketlens.operators import iqr_flag, month_spine, quantile_row, ranked_running_total, zscore_flag
+from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 INSTALLMENT_BUCKETS = ("1 (Full)", "2-3", "4-6", "7-12", "13+")
@@ -173,7 +174,7 @@ def order_value_summary(spark: SparkSession, base_path: str) -> DataFrame:
         F.max(x).alias("max"),
     )
     q = quantile_row(ov, "total_order_value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    return basic.crossJoin(q).select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    return with_row(basic, q).select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 ORDER_VALUE_SUMMARY_SQL = f"""{GOLD_SQL_WITH},{ORDER_VALUES_CTE}
@@ -473,7 +474,7 @@ def seller_pareto(spark: SparkSession, base_path: str) -> DataFrame:
     rev = seller_revenue(marketplace(spark, base_path))
     total = rev.agg(F.sum("revenue").alias("_total"))
     ranked = ranked_running_total(rev, "revenue", "seller_id", rank_col="seller_rank", running_col="_cum")
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return with_row(ranked, total).select(
         "seller_id",
         money("revenue").alias("revenue"),
         money("_cum").alias("cumulative_revenue"),
@@ -508,9 +509,12 @@ def top_sellers(spark: SparkSession, base_path: str, n: int = 50) -> DataFrame:
     top = rev.orderBy(F.col("revenue").desc(), F.col("seller_id").asc()).limit(n)
     w = Window.orderBy(F.col("revenue").desc(), F.col("seller_id").asc())
     return (
-        top.withColumn("seller_rank", F.row_number().over(w).cast("bigint"))
-        .withColumn("_cum", F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .crossJoin(F.broadcast(total))
+        with_row(
+            top.withColumn("seller_rank", F.row_number().over(w).cast("bigint")).withColumn(
+                "_cum", F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            ),
+            total,
+        )
         .select(
             "seller_id",
             money("revenue").alias("revenue"),

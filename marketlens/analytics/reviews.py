@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.analytics.common import delay_days, labels, order_scores, order_totals, persons
 from marketlens.functions import corr_pop, day_delay, month_str, pct
+from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, marketplace
 
 ORDER_SCORES_CTE = """
@@ -116,7 +117,7 @@ def review_response_time(spark: SparkSession, base_path: str) -> DataFrame:
     )
     corr = r.agg(corr_pop("_days", "review_score").alias("correlation"))
     per_score = r.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"), F.avg("_days").alias("avg_days"))
-    return per_score.crossJoin(F.broadcast(corr))
+    return with_row(per_score, corr)
 
 
 REVIEWS_AFTER_DELIVERY_CTE = """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.analytics.common import delay_days, money, order_scores, revenue_items
 from marketlens.functions import days_between, month_start, pct
 from marketlens.operators import cut_point_score, quantile_row
+from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 ORDER_SCORES_CTE = """
@@ -119,7 +120,7 @@ def bottom_sellers(spark: SparkSession, base_path: str, min_orders: int = 5, n:
     def z(v: str, m: str, s: str) -> F.Column:
         return F.coalesce(F.try_divide(F.col(v) - F.col(m), F.nullif(F.col(s), F.lit(0.0))), F.lit(0.0))
 
-    scored = cand.crossJoin(F.broadcast(stats)).withColumn(
+    scored = with_row(cand, stats).withColumn(
         "quality", z("avg_score", "_ms", "_ss") - z("avg_delay_days", "_md", "_sd")
     )
     worst = scored.orderBy(F.col("quality").asc(), F.col("seller_id").asc()).limit(n)
@@ -182,7 +183,7 @@ def seller_concentration(spark: SparkSession, base_path: str) -> DataFrame:
             F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
         )
     )
-    levels = spark.createDataFrame([(t,) for t in CONCENTRATION_TOPS], "top_n int").crossJoin(total).where(
+    levels = with_row(spark.createDataFrame([(t,) for t in CONCENTRATION_TOPS], "top_n int"), total).where(
         F.col("_n") > 0
     ).withColumn("sellers", F.least(F.col("top_n").cast("bigint"), F.col("_n")))
     return F.broadcast(levels).join(top, F.col("_k") == F.col("sellers")).select(
@@ -206,7 +207,7 @@ def seller_size_review(spark: SparkSession, base_path: str) -> DataFrame:
     vol = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_vol"))
     cuts = ["_c20", "_c40", "_c60", "_c80"]
     q = quantile_row(vol, "_vol", [0.2, 0.4, 0.6, 0.8], cuts)
-    quint = vol.crossJoin(F.broadcast(q)).select("seller_id", cut_point_score("_vol", cuts).alias("size_quintile"))
+    quint = with_row(vol, q).select("seller_id", cut_point_score("_vol", cuts).alias("size_quintile"))
     sellers = quint.groupBy("size_quintile").agg(F.count(F.lit(1)).alias("sellers"))
     scored = (
         pairs.join(order_scores(g), "order_id")

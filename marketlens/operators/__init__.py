@@ -4,6 +4,7 @@ from marketlens.operators.calendar import month_spine, previous_present
 from marketlens.operators.dedup import keep_first
 from marketlens.operators.forecast import backtest_monthly, forecast_monthly
 from marketlens.operators.ranking import ranked_running_total
+from marketlens.operators.scalars import with_row
 from marketlens.operators.stats import (
     cut_point_score,
     exact_quantiles,
@@ -23,5 +24,6 @@ __all__ = [
     "previous_present",
     "quantile_row",
     "ranked_running_total",
+    "with_row",
     "zscore_flag",
 ]

@@ -5,7 +5,8 @@ per-seller, per-product or per-person tables that grow with the data this is
 the bottleneck, so the ranking runs in two passes instead:
 
 1. Approximate quantiles of the value cut it into contiguous ranges
-   (``percentile_approx``, a bounded sketch merged map-side).
+   (``percentile_approx``, a bounded sketch merged map-side, attached to
+   every row as a scalar subquery).
 2. A value that covers several ranges (a heavy tie, such as thousands of
    unsold products at 0) is split further by the first two characters of the
    tie-break column, which keeps the order since ties sort by that column.
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.scalars import with_row
+
 
 def ranked_running_total(
     df: DataFrame,
@@ -53,7 +56,7 @@ def ranked_running_total(
     else:
         sub = F.when(heavy, F.substring(F.col(tiebreak), 1, 2)).otherwise(F.lit(""))
     tagged = (
-        df.crossJoin(F.broadcast(bounds))
+        with_row(df, bounds)
         .withColumn("_idx", idx)
         .withColumn("_sub", F.coalesce(sub, F.lit("")))
         .drop("_b")
