@@ -15,6 +15,7 @@ from marketlens.analytics.overview import share_of_total
 from marketlens.analytics.revenue import customer_types_frame
 from marketlens.functions import month_start, month_str, pct
 from marketlens.operators import cut_point_score, quantile_row, ranked_running_total
+from marketlens.operators.materialize import materialize
 from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
@@ -114,9 +115,11 @@ pr AS (
 
 
 def customer_pareto_frame(g: Gold) -> DataFrame:
-    pr = person_revenue(g)
+    pr = materialize(person_revenue(g))
     totals = pr.agg(F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("_n"))
-    ranked = ranked_running_total(pr, "revenue", "customer_unique_id", rank_col="person_rank", running_col="_cum")
+    ranked = ranked_running_total(
+        pr, "revenue", "customer_unique_id", rank_col="person_rank", running_col="_cum", materialized=True
+    )
     return with_row(ranked, totals).select(
         "customer_unique_id",
         money("revenue").alias("revenue"),
@@ -244,6 +247,8 @@ def rfm_segments(spark: SparkSession, base_path: str) -> DataFrame:
         )
         .withColumn("recency_days", F.datediff("_latest", "_last"))
     )
+    # Read four times: three sets of cut points, then the scores.
+    per_person = materialize(per_person)
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = {m: [f"_{m}{int(p * 100)}" for p in probs] for m in ("r", "f", "m")}
     q = with_row(
@@ -388,8 +393,10 @@ CONCENTRATION_LEVELS = (1, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 100)
 def customer_concentration(spark: SparkSession, base_path: str) -> DataFrame:
     """Share of revenue from the top 1%, 5% and each top decile of persons."""
     g = marketplace(spark, base_path)
-    pr = person_revenue(g)
-    ranked = ranked_running_total(pr, "revenue", "customer_unique_id", rank_col="_rank", running_col="_cum")
+    pr = materialize(person_revenue(g))
+    ranked = ranked_running_total(
+        pr, "revenue", "customer_unique_id", rank_col="_rank", running_col="_cum", materialized=True
+    )
     totals = pr.agg(F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("_n"))
     levels = spark.createDataFrame([(p,) for p in CONCENTRATION_LEVELS], "top_pct int")
     wanted = (
@@ -414,8 +421,8 @@ FROM l JOIN r ON r.k = CAST(ceil(l.top_pct * r.n / 100.0) AS BIGINT)"""
 def silent_churn(spark: SparkSession, base_path: str) -> DataFrame:
     """One-time persons whose only order is in the top quartile of order value, by state and category."""
     g = marketplace(spark, base_path)
-    valued = revenue_orders(g).select("order_id", "customer_id").join(
-        order_totals(g).select("order_id", "revenue"), "order_id"
+    valued = materialize(
+        revenue_orders(g).select("order_id", "customer_id").join(order_totals(g).select("order_id", "revenue"), "order_id")
     )
     q3 = quantile_row(valued, "revenue", [0.75], ["_q3"])
     high = with_row(valued, q3).where(F.col("revenue").cast("double") >= F.col("_q3"))
@@ -453,7 +460,7 @@ GROUP BY 1, 2"""
 def frequency_value_quadrants(spark: SparkSession, base_path: str) -> DataFrame:
     """Persons and revenue by repeat-or-not × average order value above the median or not; four rows."""
     g = marketplace(spark, base_path)
-    pr = person_revenue(g).withColumn("aov", F.col("revenue").cast("double") / F.col("orders"))
+    pr = materialize(person_revenue(g).withColumn("aov", F.col("revenue").cast("double") / F.col("orders")))
     med = quantile_row(pr, "aov", [0.5], ["_med"])
     flagged = with_row(pr, med).select(
         (F.col("orders") >= 2).alias("is_repeat"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.analytics.common import money, order_scores, revenue_items
 from marketlens.functions import corr_pop, month_start, pct
 from marketlens.operators import cut_point_score, month_spine, quantile_row, ranked_running_total
+from marketlens.operators.materialize import materialize
 from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
@@ -273,8 +274,11 @@ def product_long_tail(spark: SparkSession, base_path: str) -> DataFrame:
     prods = g.dim_products.select("product_id").join(sold, "product_id", "left").select(
         "product_id", F.coalesce("_rev", F.lit(0)).alias("revenue")
     )
+    prods = materialize(prods)
     total = prods.agg(F.sum("revenue").alias("_total"))
-    ranked = ranked_running_total(prods, "revenue", "product_id", rank_col="product_rank", running_col="_cum")
+    ranked = ranked_running_total(
+        prods, "revenue", "product_id", rank_col="product_rank", running_col="_cum", materialized=True
+    )
     return with_row(ranked, total).select(
         "product_id", money("revenue").alias("revenue"), "product_rank", pct("_cum", "_total").alias("cumulative_pct")
     )

@@ -14,6 +14,7 @@ from marketlens.analytics.common import labels, money, order_totals, persons
 from marketlens.analytics.overview import _metrics, share_of_total
 from marketlens.functions import month_start, month_str, pct, r2
 from marketlens.operators import iqr_flag, month_spine, quantile_row, ranked_running_total, zscore_flag
+from marketlens.operators.materialize import materialize
 from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
@@ -164,7 +165,7 @@ FROM ov, s"""
 
 def order_value_summary(spark: SparkSession, base_path: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of total order value."""
-    ov = order_values(spark, base_path)
+    ov = materialize(order_values(spark, base_path))
     x = F.col("total_order_value")
     basic = ov.agg(
         F.count(x).alias("count"),
@@ -471,9 +472,11 @@ def seller_revenue(g: Gold) -> DataFrame:
 
 def seller_pareto(spark: SparkSession, base_path: str) -> DataFrame:
     """Sellers ranked by goods revenue with cumulative revenue and cumulative share."""
-    rev = seller_revenue(marketplace(spark, base_path))
+    rev = materialize(seller_revenue(marketplace(spark, base_path)))
     total = rev.agg(F.sum("revenue").alias("_total"))
-    ranked = ranked_running_total(rev, "revenue", "seller_id", rank_col="seller_rank", running_col="_cum")
+    ranked = ranked_running_total(
+        rev, "revenue", "seller_id", rank_col="seller_rank", running_col="_cum", materialized=True
+    )
     return with_row(ranked, total).select(
         "seller_id",
         money("revenue").alias("revenue"),

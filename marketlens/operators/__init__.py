@@ -1,8 +1,9 @@
-"""Reusable DataFrame operators: dedup, global ranking, quantiles, outlier flags, calendars."""
+"""Reusable DataFrame operators: dedup, global ranking, quantiles, outlier flags, calendars, forecasts."""
 
 from marketlens.operators.calendar import month_spine, previous_present
 from marketlens.operators.dedup import keep_first
 from marketlens.operators.forecast import backtest_monthly, forecast_monthly
+from marketlens.operators.materialize import materialize
 from marketlens.operators.ranking import ranked_running_total
 from marketlens.operators.scalars import with_row
 from marketlens.operators.stats import (
@@ -20,6 +21,7 @@ __all__ = [
     "forecast_monthly",
     "iqr_flag",
     "keep_first",
+    "materialize",
     "month_spine",
     "previous_present",
     "quantile_row",

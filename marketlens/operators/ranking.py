@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.materialize import materialize
 from marketlens.operators.scalars import with_row
 
 
@@ -36,13 +37,18 @@ def ranked_running_total(
     rank_col: str = "rank",
     running_col: str = "running",
     ranges: int = 256,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` (1, 2, ...) and ``running_col`` (sum of ``weight`` over ranks 1..rank).
 
     Rows are ordered by ``value`` (descending by default) and then by ``tiebreak``
     ascending. ``weight`` defaults to ``value``; decimals stay exact. Rows whose
-    value is NULL sort last.
+    value is NULL sort last. The input is read three times (cut points,
+    per-range totals, ranks), so it is materialized first unless the caller
+    says it already is.
     """
+    if not materialized:
+        df = materialize(df)
     weight = weight or value
     v = F.col(value).cast("double")
     probs = [i / ranges for i in range(1, ranges)]
