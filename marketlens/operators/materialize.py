@@ -2,7 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share for intermediate results: ``spark.checkpoint.dir``.
+
+    A session without that setting, such as a local one, uses ``_checkpoints``
+    inside its warehouse folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -11,12 +26,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Operators that read their input more than once (cut points, then ranks;
     a total, then each row's share) would otherwise re-run the joins and
     aggregations behind it for every read. The written copy lives in the
-    shared checkpoint folder (``spark.checkpoint.dir``), so it survives lost
-    executors, and its lineage starts there.
+    shared folder, so it survives lost executors, and its lineage starts there.
+    Set ``spark.cleaner.referenceTracking.cleanCheckpoints`` to have Spark
+    remove copies that no frame refers to any more.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        from marketlens.plans.warehouse import warehouse_root
-
-        warehouse_root(df.sparkSession)
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
