@@ -90,21 +90,16 @@ def route(capacity: Sequence[int], members: Sequence[Sequence[int]], quotas: Seq
     return [list(uses) for uses in zip(*used)]
 
 
-def take_counts(docs: DataFrame, targets: Mapping[str | None, float], seed: int = 1, repeats: int = MAX_REPEATS) -> DataFrame:
-    """How many ``times`` each document is taken, so that every source comes near its target.
-
-    ``docs`` has ``id``, ``size`` (words) and ``sources``, an array of the
-    sources that the document belongs to. Documents are added up by this set;
-    ``route`` then says how many words each set gives in its first and further
-    uses. A use that is needed in part takes the documents in the order of
-    their seeded hash until the next one would go beyond it, and then single
-    later ones that still fit, the largest first.
-
-    Reruns agree. Documents without words are never taken. Rows with the same
-    id and the same size and sources are taken alike.
+def plan_mix(docs: DataFrame, targets: Mapping[str | None, float], repeats: int = MAX_REPEATS) -> DataFrame:
+    """One row per set of sources that says which of its documents are taken, so that every source comes near its target.
+
+    ``docs`` has ``size`` (words), ``pattern`` (the sorted sources that the
+    document belongs to) and ``hash`` (see ``seeded_hash``). Documents are added
+    up by pattern; ``route`` then says how many words each pattern gives in its
+    first and further uses. A document is taken ``whole`` times, once more if
+    its hash is at most ``cutoff``, and once more if it is among ``fills``:
+    single documents, the largest first, that fit into what the cut-off leaves.
     """
-    docs = docs.select("id", "size", F.array_sort(F.array_distinct("sources")).alias("pattern"), F.xxhash64("id", "size", F.lit(seed)).alias("hash"))
-    docs = materialize(docs.withColumn("range", F.shiftrightunsigned("hash", 64 - RANGE_BITS)))
     sums = docs.groupBy("pattern").agg(F.sum("size").alias("words")).limit(MAX_PATTERNS + 1).collect()
     if len(sums) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} different sets of sources")
@@ -117,40 +112,54 @@ def take_counts(docs: DataFrame, targets: Mapping[str | None, float], seed: int
     ]
     share = docs.sparkSession.createDataFrame(shares, "pattern array<string>, whole int, part long")
 
-    total = F.sum("words").over(_up_to_here("range"))
-    ranges = docs.groupBy("pattern", "range").agg(F.sum("size").alias("words")).withColumn("total", total).join(F.broadcast(share), "pattern")
-    border = ranges.where("part > 0 and total - words <= part and total > part").select("pattern", F.col("range").alias("border"), (F.col("total") - F.col("words")).alias("before"))
-    known = docs.join(F.broadcast(share.join(border, "pattern", "left")), "pattern")
-    at_border = known.where("range = border").withColumn("extra", F.col("before") + F.sum("size").over(_up_to_here("hash", "id", "size")) <= F.col("part"))
-    others = known.where("border is null or range != border").withColumn("extra", F.coalesce(F.col("range") < F.col("border"), F.lit(False)))
-    chosen = materialize(at_border.unionByName(others).select("id", "size", "pattern", "hash", "whole", "part", "extra"))
-    filled = chosen.join(F.broadcast(_fill(chosen)), ["pattern", "hash"], "left")
-    times = F.col("whole") + (F.col("extra") | F.col("fill").isNotNull()).cast("int")
-    return filled.select("id", "size", "pattern", F.when(F.col("size") > 0, times).otherwise(0).alias("times"))
+    in_range = F.shiftright("hash", 63 - RANGE_BITS)
+    ranges = docs.groupBy("pattern", in_range.alias("range")).agg(F.sum("size").alias("words")).withColumn("total", F.sum("words").over(_up_to_here("range")))
+    border = ranges.join(F.broadcast(share), "pattern").where("part > 0 and total - words <= part and total > part")
+    border = materialize(border.select("pattern", "part", "range", (F.col("total") - F.col("words")).alias("before")))
+    there = docs.join(F.broadcast(border), "pattern").where(in_range == F.col("range"))
+    fits = there.withColumn("total", F.col("before") + F.sum("size").over(_up_to_here("hash"))).where("total <= part")
+    last = fits.groupBy("pattern").agg(F.max("hash").alias("last"))
+    start = F.shiftleft("range", 63 - RANGE_BITS)
+    cut = materialize(border.join(last, "pattern", "left").select("pattern", "part", F.coalesce("last", start - 1).alias("cutoff")))
+    return share.select("pattern", "whole").join(cut.drop("part"), "pattern", "left").join(_fills(docs, cut), "pattern", "left")
 
 
-def _up_to_here(*order: str) -> WindowSpec:
-    return Window.partitionBy("pattern").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _up_to_here(order: str) -> WindowSpec:
+    return Window.partitionBy("pattern").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _fill(chosen: DataFrame) -> DataFrame:
-    """Documents outside each pattern's choice that fit into what is left of its part, the largest first.
+def _fills(docs: DataFrame, cut: DataFrame) -> DataFrame:
+    """For each pattern, ``fills``: hashes of documents above the cut-off that fit into what it leaves.
 
     Two candidates for each range of sizes, a tenth wide, are enough to come close.
     """
-    taken = F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))
-    sums = chosen.groupBy("pattern").agg((F.first("part") - taken).alias("gap")).where("gap > 0").collect()
-    gap = {tuple(r["pattern"]): r["gap"] for r in sums}
+    known = docs.where("size > 0").join(F.broadcast(cut), "pattern")
+    taken = known.groupBy("pattern").agg((F.first("part") - F.sum(F.when(F.col("hash") <= F.col("cutoff"), F.col("size")).otherwise(0))).alias("gap"))
+    gap = {tuple(r["pattern"]): r["gap"] for r in taken.collect()}
     step = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1.1)))
-    spare = chosen.where("not extra and part > 0 and size > 0").groupBy("pattern", step.alias("step"))
-    pairs = spare.agg(F.min(F.struct("hash", "size")).alias("a"), F.max(F.struct("hash", "size")).alias("b")).collect()
-    fills = []
+    some = F.struct("hash", "size")
+    pairs = known.where("hash > cutoff").groupBy("pattern", step.alias("step")).agg(F.min(some).alias("a"), F.max(some).alias("b")).collect()
+    fills: dict[tuple[str | None, ...], list[int]] = {}
     for row in sorted(pairs, key=lambda r: -r["step"]):
-        for hash_, size in {tuple(row["a"]), tuple(row["b"])}:
-            if size <= gap.get(tuple(row["pattern"]), 0):
-                gap[tuple(row["pattern"])] -= size
-                fills.append((row["pattern"], hash_, True))
-    return chosen.sparkSession.createDataFrame(fills, "pattern array<string>, hash long, fill boolean")
+        pattern = tuple(row["pattern"])
+        for hash_, size in sorted({tuple(row["a"]), tuple(row["b"])}):
+            if size <= gap[pattern]:
+                gap[pattern] -= size
+                fills.setdefault(pattern, []).append(hash_)
+    return docs.sparkSession.createDataFrame([(list(p), f) for p, f in fills.items()], "pattern array<string>, fills array<long>")
+
+
+def seeded_hash(id_col: str, seed: int = 1) -> Column:
+    """The number that fixes a document's turn: the same in every run with one seed."""
+    return F.shiftrightunsigned(F.xxhash64(id_col, F.lit(seed)), 1)
+
+
+def with_times(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` (as for ``plan_mix``) with ``times``, how often each document is taken; 0 if it has no word."""
+    planned = docs.join(F.broadcast(plan), "pattern", "left")
+    extra = F.coalesce(F.col("hash") <= F.col("cutoff"), F.lit(False)) | F.coalesce(F.array_contains("fills", F.col("hash")), F.lit(False))
+    times = F.when(F.col("size") > 0, F.coalesce("whole", F.lit(0)) + extra.cast("int")).otherwise(0)
+    return planned.withColumn("times", times).drop("whole", "cutoff", "fills")
 
 
 def word_count(text_col: str) -> Column:
@@ -158,30 +167,51 @@ def word_count(text_col: str) -> Column:
     return F.coalesce(F.size(F.array_remove(F.split(text_col, r"[\x20\x09-\x0D]+"), "")), F.lit(0)).cast("long")
 
 
-def source_targets(sizes: DataFrame, source_col: str = "source") -> dict[str | None, tuple[int, float]]:
-    """Size and target of each source, from rows with ``source_col`` and ``size``."""
-    found = {r[source_col]: r["size"] for r in sizes.groupBy(source_col).agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()}
-    if len(found) > MAX_PATTERNS:
+def _by_source(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """Each document as ``row``, with its ``id``, ``size``, ``hash`` and the one source it belongs to as ``pattern``."""
+    return docs.select(
+        F.struct("*").alias("row"), F.col(id_col).alias("id"), word_count(text_col).alias("size"), seeded_hash(id_col).alias("hash"), F.array(source_col).alias("pattern")
+    )
+
+
+def _source_plan(docs: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The mix by ``capped_targets`` of documents with one source each, and the size and target of each source."""
+    sizes = materialize(docs.select("size", "hash", "pattern"))
+    sums = sizes.groupBy(F.get("pattern", F.lit(0)).alias("source")).agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
+    if len(sums) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} sources")
+    found = {r["source"]: r["size"] for r in sums}
+    if not found:
+        return None
     targets = capped_targets(found)
-    return {source: (size, targets[source]) for source, size in found.items()}
+    table = [([source], size, float(targets[source])) for source, size in found.items()]
+    return plan_mix(sizes, targets), docs.sparkSession.createDataFrame(table, "pattern array<string>, source_size long, target double")
 
 
 def mix_by_source(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix of documents that each belong to one source, by ``capped_targets``.
+    """The mix of documents that each belong to one source, towards ``capped_targets``.
 
     One row per document: ``id``, ``size`` in words, its source's
     ``source_size`` and ``target``, and ``times``, how often it is taken. A NULL
     source is a source of its own. A NULL or empty text has no word and is not
-    taken. An empty table gives none.
+    taken. Rows with the same id are taken alike. An empty table gives none.
     """
-    sizes = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")))
-    known = source_targets(sizes)
-    if not known:
-        return sizes.select("id", "size", F.col("size").alias("source_size"), F.col("size").cast("double").alias("target"), F.lit(0).alias("times"))
-    counted = take_counts(sizes.select("id", "size", F.array("source").alias("sources")), {s: t for s, (_, t) in known.items()})
-    table = sizes.sparkSession.createDataFrame([([s], n, float(t)) for s, (n, t) in known.items()], "pattern array<string>, source_size long, target double")
-    return counted.join(F.broadcast(table), "pattern").select("id", "size", "source_size", "target", "times")
+    rows = _by_source(docs, id_col, text_col, source_col)
+    found = _source_plan(rows)
+    if found is None:
+        return rows.select("id", "size", F.col("size").alias("source_size"), F.col("size").cast("double").alias("target"), F.lit(0).alias("times"))
+    plan, sources = found
+    return with_times(rows.drop("row"), plan).join(F.broadcast(sources), "pattern").select("id", "size", "source_size", "target", "times")
+
+
+def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` with every row as often as ``mix_by_source`` takes it, all columns unchanged."""
+    rows = _by_source(docs, id_col, text_col, source_col)
+    found = _source_plan(rows)
+    if found is None:
+        return docs
+    taken = with_times(rows, found[0]).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, base_path: str) -> DataFrame:

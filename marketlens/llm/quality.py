@@ -67,28 +67,11 @@ def likeness(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_c
     return one.select(F.transform("buckets", lambda b: F.log((b["target"] + PRIOR) / (expected(b) + PRIOR))).alias("ratios"))
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
-    """One row per document with its statistics and the verdict ``kept``.
-
-    Words are runs of characters other than ASCII white space.
-
-    * ``n_words``; ``word_chars``: code points in words
-    * ``n_symbols``: characters out of ``#*$%&|<>``
-    * ``n_dup_lines``: lines with a word that equal an earlier line
-    * ``n_repeat_words``: words in windows of 8 words that the text holds twice or more
-    * ``base_failed``: under 20 words, or over 30 % of the words repeated
-    * ``ratio``: mean log-likelihood ratio, over words and pairs of neighbouring
-      words, between trusted text and all text (see ``likeness``)
-    * ``kept``: not ``base_failed``, and ``ratio`` at least ``min_ratio``
-
-    ``trusted`` has the ``id`` of the trusted documents, few enough to broadcast.
-    NULL and empty texts have no word and fail. Repeated rows come back as often
-    as given, also those with a NULL id. An empty table gives none.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def _judged(rows: DataFrame, ratios: DataFrame, carried: str, min_ratio: float) -> DataFrame:
+    """The statistics and the verdict of each ``text`` in ``rows``, beside the column ``carried``."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.regexp_replace(line, _SPACE, "")) > 0)
-    base = with_row(_with_words(rows), likeness(docs, trusted, id_col, text_col)).select(
-        "id",
+    base = with_row(_with_words(rows), ratios).select(
+        carried,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", _SPACE, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -109,7 +92,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
         lambda seen: seen["words"],
     )
     counted = base.select(
-        "id", "n_words", "word_chars", "n_symbols",
+        carried, "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         (F.col("total") / F.greatest(2 * F.col("n_words") - 1, F.lit(1))).alias("ratio"),
@@ -117,6 +100,36 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio))
 
+def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
+    """One row per document with its statistics and the verdict ``kept``.
+
+    Words are runs of characters other than ASCII white space.
+
+    * ``n_words``; ``word_chars``: code points in words
+    * ``n_symbols``: characters out of ``#*$%&|<>``
+    * ``n_dup_lines``: lines with a word that equal an earlier line
+    * ``n_repeat_words``: words in windows of 8 words that the text holds twice or more
+    * ``base_failed``: under 20 words, or over 30 % of the words repeated
+    * ``ratio``: mean log-likelihood ratio, over words and pairs of neighbouring
+      words, between trusted text and all text (see ``likeness``)
+    * ``kept``: not ``base_failed``, and ``ratio`` at least ``min_ratio``
+
+    ``trusted`` has the ``id`` of the trusted documents, few enough to broadcast.
+    NULL and empty texts have no word and fail. Repeated rows come back as often
+    as given, also those with a NULL id. An empty table gives none.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return _judged(rows, likeness(docs, trusted, id_col, text_col), "id", min_ratio)
+
+
+def keep_good(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, all columns unchanged."""
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    judged = _judged(rows, likeness(docs, trusted, id_col, text_col), "row", min_ratio)
+    # A plain filter would be moved below the statistics, where each use of a word list computes it anew.
+    kept = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row"))
+    return kept.where(F.col("row").isNotNull()).select("row.*")
+
 
 def document_quality(spark: SparkSession, base_path: str) -> DataFrame:
     """Quality statistics and verdict of every document, by its ``doc_id``."""
