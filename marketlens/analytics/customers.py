@@ -489,3 +489,41 @@ agg AS (SELECT is_repeat, high_aov, count(*) AS persons, sum(revenue) AS revenue
 SELECT q.is_repeat, q.high_aov, coalesce(agg.persons, 0) AS persons, CAST(coalesce(agg.revenue, 0) AS DOUBLE) AS revenue
 FROM (VALUES (false, false), (false, true), (true, false), (true, true)) AS q(is_repeat, high_aov)
 LEFT JOIN agg ON q.is_repeat = agg.is_repeat AND q.high_aov = agg.high_aov"""
+
+
+def cohort_retention(spark: SparkSession, base_path: str) -> DataFrame:
+    """Persons by the month of their first order, and how many order again 1, 2, 3… months later.
+
+    Every later month up to the latest order has a row, also if nobody came
+    back. Orders are reduced to one row per person and month before persons
+    are put into cohorts, so a very active person weighs nothing.
+    """
+    g = marketplace(spark, base_path)
+    orders = g.fact_orders.where(F.col("order_date").isNotNull()).select("customer_id", month_start("order_date").alias("m"))
+    known = persons(g).where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    months = orders.join(known, "customer_id").select("customer_unique_id", "m").distinct()
+    first = F.min("m").over(Window.partitionBy("customer_unique_id"))
+    number = lambda m: F.year(m) * 12 + F.month(m)
+    later = months.withColumn("first", first).groupBy("first", (number("m") - number("first")).alias("months_later")).agg(F.count(F.lit(1)).alias("n"))
+    # From here on there is one row per pair of months.
+    last = F.max(number("first") + F.col("months_later")).over(Window.partitionBy())
+    cohorts = later.withColumn("last", last).where("months_later = 0 and last > year(first) * 12 + month(first)")
+    grid = cohorts.select("first", F.col("n").alias("persons"), F.explode(F.sequence(F.lit(1), F.col("last") - number("first"))).alias("months_later"))
+    returned = F.coalesce("n", F.lit(0))
+    return grid.join(later, ["first", "months_later"], "left").select(
+        month_str("first").alias("cohort"), "months_later", "persons", returned.alias("returned"), pct(returned, F.col("persons")).alias("retention_pct")
+    )
+
+
+COHORT_RETENTION_SQL = f"""{GOLD_SQL_WITH},
+o AS (SELECT DISTINCT c.customer_unique_id AS p, year(f.order_date) * 12 + month(f.order_date) AS m,
+             strftime(f.order_date, '%Y-%m') AS name
+      FROM fact_orders f JOIN dim_customers c ON f.customer_id = c.customer_id
+      WHERE f.order_date IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+firsts AS (SELECT p, min(m) AS first, min(name) AS cohort FROM o GROUP BY 1),
+sizes AS (SELECT first, cohort, count(*) AS persons FROM firsts GROUP BY 1, 2),
+grid AS (SELECT first, cohort, persons, CAST(unnest(range(1, (SELECT max(m) FROM o) - first + 1)) AS INTEGER) AS months_later FROM sizes),
+back AS (SELECT f.first, o.m - f.first AS months_later, count(*) AS returned FROM o JOIN firsts f ON o.p = f.p GROUP BY 1, 2)
+SELECT g.cohort, g.months_later, g.persons, coalesce(b.returned, 0) AS returned,
+       100.0 * coalesce(b.returned, 0) / g.persons AS retention_pct
+FROM grid g LEFT JOIN back b ON g.first = b.first AND g.months_later = b.months_later"""

@@ -141,12 +141,11 @@ def freight_ratio_review(spark: SparkSession, base_path: str) -> DataFrame:
     on_time = g.fact_orders.where(
         F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")
     ).select("order_id")
-    t = order_totals(g).where(F.col("goods") > 0).select(
-        "order_id", (F.col("freight").cast("double") / F.col("goods").cast("double")).alias("_ratio")
-    )
+    t = order_totals(g).where(F.col("goods") > 0).select("order_id", "goods", "freight")
     o = on_time.join(t, "order_id").join(order_scores(g), "order_id")
-    x = F.col("_ratio")
-    band = F.when(x < 0.1, "<0.1").when(x < 0.25, "0.1-0.25").when(x < 0.5, "0.25-0.5").otherwise(">=0.5")
+    # Exact decimals: a ratio of just 0.1 belongs to the band that starts there.
+    below = lambda times: F.col("freight") * times < F.col("goods")
+    band = F.when(below(10), "<0.1").when(below(4), "0.1-0.25").when(below(2), "0.25-0.5").otherwise(">=0.5")
     agg = o.groupBy(band.alias("ratio_band")).agg(F.count(F.lit(1)).alias("orders"), F.avg("score").alias("avg_score"))
     return F.broadcast(labels(spark, "ratio_band", RATIO_BANDS)).join(agg, "ratio_band", "left").select(
         "ratio_band", F.coalesce("orders", F.lit(0)).alias("orders"), "avg_score"
@@ -154,10 +153,10 @@ def freight_ratio_review(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 FREIGHT_RATIO_REVIEW_SQL = f"""{GOLD_SQL_WITH},{ORDER_SCORES_CTE},
-t AS (SELECT order_id, CAST(coalesce(sum(freight_value), 0) AS DOUBLE) / CAST(sum(price) AS DOUBLE) AS ratio
+t AS (SELECT order_id, coalesce(sum(freight_value), 0) AS freight, sum(price) AS goods
       FROM fact_order_items GROUP BY 1 HAVING coalesce(sum(price), 0) > 0),
-o AS (SELECT CASE WHEN ratio < 0.1 THEN '<0.1' WHEN ratio < 0.25 THEN '0.1-0.25' WHEN ratio < 0.5 THEN '0.25-0.5'
-                  ELSE '>=0.5' END AS ratio_band, sc.score
+o AS (SELECT CASE WHEN freight * 10 < goods THEN '<0.1' WHEN freight * 4 < goods THEN '0.1-0.25'
+                  WHEN freight * 2 < goods THEN '0.25-0.5' ELSE '>=0.5' END AS ratio_band, sc.score
       FROM fact_orders f JOIN t ON f.order_id = t.order_id JOIN sc ON f.order_id = sc.order_id
       WHERE f.order_delivered_customer_date <= f.order_estimated_delivery_date),
 a AS (SELECT ratio_band, count(*) AS orders, avg(score) AS avg_score FROM o GROUP BY 1)

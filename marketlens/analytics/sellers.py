@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.analytics.common import delay_days, money, order_scores, revenue_items
-from marketlens.functions import days_between, month_start, pct
+from marketlens.functions import days_between, month_start, month_str, pct
 from marketlens.operators import cut_point_score, quantile_row
 from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
@@ -288,3 +288,33 @@ f AS (SELECT p.*, min(m) OVER (PARTITION BY seller_id) AS first FROM p)
 SELECT CAST((year(m) - year(first)) * 12 + month(m) - month(first) AS INTEGER) AS months_active, count(*) AS pairs,
        avg(delay) AS avg_delay_days, avg(sc.score) AS avg_score
 FROM f LEFT JOIN sc ON f.order_id = sc.order_id GROUP BY 1"""
+
+
+def seller_delivery_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per seller and purchase month: orders, delivered orders, on-time share and mean delay.
+
+    Follows a seller's service over time; ``seller_delivery`` has the lifetime
+    figures. An order of several sellers counts for each of them once.
+    """
+    g = marketplace(spark, base_path)
+    orders = g.fact_orders.where(F.col("order_date").isNotNull()).select(
+        "order_id", "order_delivered_customer_date", delay_days().alias("delay"), month_start("order_date").alias("_month")
+    )
+    agg = _seller_pairs(g).join(orders, "order_id").groupBy("seller_id", "_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("order_delivered_customer_date").alias("delivered"),
+        F.count_if(F.col("delay") <= 0).alias("_on_time"),
+        F.avg("delay").alias("avg_delay_days"),
+    )
+    return agg.select(
+        "seller_id", month_str("_month").alias("month"), "orders", "delivered", pct("_on_time", "delivered").alias("on_time_pct"), "avg_delay_days"
+    )
+
+
+SELLER_DELIVERY_MONTHLY_SQL = f"""{GOLD_SQL_WITH},
+pairs AS (SELECT DISTINCT order_id, seller_id FROM fact_order_items WHERE seller_id IS NOT NULL),
+p AS (SELECT pairs.seller_id, strftime(o.order_date, '%Y-%m') AS month, o.order_delivered_customer_date AS d, {DELAY_SQL} AS delay
+      FROM pairs JOIN fact_orders o ON pairs.order_id = o.order_id WHERE o.order_date IS NOT NULL)
+SELECT seller_id, month, count(*) AS orders, count(d) AS delivered,
+       100.0 * count(*) FILTER (WHERE delay <= 0) / nullif(count(d), 0) AS on_time_pct, avg(delay) AS avg_delay_days
+FROM p GROUP BY 1, 2"""

@@ -7,7 +7,7 @@ instead of raising under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -75,3 +75,12 @@ def corr_pop(x: str | Column, y: str | Column) -> Column:
     x, y = _col(x).cast("double"), _col(y).cast("double")
     denom = F.stddev_pop(x) * F.stddev_pop(y)
     return F.try_divide(F.covar_pop(x, y), F.nullif(denom, F.lit(0.0)))
+
+
+def fail_where(df: DataFrame, bad: Column, message: Column | str) -> DataFrame:
+    """``df``, failing the job if ``bad`` holds for any row, whatever columns or counts are asked of it.
+
+    The check is a filter, which column pruning cannot take away.
+    """
+    message = F.lit(message) if isinstance(message, str) else message
+    return df.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))

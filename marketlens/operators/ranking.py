@@ -4,18 +4,14 @@ A window with no ``partitionBy`` sorts and scans every row in one task. For
 per-seller, per-product or per-person tables that grow with the data this is
 the bottleneck, so the ranking runs in two passes instead:
 
-1. Approximate quantiles of the value cut it into contiguous ranges
-   (``percentile_approx``, a bounded sketch merged map-side, attached to
-   every row as a scalar subquery).
-2. A value that covers several ranges (a heavy tie, such as thousands of
-   unsold products at 0) is split further by the first two characters of the
-   tie-break column, which keeps the order since ties sort by that column.
-3. Each range is ranked and summed by a window partitioned by the range; the
-   per-range counts and sums (one row per range, bounded by the range count)
-   give each range its offset through a broadcast join.
+1. The rows are range-partitioned by the whole sort order, value and tie-break
+   together, so neither equal values nor NULLs gather in one range.
+2. Each range is ranked and summed by a window of its own; the counts and sums
+   of the ranges before it (one row per range) are added through a broadcast
+   join.
 
-The result equals a global ``row_number`` and running ``sum`` over
-``(value, tie-break)``; the ranges only affect balance.
+The result equals a global ``row_number`` and running ``sum``. The number of
+ranges follows ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -24,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.materialize import materialize
-from marketlens.operators.scalars import with_row
 
 
 def ranked_running_total(
@@ -36,62 +31,36 @@ def ranked_running_total(
     weight: str | None = None,
     rank_col: str = "rank",
     running_col: str = "running",
-    ranges: int = 256,
     materialized: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` (1, 2, ...) and ``running_col`` (sum of ``weight`` over ranks 1..rank).
 
-    Rows are ordered by ``value`` (descending by default) and then by ``tiebreak``
-    ascending. ``weight`` defaults to ``value``; decimals stay exact. Rows whose
-    value is NULL sort last. The input is read three times (cut points,
-    per-range totals, ranks), so it is materialized first unless the caller
-    says it already is.
+    Rows are ordered by ``value`` (descending by default), then by ``tiebreak``
+    ascending, each with NULLs last, and rows that are still equal by a hash of
+    all their columns. ``weight`` defaults to ``value``; decimals stay exact.
+    The input is read twice (bounds of the ranges, then rows), so it is
+    materialized first unless the caller says it already is.
     """
     if not materialized:
         df = materialize(df)
-    weight = weight or value
-    v = F.col(value).cast("double")
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.agg(F.percentile_approx(v, probs, 10000).alias("_b"))
-    cmp = (lambda x: x > v) if descending else (lambda x: x < v)
-    null_idx = F.lit(ranges + 1)
-    idx = F.when(v.isNull(), null_idx).otherwise(F.coalesce(F.size(F.filter("_b", cmp)), F.lit(0)))
-    heavy = F.size(F.filter("_b", lambda x: x == v)) >= 2
-    if tiebreak is None:
-        sub = F.lit("")
-    else:
-        sub = F.when(heavy, F.substring(F.col(tiebreak), 1, 2)).otherwise(F.lit(""))
-    tagged = (
-        with_row(df, bounds)
-        .withColumn("_idx", idx)
-        .withColumn("_sub", F.coalesce(sub, F.lit("")))
-        .drop("_b")
-    )
-
-    summary = tagged.groupBy("_idx", "_sub").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_w")
-    )
-    before = Window.orderBy("_idx", "_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(
-        "_idx",
-        "_sub",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-        F.coalesce(F.sum(F.coalesce("_w", F.lit(0))).over(before), F.lit(0)).alias("_off_w"),
-    )
-
+    weight = F.coalesce(F.col(weight or value), F.lit(0))
     order = [F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()]
     if tiebreak is not None:
         order.append(F.col(tiebreak).asc_nulls_last())
-    local = (
-        Window.partitionBy("_idx", "_sub")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order.append(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).asc())
+    # Written once, so that both reads below see the same ranges.
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_w")).select(
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_sum_before"),
     )
-    ranked = (
-        tagged.withColumn("_lr", F.row_number().over(local))
-        .withColumn("_lw", F.sum(F.coalesce(F.col(weight), F.lit(0))).over(local))
-        .join(F.broadcast(offsets), ["_idx", "_sub"])
+    local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.withColumn("_place", F.row_number().over(local)).withColumn("_sum", F.sum(weight).over(local))
+    return placed.join(F.broadcast(offsets), "_range").select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        (F.col("_rows_before") + F.col("_place")).cast("bigint").alias(rank_col),
+        (F.col("_sum_before") + F.col("_sum")).alias(running_col),
     )
-    return ranked.withColumn(rank_col, (F.col("_off_n") + F.col("_lr")).cast("bigint")).withColumn(
-        running_col, F.col("_off_w") + F.col("_lw")
-    ).drop("_idx", "_sub", "_lr", "_lw", "_off_n", "_off_w")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import clean_city, clean_lower, clean_state, trim_spaces
+from marketlens.functions.columns import fail_where
 from marketlens.operators import keep_first
 from marketlens.schemas import LAYER_NAMES
 from marketlens.sources.raw import read_raw
@@ -155,15 +156,8 @@ def clean_category_translation(raw: DataFrame) -> DataFrame:
     pairs = raw.select("product_category_name", "product_category_name_english").distinct()
     per_name = F.count(F.lit(1)).over(Window.partitionBy("product_category_name"))
     bad = F.col("product_category_name").isNull() | (F.col("_n") > 1)
-    return pairs.withColumn("_n", per_name).select(
-        F.when(
-            bad,
-            F.raise_error(F.lit("product_category_translation: NULL or repeated product_category_name")),
-        )
-        .otherwise(F.col("product_category_name"))
-        .alias("product_category_name"),
-        "product_category_name_english",
-    )
+    message = "product_category_translation: NULL or repeated product_category_name"
+    return fail_where(pairs.withColumn("_n", per_name), bad, message).drop("_n")
 
 
 # Raw table -> cleaning function.

@@ -1,11 +1,11 @@
 """Warehouse jobs: land raw files as bronze, refresh silver, publish gold views.
 
-Layers live under one warehouse folder per input, inside the shared folder the
-cluster names in ``spark.checkpoint.dir``::
+Layers live in one folder per input inside the session's warehouse
+(``spark.sql.warehouse.dir``)::
 
-    <checkpoint dir>/marketlens/<input tag>/bronze/<table>/   Parquet
-    <checkpoint dir>/marketlens/<input tag>/silver/<table>/   Parquet
-    <checkpoint dir>/marketlens/<input tag>/gold.db           the ``gold`` schema
+    <warehouse>/marketlens/<input tag>/bronze/<table>/   Parquet
+    <warehouse>/marketlens/<input tag>/silver/<table>/   Parquet
+    <warehouse>/marketlens/<input tag>/gold.db           the ``gold`` schema
 
 Every write replaces its table whole (``mode("overwrite")``), so a rerun after
 a stop at any point, on the same input, ends in the same tables. Gold is eight
@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import fail_where
+from marketlens.operators.materialize import shared_folder
 from marketlens.plans.gold import GOLD_SQL_WITH, GOLD_VIEWS
 from marketlens.plans.silver import CLEANERS, SILVER_SQL_CTES
 from marketlens.schemas import LAYER_NAMES, PRIMARY_KEYS, RAW_SCHEMAS
@@ -39,32 +40,16 @@ class KeyViolation(ValueError):
     """A silver primary key is NULL or repeated."""
 
 
-def warehouse_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: ``spark.checkpoint.dir`` of the session.
-
-    On a local master with no checkpoint folder set, a new folder under the
-    system temporary directory becomes the session's checkpoint folder; on a
-    cluster an unset checkpoint folder is an error.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="marketlens-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def warehouse_path(spark: SparkSession, base_path: str) -> str:
-    """The warehouse folder of the raw tables under ``base_path``."""
-    tag = hashlib.sha1(os.path.abspath(base_path).encode()).hexdigest()[:16]
-    return f"{warehouse_root(spark).rstrip('/')}/marketlens/{tag}"
+    """The folder for tables made from the raw tables under ``base_path``.
 
-
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(warehouse_root(spark))
+    It lies in the session's warehouse (``spark.sql.warehouse.dir``) and lasts,
+    so a later session finds the same tables and stream state. A path with a
+    scheme is taken as it is; a local one counts from the root folder.
+    """
+    place = base_path.rstrip("/") if "://" in base_path else os.path.abspath(base_path)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/marketlens/{tag}"
 
 
 def read_layer(spark: SparkSession, layer_path: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
@@ -156,9 +141,7 @@ def primary_key_check(spark: SparkSession, base_path: str) -> DataFrame:
     stats = key_stats(bronze, "bronze").unionByName(key_stats(silver, "silver"))
     violated = (F.col("layer") == "silver") & ((F.col("null_keys") > 0) | (F.col("duplicate_keys") > 0))
     message = F.concat(F.lit("primary key violation in silver "), F.col("table_name"), F.lit("."), F.col("key_column"))
-    return stats.withColumn(
-        "null_keys", F.when(violated, F.raise_error(message).cast("bigint")).otherwise(F.col("null_keys"))
-    )
+    return fail_where(stats, violated, message)
 
 
 # ---------------------------------------------------------------- silver
@@ -176,7 +159,7 @@ def refresh_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_
     silver), their keys checked, and only then is any silver table replaced.
     A violation raises :class:`KeyViolation` and leaves silver untouched.
     """
-    _ensure_checkpoint_dir(spark)
+    shared_folder(spark)
     silver = clean_silver(bronze)
     for name in PRIMARY_KEYS:
         silver[name] = silver[name].checkpoint()

@@ -21,7 +21,7 @@ from marketlens.plans.silver import (
 from marketlens.plans.warehouse import warehouse_path
 from marketlens.schemas import RAW_SCHEMAS
 from marketlens.sources.raw import raw_path
-from marketlens.streaming.upsert import KeyedUpsert
+from marketlens.streaming.upsert import KeyedUpsert, file_version
 
 
 def orders_upsert(root: str) -> KeyedUpsert:
@@ -39,19 +39,29 @@ def _run(spark: SparkSession, upsert: KeyedUpsert, source: str) -> DataFrame:
     return upsert.table(spark)
 
 
+def _state(spark: SparkSession, base_path: str, raw: str, name: str) -> str:
+    """Where the table made from ``raw`` is kept.
+
+    A folder of files has one state, to which new files are merged. A raw table
+    that is a single file is replaced whole by the next export, so every
+    version of the file has a state of its own.
+    """
+    return f"{warehouse_path(spark, base_path)}/stream/{name}{file_version(spark, raw_path(base_path, raw))}"
+
+
 def orders_incremental_upsert(spark: SparkSession, base_path: str) -> DataFrame:
     """Merge the raw orders under ``base_path`` not yet read into silver orders; return the table.
 
     The table and the stream's progress live in the warehouse folder of
     ``base_path``, so a second run reads only files added since the first.
     """
-    root = f"{warehouse_path(spark, base_path)}/stream/silver_orders"
+    root = _state(spark, base_path, "raw_orders", "silver_orders")
     return _run(spark, orders_upsert(root), raw_path(base_path, "raw_orders"))
 
 
 def reviews_incremental_upsert(spark: SparkSession, base_path: str) -> DataFrame:
     """Merge the raw reviews under ``base_path`` not yet read into silver reviews; return the table."""
-    root = f"{warehouse_path(spark, base_path)}/stream/silver_order_reviews"
+    root = _state(spark, base_path, "raw_order_reviews", "silver_order_reviews")
     return _run(spark, reviews_upsert(root), raw_path(base_path, "raw_order_reviews"))
 
 

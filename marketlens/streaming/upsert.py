@@ -61,6 +61,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return _fs_status(spark, path) is not None
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """A suffix that changes with the content of a single file: its time and length. Empty for a folder."""
+    status = _fs_status(spark, path)
+    return "" if status is None or status.isDirectory() else f"-{status.getModificationTime()}-{status.getLen()}"
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for a table stored as a folder or as one file.
 

@@ -8,6 +8,7 @@ CASES = [
     (cu.state_headcounts, cu.STATE_HEADCOUNTS_SQL),
     (cu.customer_pareto, cu.CUSTOMER_PARETO_SQL),
     (cu.repeat_purchase_rate, cu.REPEAT_PURCHASE_RATE_SQL),
+    (cu.cohort_retention, cu.COHORT_RETENTION_SQL),
     (cu.purchase_frequency, cu.PURCHASE_FREQUENCY_SQL),
     (cu.top_customers, cu.TOP_CUSTOMERS_SQL),
     (cu.rfm_segments, cu.RFM_SEGMENTS_SQL),

@@ -34,3 +34,25 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), duck(base), sql, rel=1e-6)
+
+
+def test_ratio_on_a_border_belongs_to_the_upper_band(spark, scratch_dir):
+    """Made-up orders whose freight is exactly 0.1, 0.25 and 0.5 of the price."""
+    from datetime import datetime
+    from decimal import Decimal
+
+    from marketlens.schemas import RAW_SCHEMAS
+
+    day = datetime(2018, 1, 1)
+    money = [("296.30", "29.63"), ("4.20", "1.05"), ("0.70", "0.35"), ("10.00", "0.99")]
+    rows = {
+        "raw_orders": [{"order_id": str(i), "customer_id": "c", "order_status": "delivered", "order_purchase_timestamp": day,
+                        "order_delivered_customer_date": day, "order_estimated_delivery_date": day} for i in range(4)],
+        "raw_order_items": [{"order_id": str(i), "order_item_id": 1, "price": Decimal(p), "freight_value": Decimal(f)} for i, (p, f) in enumerate(money)],
+        "raw_order_reviews": [{"review_id": str(i), "order_id": str(i), "review_score": i + 1, "review_creation_date": day} for i in range(4)],
+    }
+    for raw, schema in RAW_SCHEMAS.items():
+        full = [tuple(row.get(f.name) for f in schema.fields) for row in rows.get(raw, [])]
+        spark.createDataFrame(full, schema).write.parquet(f"{scratch_dir}/{raw}.parquet")
+    got = {r.ratio_band: r.orders for r in re_.freight_ratio_review(spark, scratch_dir).collect()}
+    assert got == {"<0.1": 1, "0.1-0.25": 1, "0.25-0.5": 1, ">=0.5": 1}

@@ -7,6 +7,7 @@ CASES = [
     (se.seller_volume_revenue, se.SELLER_VOLUME_REVENUE_SQL),
     (se.review_by_seller, se.REVIEW_BY_SELLER_SQL),
     (se.seller_delivery, se.SELLER_DELIVERY_SQL),
+    (se.seller_delivery_monthly, se.SELLER_DELIVERY_MONTHLY_SQL),
     (se.bottom_sellers, se.BOTTOM_SELLERS_SQL),
     (se.shipping_lag, se.SHIPPING_LAG_SQL),
     (se.seller_concentration, se.SELLER_CONCENTRATION_SQL),

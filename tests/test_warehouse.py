@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketlens.plans import gold
 from marketlens.plans import silver as sv
 from marketlens.plans import warehouse as wh
+from marketlens.plans.silver import silver_category_translation
 from marketlens.schemas import LAYER_NAMES, RAW_SCHEMAS
 from marketlens.sources.raw import SchemaMismatch, read_raw
 from tests.oracle import assert_same, duck
@@ -117,3 +118,18 @@ def test_gold_views_are_named_views_over_silver(spark, sf0001, scratch_dir):
     con = duck(sf0001)
     assert_same(spark.table("gold.fact_orders"), con, gold.FACT_ORDERS_SQL)
     assert_same(spark.table("gold.dim_date"), con, gold.DIM_DATE_SQL)
+
+
+@pytest.mark.parametrize("job", [silver_category_translation, wh.primary_key_check], ids=lambda j: j.__name__)
+def test_key_violation_fails_whatever_is_asked(spark, odd, job):
+    df = job(spark, odd)
+    with pytest.raises(Exception, match="product_category_name|primary key violation"):
+        df.count()
+    with pytest.raises(Exception, match="product_category_name|primary key violation"):
+        df.select(df.columns[-1]).collect()
+
+
+def test_folder_of_a_remote_path_does_not_depend_on_the_working_directory(spark, monkeypatch, scratch_dir):
+    before = wh.warehouse_path(spark, "s3a://bucket/raw")
+    monkeypatch.chdir(scratch_dir)
+    assert wh.warehouse_path(spark, "s3a://bucket/raw/") == before
