@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -18,6 +19,8 @@ TOKEN_LIMIT = 2048
 REMEMBERED = 400_000
 #: The tokenizer's own split of a normalized text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+#: The same split for lower-case ASCII text, where it takes half the time.
+ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+"
 
 
 def whole_words(tokenizer: Tokenizer, suffix: str = "</w>") -> list[str]:
@@ -45,7 +48,7 @@ class Counter:
     def __init__(self, tokenizer: Tokenizer, whole: Iterable[str]):
         self.tokenizer, self.whole = tokenizer, dict.fromkeys(whole, 1)
         self.known = dict(self.whole)
-        self.words = regex.compile(WORD_PATTERN).findall
+        self.words, self.ascii_words = regex.compile(WORD_PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
 
@@ -55,18 +58,23 @@ class Counter:
         for text in texts:
             parts = self.special.split(text) if text and self.special else [text or ""]
             extra.append(len(parts) - 1)
-            split.append([word for part in parts for word in self.words(self._normal(part))])
+            split.append(self._split(text or "") if len(parts) == 1 else [word for part in parts for word in self._split(part)])
         missing = list(set(chain.from_iterable(split)).difference(self.known))
         if len(self.known) + len(missing) > REMEMBERED:
             self.known = dict(self.whole)
             missing = list(set(chain.from_iterable(split)).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.known.update((word, len(e.ids)) for word, e in zip(missing, encoded))
+        self.known.update(zip(missing, map(self._merge, missing)))
         return [n + sum(map(self.known.__getitem__, words)) for n, words in zip(extra, split)]
 
-    def _normal(self, text: str) -> str:
-        """The tokenizer's normal form, which for ASCII text is its lower case (the split drops all white space)."""
-        return text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+    def _split(self, text: str) -> list[str]:
+        """The words of a text in the tokenizer's normal form, which for ASCII is lower case (white space goes anyway)."""
+        return self.ascii_words(text.lower()) if text.isascii() else self.words(self.tokenizer.normalizer.normalize_str(text))
+
+    def _merge(self, word: str) -> int:
+        """Tokens of one word. Printable ASCII stands for itself; other bytes first get the letters that the vocabulary has for them."""
+        if word.isascii() and word.isprintable():
+            return len(self.tokenizer.model.tokenize(word))
+        return sum(len(self.tokenizer.model.tokenize(part)) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word))
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
