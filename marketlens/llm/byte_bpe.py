@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,8 +104,8 @@ class ShortPieces:
         at = np.searchsorted(self.pairs, pair)
         return np.where((right >= 0) & (self.pairs[at] == pair), self.joined[at] * self.LEAVES + i, _NEVER)
 
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """The ids of each piece of at most ``LEAVES`` bytes, as ``merge`` gives them."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece of at most ``LEAVES`` bytes, as ``merge`` gives them, packed as 32-bit numbers."""
         n, leaves = len(pieces), self.LEAVES
         length = np.fromiter(map(len, pieces), np.int64, n)
         inside = np.arange(leaves) < length[:, None]
@@ -143,8 +143,8 @@ class ShortPieces:
                 node >>= 1
                 flat[start + node] = np.minimum(flat.take(child), flat.take(child + 1))
         live = ids[:, :-1] >= 0
-        flat, ends = ids[:, :-1][live].tolist(), np.cumsum(live.sum(axis=1)).tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
+        flat, ends = ids[:, :-1][live].astype(np.int32).tobytes(), (4 * np.cumsum(live.sum(axis=1))).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class Encoder:
@@ -154,8 +154,8 @@ class Encoder:
         self.ranks, self.pieces = ranks, regex.compile(pattern).findall
         self.short, self.known = ShortPieces(ranks), {}
 
-    def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
-        """The ids of whole texts; none for NULL or an empty text."""
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of whole texts, packed as 32-bit numbers; none for NULL or an empty text."""
         split = [self.pieces(t) if t else [] for t in texts]
         missing = list(set(chain.from_iterable(split)).difference(self.known))
         if len(self.known) + len(missing) > REMEMBERED:
@@ -163,11 +163,12 @@ class Encoder:
             missing = list(set(chain.from_iterable(split)))
         data = [piece.encode() for piece in missing]
         short = [i for i, d in enumerate(data) if len(d) <= ShortPieces.LEAVES]
-        for i in range(0, len(short), 8_192):
-            some = short[i : i + 8_192]
+        for i in range(0, len(short), 4_096):
+            some = short[i : i + 4_096]
             self.known.update(zip([missing[k] for k in some], self.short.merge([data[k] for k in some])))
-        self.known.update((piece, merge(d, self.ranks)) for piece, d in zip(missing, data) if len(d) > ShortPieces.LEAVES)
-        return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+        long = ((piece, merge(d, self.ranks)) for piece, d in zip(missing, data) if len(d) > ShortPieces.LEAVES)
+        self.known.update((piece, np.array(ids, dtype=np.int32).tobytes()) for piece, ids in long)
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -180,11 +181,13 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
     """
     ranks_file = docs.sparkSession.sparkContext.broadcast(_content(ranks_path))
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(read_ranks(ranks_file.value), pattern)
         for texts in batches:
-            yield pd.Series([ids for i in range(0, len(texts), TEXTS) for ids in encoder.encode(texts[i : i + TEXTS])], dtype=object)
+            packed = [p for i in range(0, len(texts), TEXTS) for p in encoder.encode(texts[i : i + TEXTS].to_pylist())]
+            ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
@@ -197,11 +200,16 @@ def decode(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_c
     """
     ranks_file = docs.sparkSession.sparkContext.broadcast(_content(ranks_path))
 
-    @F.pandas_udf("binary")
-    def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {rank: token for token, rank in read_ranks(ranks_file.value).items()}
+    @F.arrow_udf("binary")
+    def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks = read_ranks(ranks_file.value)
+        tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
+        for token, rank in ranks.items():
+            tokens[rank] = token
         for ids in batches:
-            yield pd.Series([None if i is None else b"".join(map(token.__getitem__, i.tolist())) for i in ids], dtype=object)
+            flat, ends = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
+            parts = tokens[flat]
+            yield pa.array([b"".join(parts[a:b]) if known else None for a, b, known in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.binary())
 
     return docs.withColumn(bytes_col, data(F.col(ids_col)))
 

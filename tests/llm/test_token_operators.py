@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -37,7 +38,8 @@ def test_long_and_short_pieces_merge_alike():
     with open(byte_bpe.ranks_file(), "rb") as file:
         ranks = byte_bpe.read_ranks(file.read())
     pieces = [b" training", b"a", b"\xff\xfe", b"zzzzzzzzzzzzzzzz", "größer".encode(), b" unbelievably"]
-    assert byte_bpe.ShortPieces(ranks).merge(pieces) == [byte_bpe.merge(p, ranks) for p in pieces]
+    side_by_side = [tuple(np.frombuffer(p, dtype=np.int32)) for p in byte_bpe.ShortPieces(ranks).merge(pieces)]
+    assert side_by_side == [byte_bpe.merge(p, ranks) for p in pieces]
 
 
 def test_counts_equal_the_library(docs):
