@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a task remembers; beyond that it starts afresh.
 REMEMBERED = 400_000
-#: Texts that are split before their new pieces are merged together.
+#: Texts that are split, merged or joined together; the lists for more would fill the memory.
 TEXTS = 500
 
 _NEVER = 1 << 62
@@ -207,9 +207,13 @@ def decode(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_c
         for token, rank in ranks.items():
             tokens[rank] = token
         for ids in batches:
-            flat, ends = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
-            parts = tokens[flat]
-            yield pa.array([b"".join(parts[a:b]) if known else None for a, b, known in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.binary())
+            texts: list[bytes | None] = []
+            for start in range(0, len(ids), TEXTS):
+                some = ids.slice(start, TEXTS)
+                parts = tokens[some.flatten().to_numpy(zero_copy_only=False)]
+                ends = np.cumsum([0, *(n or 0 for n in some.value_lengths().to_pylist())])
+                texts += [b"".join(parts[a:b]) if known else None for a, b, known in zip(ends, ends[1:], some.is_valid().to_pylist())]
+            yield pa.array(texts, pa.binary())
 
     return docs.withColumn(bytes_col, data(F.col(ids_col)))
 
