@@ -20,9 +20,9 @@ from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 
-def new_customers_sellers(spark: SparkSession, base_path: str) -> DataFrame:
+def new_customers_sellers(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Persons and sellers first seen in each purchase month (dated orders only)."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     dated = g.fact_orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "customer_id", month_start("order_date").alias("m")
     )
@@ -64,9 +64,9 @@ SELECT strftime(coalesce(p.m, s.m), '%Y-%m') AS month, coalesce(p.n, 0) AS new_c
 FROM p FULL OUTER JOIN s ON p.m = s.m"""
 
 
-def state_headcounts(spark: SparkSession, base_path: str) -> DataFrame:
+def state_headcounts(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Distinct persons and sellers per clean state, with each state's share of both."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     p = g.dim_customers.groupBy(F.col("customer_state").alias("state")).agg(
         F.count_distinct("customer_unique_id").alias("persons")
     )
@@ -129,9 +129,9 @@ def customer_pareto_frame(g: Gold) -> DataFrame:
     )
 
 
-def customer_pareto(spark: SparkSession, base_path: str) -> DataFrame:
+def customer_pareto(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Persons ranked by revenue: cumulative share of revenue against cumulative share of persons."""
-    return customer_pareto_frame(marketplace(spark, base_path))
+    return customer_pareto_frame(marketplace(spark, tables))
 
 
 CUSTOMER_PARETO_SQL = f"""{GOLD_SQL_WITH},{PERSON_REVENUE_CTE},
@@ -154,9 +154,9 @@ def _dated_person_orders(g: Gold) -> DataFrame:
     )
 
 
-def repeat_purchase_rate(spark: SparkSession, base_path: str) -> DataFrame:
+def repeat_purchase_rate(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Share of persons with two or more orders, per first-order month and overall ('all')."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     per_person = _dated_person_orders(g).groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(month_start("order_date")).alias("m")
     )
@@ -180,9 +180,9 @@ SELECT cohort, persons, repeat_persons, 100.0 * repeat_persons / nullif(persons,
 FREQUENCY_BUCKETS = ("1", "2", "3", "4", "5+")
 
 
-def purchase_frequency(spark: SparkSession, base_path: str) -> DataFrame:
+def purchase_frequency(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Persons with 1, 2, 3, 4 or 5+ distinct orders; always five rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     per_person = customer_types_frame(g)
     bucket = F.when(F.col("order_count") >= 5, "5+").otherwise(F.col("order_count").cast("string"))
     counts = per_person.groupBy(bucket.alias("orders_bucket")).agg(F.count(F.lit(1)).alias("persons"))
@@ -202,9 +202,9 @@ f AS (SELECT l.orders_bucket, coalesce(b.persons, 0) AS persons
 SELECT orders_bucket, persons, 100.0 * persons / nullif(sum(persons) OVER (), 0) AS persons_pct FROM f"""
 
 
-def top_customers(spark: SparkSession, base_path: str, n: int = 100) -> DataFrame:
+def top_customers(spark: SparkSession, tables: str | Gold, n: int = 100) -> DataFrame:
     """The ``n`` persons with the highest revenue, ties by id; only those rows are sorted."""
-    pr = person_revenue(marketplace(spark, base_path))
+    pr = person_revenue(marketplace(spark, tables))
     top = pr.orderBy(F.col("revenue").desc(), F.col("customer_unique_id").asc()).limit(n)
     w = Window.orderBy(F.col("revenue").desc(), F.col("customer_unique_id").asc())
     return top.select(
@@ -220,13 +220,13 @@ SELECT * FROM (SELECT row_number() OVER (ORDER BY revenue DESC, customer_unique_
        customer_unique_id, CAST(revenue AS DOUBLE) AS revenue, orders FROM pr) t WHERE customer_rank <= 100"""
 
 
-def rfm_segments(spark: SparkSession, base_path: str) -> DataFrame:
+def rfm_segments(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Recency, frequency and monetary quintile scores per person and a segment label.
 
     Cut points are exact 20/40/60/80th percentiles (linear interpolation) over
     persons, so equal values always share a score.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     orders = (
         revenue_orders(g)
         .where(F.col("order_date").isNotNull())
@@ -300,9 +300,9 @@ SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 THEN 'Champion' WHEN r_score =
                WHEN r_score = 2 THEN 'At risk' ELSE 'Regular' END AS segment FROM s"""
 
 
-def aov_by_state(spark: SparkSession, base_path: str) -> DataFrame:
+def aov_by_state(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Average order value per customer state over revenue-status orders with items and a customer row."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = (
         revenue_orders(g)
         .select("order_id", "customer_id")
@@ -322,13 +322,13 @@ SELECT customer_state, CAST(sum(revenue) AS DOUBLE) AS revenue, count(*) AS orde
        CAST(sum(revenue) AS DOUBLE) / count(*) AS aov FROM o GROUP BY 1"""
 
 
-def aov_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+def aov_monthly(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Average order value (price + freight per order) per purchase month.
 
     Counts revenue-status orders with a purchase day and at least one item row;
     items are reduced to one row per order before they meet the orders.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = (
         revenue_orders(g)
         .where(F.col("order_date").isNotNull())
@@ -348,14 +348,14 @@ SELECT month, CAST(sum(revenue) AS DOUBLE) AS revenue, count(*) AS orders,
        CAST(sum(revenue) AS DOUBLE) / count(*) AS aov FROM o GROUP BY 1"""
 
 
-def new_vs_returning_revenue(spark: SparkSession, base_path: str) -> DataFrame:
+def new_vs_returning_revenue(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Monthly revenue of persons' first orders against their later orders.
 
     The first order per person is the minimum of (order_date, order_id), an
     aggregate that combines map-side, so a very active person does not pull all
     their orders into one window task.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     orders = (
         revenue_orders(g)
         .where(F.col("order_date").isNotNull())
@@ -390,9 +390,9 @@ FROM o LEFT JOIN r ON o.order_id = r.order_id GROUP BY 1"""
 CONCENTRATION_LEVELS = (1, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 100)
 
 
-def customer_concentration(spark: SparkSession, base_path: str) -> DataFrame:
+def customer_concentration(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Share of revenue from the top 1%, 5% and each top decile of persons."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     pr = materialize(person_revenue(g))
     ranked = ranked_running_total(
         pr, "revenue", "customer_unique_id", rank_col="_rank", running_col="_cum", materialized=True
@@ -418,9 +418,9 @@ SELECT CAST(l.top_pct AS INTEGER) AS top_pct, r.k AS persons,
 FROM l JOIN r ON r.k = CAST(ceil(l.top_pct * r.n / 100.0) AS BIGINT)"""
 
 
-def silent_churn(spark: SparkSession, base_path: str) -> DataFrame:
+def silent_churn(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """One-time persons whose only order is in the top quartile of order value, by state and category."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     valued = materialize(
         revenue_orders(g).select("order_id", "customer_id").join(order_totals(g).select("order_id", "revenue"), "order_id")
     )
@@ -457,9 +457,9 @@ FROM w JOIN fact_order_items i ON w.order_id = i.order_id JOIN dim_products p ON
 GROUP BY 1, 2"""
 
 
-def frequency_value_quadrants(spark: SparkSession, base_path: str) -> DataFrame:
+def frequency_value_quadrants(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Persons and revenue by repeat-or-not × average order value above the median or not; four rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     pr = materialize(person_revenue(g).withColumn("aov", F.col("revenue").cast("double") / F.col("orders")))
     med = quantile_row(pr, "aov", [0.5], ["_med"])
     flagged = with_row(pr, med).select(
@@ -491,14 +491,14 @@ FROM (VALUES (false, false), (false, true), (true, false), (true, true)) AS q(is
 LEFT JOIN agg ON q.is_repeat = agg.is_repeat AND q.high_aov = agg.high_aov"""
 
 
-def cohort_retention(spark: SparkSession, base_path: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Persons by the month of their first order, and how many order again 1, 2, 3… months later.
 
     Every later month up to the latest order has a row, also if nobody came
     back. Orders are reduced to one row per person and month before persons
     are put into cohorts, so a very active person weighs nothing.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     orders = g.fact_orders.where(F.col("order_date").isNotNull()).select("customer_id", month_start("order_date").alias("m"))
     known = persons(g).where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
     months = orders.join(known, "customer_id").select("customer_unique_id", "m").distinct()

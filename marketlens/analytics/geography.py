@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlens.analytics.common import money, persons, revenue_items
 from marketlens.analytics.overview import share_of_total
-from marketlens.functions import month_str, pct
-from marketlens.plans.gold import GOLD_SQL_WITH, marketplace
+from marketlens.functions import days_between, month_str, pct
+from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 REVENUE_ITEMS_CTE = """
 ri AS (SELECT i.*, o.customer_id, coalesce(i.price, 0) + coalesce(i.freight_value, 0) AS revenue
@@ -20,9 +20,9 @@ ri AS (SELECT i.*, o.customer_id, coalesce(i.price, 0) + coalesce(i.freight_valu
        WHERE o.order_status IN ('delivered', 'shipped', 'invoiced'))"""
 
 
-def freight_by_state(spark: SparkSession, base_path: str) -> DataFrame:
+def freight_by_state(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Mean item freight per customer state (any order status)."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = (
         g.fact_order_items.where(F.col("freight_value").isNotNull())
         .select("order_id", "freight_value")
@@ -40,9 +40,9 @@ FROM fact_order_items i JOIN fact_orders o ON i.order_id = o.order_id
 JOIN dim_customers c ON o.customer_id = c.customer_id WHERE i.freight_value IS NOT NULL GROUP BY 1"""
 
 
-def freight_cost_trend(spark: SparkSession, base_path: str) -> DataFrame:
+def freight_cost_trend(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Mean item freight per month of the item's shipping limit date, over all item rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = g.fact_order_items.where(F.col("freight_value").isNotNull() & F.col("shipping_limit_date").isNotNull())
     return items.groupBy(month_str("shipping_limit_date").alias("month")).agg(
         F.count(F.lit(1)).alias("items"), F.avg(money("freight_value")).alias("avg_freight")
@@ -63,9 +63,9 @@ def _bought_by_state(g):
     return revenue_items(g).join(persons(g).select("customer_id", "customer_state"), "customer_id")
 
 
-def seller_supply_by_state(spark: SparkSession, base_path: str) -> DataFrame:
+def seller_supply_by_state(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Revenue (price + freight) and orders supplied by sellers of each state, revenue statuses only."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     return _sold_by_state(g).groupBy("seller_state").agg(
         money(F.sum("revenue")).alias("revenue"), F.count_distinct("order_id").alias("orders")
     )
@@ -76,9 +76,9 @@ SELECT s.seller_state, CAST(sum(ri.revenue) AS DOUBLE) AS revenue, count(DISTINC
 FROM ri JOIN dim_sellers s ON ri.seller_id = s.seller_id GROUP BY 1"""
 
 
-def supply_demand_gap(spark: SparkSession, base_path: str) -> DataFrame:
+def supply_demand_gap(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per state: share of revenue bought by its customers minus share sold by its sellers."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     bought = _bought_by_state(g).groupBy(F.col("customer_state").alias("state")).agg(F.sum("revenue").alias("_b"))
     sold = _sold_by_state(g).groupBy(F.col("seller_state").alias("state")).agg(F.sum("revenue").alias("_s"))
     both = bought.withColumn("bought_share_pct", share_of_total("_b")).join(
@@ -99,9 +99,9 @@ SELECT coalesce(b.state, s.state) AS state, CAST(coalesce(b.p, 0) AS DOUBLE) AS
 FROM b FULL OUTER JOIN s ON b.state = s.state"""
 
 
-def state_concentration(spark: SparkSession, base_path: str) -> DataFrame:
+def state_concentration(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Customer states ranked by revenue with share and cumulative share."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     s = _bought_by_state(g).groupBy("customer_state").agg(F.sum("revenue").alias("_rev"))
     order = Window.orderBy(F.col("_rev").desc(), F.col("customer_state").asc())
     total = F.sum("_rev").over(Window.partitionBy())
@@ -126,9 +126,9 @@ SELECT customer_state, CAST(rev AS DOUBLE) AS revenue,
          / CAST(sum(rev) OVER () AS DOUBLE) AS cumulative_pct FROM s"""
 
 
-def state_corridors(spark: SparkSession, base_path: str) -> DataFrame:
+def state_corridors(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Revenue, share and rank of each route from seller state to customer state."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = _sold_by_state(g).join(persons(g).select("customer_id", "customer_state"), "customer_id")
     c = items.groupBy("seller_state", "customer_state").agg(F.sum("revenue").alias("_rev"))
     order = Window.orderBy(F.col("_rev").desc(), F.col("seller_state").asc(), F.col("customer_state").asc())
@@ -148,3 +148,59 @@ c AS (SELECT s.seller_state, c.customer_state, sum(revenue) AS rev FROM ri
 SELECT seller_state, customer_state, CAST(rev AS DOUBLE) AS revenue,
        100.0 * CAST(rev AS DOUBLE) / CAST(sum(rev) OVER () AS DOUBLE) AS share_pct,
        row_number() OVER (ORDER BY rev DESC, seller_state, customer_state) AS corridor_rank FROM c"""
+
+
+EARTH_RADIUS_KM = 6371
+
+
+def _zip_positions(g: Gold) -> DataFrame:
+    """Median latitude and longitude, in radians, of the distinct points of each zip prefix."""
+    points = g.silver("geolocation").select(
+        F.col("geolocation_zip_code_prefix").alias("zip"), F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng")
+    )
+    middle = lambda c: F.radians(F.percentile(F.col(c).cast("double"), 0.5))
+    return points.dropna().distinct().groupBy("zip").agg(middle("lat").alias("lat"), middle("lng").alias("lng"))
+
+
+def freight_by_distance(spark: SparkSession, tables: str | Gold, band_km: int = 250) -> DataFrame:
+    """Freight and delivery time of items by great-circle distance between seller and customer.
+
+    Distances are rounded down to a multiple of ``band_km``; items where either
+    position is unknown are one band of their own, NULL. Items meet the sellers
+    before their orders, so a large seller's items are spread again by order.
+    """
+    g = marketplace(spark, tables)
+    at = _zip_positions(g)
+    place = lambda side: at.select(F.col("zip").alias(f"{side}_zip"), F.col("lat").alias(f"{side}_lat"), F.col("lng").alias(f"{side}_lng"))
+    sellers = g.dim_sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("from_zip")).join(place("from"), "from_zip")
+    customers = g.dim_customers.select("customer_id", F.col("customer_zip_code_prefix").alias("to_zip")).join(place("to"), "to_zip")
+    orders = g.fact_orders.select("order_id", "customer_id", days_between("order_date", "order_delivered_customer_date").alias("days"))
+    items = (
+        g.fact_order_items.select("order_id", "seller_id", money("freight_value").alias("freight"))
+        .join(sellers, "seller_id", "left")
+        .join(orders.join(customers, "customer_id", "left"), "order_id", "left")
+    )
+    half = lambda a, b: F.sin((F.col(b) - F.col(a)) / 2) ** 2
+    chord = half("from_lat", "to_lat") + F.cos("from_lat") * F.cos("to_lat") * half("from_lng", "to_lng")
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    known = F.when(chord.isNotNull(), distance)
+    return items.groupBy((F.floor(known / band_km) * band_km).cast("int").alias("distance_from_km")).agg(
+        F.count(F.lit(1)).alias("items"), F.avg("freight").alias("avg_freight"), F.avg("days").alias("avg_delivery_days")
+    )
+
+
+FREIGHT_BY_DISTANCE_SQL = f"""{GOLD_SQL_WITH},
+zips AS (SELECT zip, radians(median(lat)) AS lat, radians(median(lng)) AS lng FROM (
+         SELECT DISTINCT geolocation_zip_code_prefix AS zip, CAST(geolocation_lat AS DOUBLE) AS lat,
+                CAST(geolocation_lng AS DOUBLE) AS lng FROM silver_geolocation
+         WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL) p WHERE zip IS NOT NULL GROUP BY 1),
+d AS (SELECT i.freight_value, date_diff('day', o.order_date, CAST(o.order_delivered_customer_date AS DATE)) AS days,
+             CASE WHEN a.zip IS NOT NULL AND b.zip IS NOT NULL THEN {EARTH_RADIUS_KM} * acos(
+               least(1, sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lng - b.lng))) END AS km
+      FROM fact_order_items i LEFT JOIN dim_sellers s ON i.seller_id = s.seller_id
+      LEFT JOIN zips a ON s.seller_zip_code_prefix = a.zip
+      LEFT JOIN fact_orders o ON i.order_id = o.order_id LEFT JOIN dim_customers c ON o.customer_id = c.customer_id
+      LEFT JOIN zips b ON c.customer_zip_code_prefix = b.zip)
+SELECT CAST(floor(km / 250) * 250 AS INTEGER) AS distance_from_km, count(*) AS items,
+       avg(CAST(freight_value AS DOUBLE)) AS avg_freight, avg(days) AS avg_delivery_days
+FROM d GROUP BY 1"""

@@ -24,9 +24,9 @@ def _dated(g: Gold) -> DataFrame:
     return g.fact_orders.where(F.col("order_date").isNotNull())
 
 
-def cancellation_trend(spark: SparkSession, base_path: str) -> DataFrame:
+def cancellation_trend(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Share of orders cancelled per purchase month, both spellings of the status accepted."""
-    o = _dated(marketplace(spark, base_path))
+    o = _dated(marketplace(spark, tables))
     agg = o.groupBy(month_str("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("order_status").isin("canceled", "cancelled")).alias("cancelled"),
@@ -43,9 +43,9 @@ FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1"""
 LEAD_BANDS = ("0-3", "4-7", "8-14", "15-30", "31+", "undelivered")
 
 
-def lead_time_distribution(spark: SparkSession, base_path: str) -> DataFrame:
+def lead_time_distribution(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Orders by purchase-to-delivery days in five bands plus undelivered; always six rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     lead = days_between("order_date", "order_delivered_customer_date")
     band = (
         F.when(F.col("order_delivered_customer_date").isNull(), "undelivered")
@@ -92,9 +92,9 @@ def _delivery_stats(df: DataFrame, key: F.Column) -> DataFrame:
     ).drop("_on_time")
 
 
-def delivery_accuracy_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+def delivery_accuracy_monthly(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per purchase month: mean delay against the estimate, on-time rate and undelivered orders."""
-    s = _delivery_stats(_dated(marketplace(spark, base_path)), month_str("order_date").alias("month"))
+    s = _delivery_stats(_dated(marketplace(spark, tables)), month_str("order_date").alias("month"))
     return s.select("month", "orders", "delivered", "avg_delay_days", "on_time_pct", "undelivered")
 
 
@@ -110,9 +110,9 @@ DELIVERY_ACCURACY_MONTHLY_SQL = f"""{GOLD_SQL_WITH}
 {_delivery_stats_sql("strftime(o.order_date, '%Y-%m') AS month", "fact_orders o", "WHERE o.order_date IS NOT NULL")}"""
 
 
-def delivery_by_state(spark: SparkSession, base_path: str) -> DataFrame:
+def delivery_by_state(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per customer state: mean delay against the estimate, on-time rate and undelivered orders."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = g.fact_orders.join(persons(g).select("customer_id", "customer_state"), "customer_id")
     s = _delivery_stats(o, F.col("customer_state"))
     return s.select("customer_state", "orders", "delivered", "avg_delay_days", "on_time_pct", "undelivered")
@@ -122,9 +122,9 @@ DELIVERY_BY_STATE_SQL = f"""{GOLD_SQL_WITH}
 {_delivery_stats_sql("c.customer_state", "fact_orders o JOIN dim_customers c ON o.customer_id = c.customer_id")}"""
 
 
-def orders_by_weekday(spark: SparkSession, base_path: str) -> DataFrame:
+def orders_by_weekday(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Orders and share per purchase weekday (0 = Monday) with a weekend flag."""
-    o = _dated(marketplace(spark, base_path))
+    o = _dated(marketplace(spark, tables))
     agg = o.groupBy(F.weekday("order_date").alias("weekday")).agg(F.count(F.lit(1)).alias("orders"))
     return agg.select(
         "weekday", "orders", share_of_total("orders").alias("share_pct"), F.col("weekday").isin(5, 6).alias("is_weekend")
@@ -137,9 +137,9 @@ SELECT CAST(isodow(order_date) - 1 AS INTEGER) AS weekday, count(*) AS orders,
 FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1, 4"""
 
 
-def order_seasonality(spark: SparkSession, base_path: str) -> DataFrame:
+def order_seasonality(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Orders per (year, month) and their index against that year's mean month with orders."""
-    o = _dated(marketplace(spark, base_path))
+    o = _dated(marketplace(spark, tables))
     agg = o.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("orders")
     )
@@ -154,9 +154,9 @@ FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1, 2"""
 FUNNEL = ("placed", "has items", "not cancelled", "delivered", "on time")
 
 
-def order_bottlenecks(spark: SparkSession, base_path: str) -> DataFrame:
+def order_bottlenecks(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Order funnel from placed to delivered on time, with orders lost at each stage."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     has_items = g.fact_order_items.select("order_id").distinct().withColumn("_items", F.lit(True))
     o = g.fact_orders.join(has_items, "order_id", "left")
     s2 = F.coalesce(F.col("_items"), F.lit(False))
@@ -199,13 +199,13 @@ SELECT stage_no, stage, orders, coalesce(lag(orders) OVER (ORDER BY stage_no) -
        100.0 * orders / nullif(p, 0) AS pct_of_placed FROM u"""
 
 
-def delay_elasticity(spark: SparkSession, base_path: str) -> DataFrame:
+def delay_elasticity(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Mean review score per whole day of delay, its change from the previous day present, and the steepest drop.
 
     The per-day result is bounded by the range of delays in days, so its
     windows run over a few hundred rows at most.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = (
         g.fact_orders.select("order_id", delay_days().alias("delay"))
         .where(F.col("delay").isNotNull())
@@ -238,7 +238,11 @@ FROM c"""
 
 
 def _distance_pairs(g: Gold) -> DataFrame:
-    """Distinct (order, seller) pairs of delivered-with-estimate orders with both zip prefixes known."""
+    """Distinct (order, seller) pairs of delivered-with-estimate orders with both zip prefixes known.
+
+    Orders are joined last, so the result is spread by order: sums per seller
+    then combine before their shuffle, and no task holds all pairs of a large seller.
+    """
     orders = (
         g.fact_orders.select("order_id", "customer_id", delay_days().alias("delay"))
         .where(F.col("delay").isNotNull())
@@ -250,8 +254,8 @@ def _distance_pairs(g: Gold) -> DataFrame:
     )
     pairs = g.fact_order_items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
     return (
-        pairs.join(orders, "order_id")
-        .join(sellers, "seller_id")
+        pairs.join(sellers, "seller_id")
+        .join(orders, "order_id")
         .withColumn("distance", F.abs(F.col("customer_zip_code_prefix") - F.col("seller_zip_code_prefix")).cast("double"))
     )
 
@@ -267,9 +271,9 @@ dp AS (SELECT pairs.order_id, pairs.seller_id, c.customer_state, {DELAY_SQL} AS
          AND s.seller_zip_code_prefix IS NOT NULL)"""
 
 
-def distance_delay(spark: SparkSession, base_path: str) -> DataFrame:
+def distance_delay(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Share of delivery-delay variance explained by zip-prefix distance (R²) and lying between sellers."""
-    p = _distance_pairs(marketplace(spark, base_path))
+    p = _distance_pairs(marketplace(spark, tables))
     overall = p.agg(
         F.count(F.lit(1)).alias("pairs"),
         corr_pop("distance", "delay").alias("_r"),
@@ -297,9 +301,9 @@ r AS (SELECT count(*) AS pairs, covar_pop(distance, delay) / nullif(stddev_pop(d
 SELECT pairs, r * r AS r2_distance, b / nullif(t, 0) AS seller_between_share FROM r, bs, tt"""
 
 
-def regional_promise_gap(spark: SparkSession, base_path: str) -> DataFrame:
+def regional_promise_gap(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per customer state: mean delay and mean delay left after a least-squares fit on zip distance."""
-    p = _distance_pairs(marketplace(spark, base_path))
+    p = _distance_pairs(marketplace(spark, tables))
     fit = p.agg(
         F.coalesce(F.try_divide(F.covar_pop("distance", "delay"), F.nullif(F.var_pop("distance"), F.lit(0.0))), F.lit(0.0)).alias("_b"),
         F.avg("distance").alias("_mx"),
@@ -320,9 +324,9 @@ SELECT customer_state, count(*) AS pairs, avg(delay) AS avg_delay_days,
        avg(delay - ((my - b * mx) + b * distance)) AS avg_residual_days FROM dp, f GROUP BY 1"""
 
 
-def weekday_delivery(spark: SparkSession, base_path: str) -> DataFrame:
+def weekday_delivery(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Lead time and delay per purchase weekday, with weekday/weekend subtotals and a grand total."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = _dated(g).where(F.col("order_delivered_customer_date").isNotNull()).select(
         F.weekday("order_date").alias("weekday"),
         days_between("order_date", "order_delivered_customer_date").alias("_lead"),
@@ -341,9 +345,9 @@ SELECT is_weekend, weekday, count(*) AS orders, avg(lead) AS avg_lead_days, avg(
 FROM d GROUP BY ROLLUP (is_weekend, weekday)"""
 
 
-def estimate_padding_trend(spark: SparkSession, base_path: str) -> DataFrame:
+def estimate_padding_trend(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per purchase month: promised days, actual lead days, the padding between them and the on-time rate."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = _dated(g).where(
         F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
     )

@@ -55,9 +55,9 @@ def wide_orders(g: Gold) -> DataFrame:
     )
 
 
-def order_wide(spark: SparkSession, base_path: str) -> DataFrame:
+def order_wide(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """The fanned-out wide frame of every order with its items, payments, reviews and customer."""
-    return wide_orders(marketplace(spark, base_path))
+    return wide_orders(marketplace(spark, tables))
 
 
 WIDE_ORDERS_SELECT = """
@@ -75,7 +75,7 @@ LEFT JOIN dim_customers c ON o.customer_id = c.customer_id"""
 ORDER_WIDE_SQL = f"{GOLD_SQL_WITH}{WIDE_ORDERS_SELECT}"
 
 
-def scorecard_joined_rows(spark: SparkSession, base_path: str) -> DataFrame:
+def scorecard_joined_rows(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """The KPI scorecard as totals over the fanned-out wide rows (payments and deliveries inflated).
 
     The wide frame is never materialized: each order's items, payments and
@@ -83,7 +83,7 @@ def scorecard_joined_rows(spark: SparkSession, base_path: str) -> DataFrame:
     weighted by the multiplicity the fan-out would give it. An order with many
     items, payments and reviews therefore costs one row, not their product.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = g.fact_order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_i"))
     pays = g.fact_payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_p"),
@@ -165,9 +165,9 @@ def growth_pct(value: str) -> F.Column:
     return r2((F.try_divide(F.col(value).cast("double"), prev.cast("double")) - 1) * 100)
 
 
-def monthly_growth(spark: SparkSession, base_path: str) -> DataFrame:
+def monthly_growth(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Month-over-month growth of revenue (price + freight) and orders, against the previous month present."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     per_order = g.fact_orders.where(F.col("order_date").isNotNull()).join(
         order_totals(g).select("order_id", "goods", "freight"), "order_id", "left"
     )
@@ -207,9 +207,9 @@ def share_of_total(value: str) -> F.Column:
     return pct(F.col(value), F.sum(value).over(Window.partitionBy()))
 
 
-def status_mix(spark: SparkSession, base_path: str) -> DataFrame:
+def status_mix(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Share of orders per status, with in-progress statuses merged into 'Pending'."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     status = F.when(F.col("order_status").isin(list(PENDING_STATUSES)), F.lit("Pending")).otherwise(
         F.col("order_status")
     )
@@ -230,9 +230,9 @@ s AS (
 SELECT status, orders, round_even(100.0 * orders / sum(orders) OVER (), 2) AS percentage FROM s"""
 
 
-def status_summary(spark: SparkSession, base_path: str) -> DataFrame:
+def status_summary(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Orders and revenue (price + freight) per clean order status, with shares of both."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     per_order = g.fact_orders.where(F.col("order_status").isNotNull()).join(
         order_totals(g).select("order_id", "revenue"), "order_id", "left"
     )
@@ -266,9 +266,9 @@ SELECT order_status, total_orders, total_revenue,
 FROM s"""
 
 
-def revenue_at_risk(spark: SparkSession, base_path: str) -> DataFrame:
+def revenue_at_risk(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Revenue of orders not (yet) delivered against all revenue, from the status summary."""
-    s = status_summary(spark, base_path)
+    s = status_summary(spark, tables)
     totals = s.agg(
         F.coalesce(F.sum(F.when(F.col("order_status") != "delivered", F.col("total_revenue"))), F.lit(0.0)).alias(
             "revenue_at_risk"
@@ -286,9 +286,9 @@ SELECT coalesce(sum(total_revenue) FILTER (WHERE order_status <> 'delivered'), 0
 FROM s"""
 
 
-def review_distribution(spark: SparkSession, base_path: str) -> DataFrame:
+def review_distribution(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Number and share of reviews per non-NULL review score."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     counts = (
         g.fact_reviews.where(F.col("review_score").isNotNull())
         .groupBy("review_score")
@@ -305,9 +305,9 @@ SELECT review_score, count(*) AS number_of_reviews,
 FROM fact_reviews WHERE review_score IS NOT NULL GROUP BY 1"""
 
 
-def review_kpis(spark: SparkSession, base_path: str) -> DataFrame:
+def review_kpis(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Review count, mean score, and five-star and one-star shares (NULL scores in the denominators)."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     s = F.col("review_score")
     return g.fact_reviews.agg(
         F.count(F.lit(1)).alias("total_reviews"),
@@ -326,9 +326,9 @@ FROM fact_reviews"""
 SEGMENTS = ("Satisfied (4-5)", "Neutral (3)", "Unsatisfied (1-2)")
 
 
-def satisfaction_segments(spark: SparkSession, base_path: str) -> DataFrame:
+def satisfaction_segments(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Reviews counted as satisfied (4-5), neutral (3) and unsatisfied (1-2); always three rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     s = F.col("review_score")
     counts = g.fact_reviews.agg(
         F.count_if(s >= 4).alias("a"), F.count_if(s == 3).alias("b"), F.count_if(s <= 2).alias("c")
@@ -361,9 +361,9 @@ l AS (
 SELECT customer_segment, orders, round_even(100.0 * orders / nullif(t, 0), 2) AS percentage FROM l"""
 
 
-def scorecard(spark: SparkSession, base_path: str) -> DataFrame:
+def scorecard(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Executive KPIs at the right grain: each fact is reduced to the order before they meet."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     totals = order_totals(g).select("order_id", "revenue")
     rev = revenue_orders(g).select("order_id").join(totals, "order_id").agg(
         money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
@@ -435,54 +435,56 @@ def _metrics(df: DataFrame, section: str, item: F.Column, metrics: list[str]) ->
     ).select("section", "item", "_m.metric", "_m.value")
 
 
-def executive_overview_report(spark: SparkSession, base_path: str) -> DataFrame:
+def executive_overview_report(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """The overview as one tidy table: scorecards, growth, status mix and risk, and review health.
 
     Each section keeps its own result's grain; rows are (section, item, metric,
-    value) so the whole report is a single DataFrame that a dashboard can pivot.
+    value) so the whole report is a single DataFrame that a dashboard can pivot. The
+    facts that several sections read are cleaned once.
     """
-    sc = scorecard(spark, base_path)
+    tables = marketplace(spark, tables).computed_once("fact_orders", "fact_order_items", "fact_reviews")
+    sc = scorecard(spark, tables)
     sections = [
         _metrics(sc, "scorecard", F.lit(None), sc.columns),
         _metrics(
-            scorecard_joined_rows(spark, base_path),
+            scorecard_joined_rows(spark, tables),
             "scorecard_joined_rows",
             F.lit(None),
             ["total_payment", "total_orders", "aov", "avg_review_score", "on_time_pct"],
         ),
         _metrics(
-            monthly_growth(spark, base_path),
+            monthly_growth(spark, tables),
             "monthly_growth",
             F.col("month"),
             ["total_revenue", "total_orders", "mom_revenue_growth_pct", "mom_order_growth_pct"],
         ),
-        _metrics(status_mix(spark, base_path), "status_mix", F.col("status"), ["orders", "percentage"]),
+        _metrics(status_mix(spark, tables), "status_mix", F.col("status"), ["orders", "percentage"]),
         _metrics(
-            status_summary(spark, base_path),
+            status_summary(spark, tables),
             "status_summary",
             F.col("order_status"),
             ["total_orders", "total_revenue", "order_share_pct", "revenue_share_pct"],
         ),
         _metrics(
-            revenue_at_risk(spark, base_path),
+            revenue_at_risk(spark, tables),
             "revenue_at_risk",
             F.lit(None),
             ["revenue_at_risk", "total_revenue", "risk_pct"],
         ),
         _metrics(
-            review_distribution(spark, base_path),
+            review_distribution(spark, tables),
             "review_distribution",
             F.col("review_score"),
             ["number_of_reviews", "percentage"],
         ),
         _metrics(
-            review_kpis(spark, base_path),
+            review_kpis(spark, tables),
             "review_kpis",
             F.lit(None),
             ["total_reviews", "avg_score", "five_star_pct", "one_star_pct"],
         ),
         _metrics(
-            satisfaction_segments(spark, base_path),
+            satisfaction_segments(spark, tables),
             "satisfaction_segments",
             F.col("customer_segment"),
             ["orders", "percentage"],

@@ -17,9 +17,9 @@ from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 
-def payment_method_mix(spark: SparkSession, base_path: str) -> DataFrame:
+def payment_method_mix(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Share of paid orders using each payment type; an order with two types counts for both."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     typed = g.fact_payments.where(F.col("payment_type").isNotNull()).select("order_id", "payment_type")
     paid = typed.agg(F.count_distinct("order_id").alias("_paid"))
     by_type = typed.distinct().groupBy("payment_type").agg(F.count(F.lit(1)).alias("orders"))
@@ -35,9 +35,9 @@ SELECT payment_type, count(DISTINCT order_id) AS orders,
 FROM t GROUP BY 1"""
 
 
-def installment_distribution(spark: SparkSession, base_path: str) -> DataFrame:
+def installment_distribution(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Payment rows and their share per installment count (NULL counts left out)."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     agg = (
         g.fact_payments.where(F.col("payment_installments").isNotNull())
         .groupBy("payment_installments")
@@ -68,9 +68,9 @@ def reconciliation_frame(g: Gold) -> DataFrame:
     return r.select("order_id", "paid", "ordered", diff.alias("difference"), label.alias("reconciliation"))
 
 
-def payment_reconciliation(spark: SparkSession, base_path: str) -> DataFrame:
+def payment_reconciliation(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per order: amount paid against price plus freight ordered, as match, over, under, no items or no payment."""
-    r = reconciliation_frame(marketplace(spark, base_path))
+    r = reconciliation_frame(marketplace(spark, tables))
     return r.select(
         "order_id", money("paid").alias("paid"), money("ordered").alias("ordered"),
         money("difference").alias("difference"), "reconciliation",
@@ -92,9 +92,9 @@ SELECT order_id, CAST(paid AS DOUBLE) AS paid, CAST(ordered AS DOUBLE) AS ordere
        CAST(difference AS DOUBLE) AS difference, reconciliation FROM rec"""
 
 
-def installment_behavior(spark: SparkSession, base_path: str) -> DataFrame:
+def installment_behavior(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Average order value and review score by the bucket of an order's highest installment count."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     inst = g.fact_payments.groupBy("order_id").agg(F.max("payment_installments").alias("_max"))
     o = (
         g.fact_orders.select("order_id")
@@ -125,9 +125,9 @@ FROM (VALUES ('1 (Full)'), ('2-3'), ('4-6'), ('7-12'), ('13+')) AS l(installment
 LEFT JOIN a ON l.installment_bucket = a.installment_bucket"""
 
 
-def payment_type_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+def payment_type_monthly(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Amount paid and payment rows per purchase month and payment type."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     p = g.fact_payments.where(F.col("payment_type").isNotNull()).join(
         g.fact_orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date"), "order_id"
     )
@@ -143,9 +143,9 @@ FROM fact_payments p JOIN fact_orders o ON p.order_id = o.order_id
 WHERE o.order_date IS NOT NULL AND p.payment_type IS NOT NULL GROUP BY 1, 2"""
 
 
-def payment_drift(spark: SparkSession, base_path: str) -> DataFrame:
+def payment_drift(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Monthly difference between amounts paid and ordered, in money and as % of the amount ordered."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     r = reconciliation_frame(g).where(F.col("reconciliation").isin("match", "over", "under"))
     dated = g.fact_orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
     m = r.join(dated, "order_id").groupBy(month_str("order_date").alias("month")).agg(

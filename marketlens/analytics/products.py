@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.analytics.common import money, order_scores, revenue_items
+from marketlens.analytics.common import money, order_scores, persons, revenue_items
 from marketlens.functions import corr_pop, month_start, pct
 from marketlens.operators import cut_point_score, month_spine, quantile_row, ranked_running_total
 from marketlens.operators.materialize import materialize
@@ -36,9 +36,9 @@ def _category_revenue(g: Gold) -> DataFrame:
     )
 
 
-def revenue_by_category(spark: SparkSession, base_path: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Revenue (price + freight), orders and item rows per category, revenue statuses only."""
-    c = _category_revenue(marketplace(spark, base_path))
+    c = _category_revenue(marketplace(spark, tables))
     return c.select("product_category_name", money("revenue").alias("revenue"), "orders", "items")
 
 
@@ -50,9 +50,9 @@ JOIN dim_products p ON i.product_id = p.product_id
 WHERE o.order_status IN ('delivered', 'shipped', 'invoiced') GROUP BY 1"""
 
 
-def category_pareto(spark: SparkSession, base_path: str) -> DataFrame:
+def category_pareto(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Categories ranked by revenue with share, cumulative share and a long-tail flag beyond 80%."""
-    c = _category_revenue(marketplace(spark, base_path))
+    c = _category_revenue(marketplace(spark, tables))
     order = Window.orderBy(F.col("revenue").desc(), F.col("product_category_name").asc())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.sum("revenue").over(Window.partitionBy())
@@ -97,9 +97,9 @@ def _review_by_category(g: Gold) -> DataFrame:
     )
 
 
-def review_by_category(spark: SparkSession, base_path: str) -> DataFrame:
+def review_by_category(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Average order review score and reviewed orders per category; an order counts once per category."""
-    return _review_by_category(marketplace(spark, base_path))
+    return _review_by_category(marketplace(spark, tables))
 
 
 ORDER_SCORES_CTE = """
@@ -112,9 +112,9 @@ SELECT product_category_name, avg(score) AS avg_score, count(*) AS orders
 FROM pairs JOIN sc ON pairs.order_id = sc.order_id GROUP BY 1"""
 
 
-def underperforming_categories(spark: SparkSession, base_path: str, n: int = 10) -> DataFrame:
+def underperforming_categories(spark: SparkSession, tables: str | Gold, n: int = 10) -> DataFrame:
     """The ``n`` categories weakest on revenue rank plus review-score rank."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     both = _category_revenue(g).select("product_category_name", "revenue").join(
         _review_by_category(g).select("product_category_name", "avg_score"), "product_category_name"
     )
@@ -141,9 +141,9 @@ SELECT *, revenue_rank + score_rank AS combined_rank FROM r
 ORDER BY combined_rank, product_category_name LIMIT 10"""
 
 
-def category_freight_burden(spark: SparkSession, base_path: str) -> DataFrame:
+def category_freight_burden(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Mean freight / price per category over items with both values and a non-zero price."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = g.fact_order_items.join(g.dim_products.select("product_id", "product_category_name"), "product_id").where(
         F.col("price").isNotNull() & F.col("freight_value").isNotNull() & (F.col("price") != 0)
     )
@@ -169,9 +169,9 @@ def _fit(x: F.Column, y: F.Column) -> list[F.Column]:
     ]
 
 
-def freight_size_correlation(spark: SparkSession, base_path: str) -> DataFrame:
+def freight_size_correlation(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Correlation and least-squares slope of item freight on product weight and on product volume."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = g.fact_order_items.where(F.col("freight_value").isNotNull()).join(g.dim_products, "product_id")
     w = items.where(F.col("product_weight_g").isNotNull()).agg(
         F.lit("weight_g").alias("measure"), *_fit(F.col("product_weight_g"), F.col("freight_value"))
@@ -194,9 +194,9 @@ SELECT 'volume_cm3', count(v), covar_pop(v, y) / nullif(stddev_pop(v) * stddev_p
        covar_pop(v, y) / nullif(var_pop(v), 0) FROM b WHERE v IS NOT NULL"""
 
 
-def oversized_products(spark: SparkSession, base_path: str) -> DataFrame:
+def oversized_products(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Products above the upper IQR fence of weight or volume, ranked by their mean item freight."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     prods = g.dim_products.withColumn("volume_cm3", volume())
     qw = quantile_row(prods, "product_weight_g", [0.25, 0.75], ["_w1", "_w3"])
     qv = quantile_row(prods, "volume_cm3", [0.25, 0.75], ["_v1", "_v3"])
@@ -236,9 +236,9 @@ SELECT f.product_id, product_category_name, product_weight_g, volume_cm3,
 FROM f LEFT JOIN fr ON f.product_id = fr.product_id WHERE ow OR ov"""
 
 
-def category_margin_proxy(spark: SparkSession, base_path: str) -> DataFrame:
+def category_margin_proxy(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per category: (goods − freight) / goods and the share of items whose freight exceeds the price."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = revenue_items(g).join(g.dim_products.select("product_id", "product_category_name"), "product_id")
     agg = items.groupBy("product_category_name").agg(
         money(F.coalesce(F.sum("price"), F.lit(0))).alias("goods"),
@@ -263,13 +263,13 @@ SELECT product_category_name, goods, freight, (goods - freight) / nullif(goods,
        pct_freight_above_price FROM a"""
 
 
-def product_long_tail(spark: SparkSession, base_path: str) -> DataFrame:
+def product_long_tail(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Every product's revenue, rank and cumulative share; unsold products at 0.
 
     Thousands of products tie at 0; the ranking splits such a tie by product id
     ranges so it never lands in one task.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     sold = revenue_items(g).groupBy("product_id").agg(F.sum("revenue").alias("_rev"))
     prods = g.dim_products.select("product_id").join(sold, "product_id", "left").select(
         "product_id", F.coalesce("_rev", F.lit(0)).alias("revenue")
@@ -295,9 +295,9 @@ SELECT product_id, CAST(revenue AS DOUBLE) AS revenue,
          / nullif(CAST(sum(revenue) OVER () AS DOUBLE), 0) AS cumulative_pct FROM p"""
 
 
-def product_size_review(spark: SparkSession, base_path: str) -> DataFrame:
+def product_size_review(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Review score by product weight and volume quartile, raw and net of the category's mean score."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     prods = g.dim_products.withColumn("volume_cm3", volume())
     pairs = (
         g.fact_order_items.select("order_id", "product_id")
@@ -334,7 +334,7 @@ SELECT 'volume', CAST(1 + (v > qv[1])::INT + (v > qv[2])::INT + (v > qv[3])::INT
        count(*), avg(score), avg(net) FROM n, q WHERE v IS NOT NULL GROUP BY 1, 2"""
 
 
-def category_cyclicality(spark: SparkSession, base_path: str) -> DataFrame:
+def category_cyclicality(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Correlation of each category's monthly revenue with the summed revenue of all other categories.
 
     Each category's series has a value for every calendar month of the range,
@@ -343,7 +343,7 @@ def category_cyclicality(spark: SparkSession, base_path: str) -> DataFrame:
     calendar month), so the category × month panel is never built. Sums stay
     exact decimals, so a constant series is detected exactly.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = (
         revenue_items(g)
         .where(F.col("order_date").isNotNull())
@@ -395,9 +395,9 @@ SELECT c AS product_category_name, count(*) AS months,
 FROM panel GROUP BY 1"""
 
 
-def price_point_clustering(spark: SparkSession, base_path: str) -> DataFrame:
+def price_point_clustering(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Items, products, sellers and orders per cents ending of the price (such as .90 or .99)."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = g.fact_order_items.where(F.col("price").isNotNull()).withColumn(
         "cents", F.pmod((F.col("price") * 100).cast("bigint"), F.lit(100)).cast("int")
     )
@@ -417,9 +417,9 @@ SELECT CAST(CAST(price * 100 AS BIGINT) % 100 AS INTEGER) AS cents, count(*) AS
 FROM fact_order_items WHERE price IS NOT NULL GROUP BY 1"""
 
 
-def category_installments(spark: SparkSession, base_path: str) -> DataFrame:
+def category_installments(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Mean installment count and share of orders with seven or more installments, per category."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     inst = (
         g.fact_payments.where(F.col("payment_installments").isNotNull())
         .groupBy("order_id")
@@ -442,3 +442,40 @@ SELECT product_category_name, count(*) AS orders, avg(k) AS avg_installments,
        100.0 * count(*) FILTER (WHERE k >= 7) / count(*) AS pct_7plus
 FROM pairs JOIN inst ON pairs.order_id = inst.order_id GROUP BY 1"""
 
+
+
+def category_cross_sell(spark: SparkSession, tables: str | Gold) -> DataFrame:
+    """Pairs of categories that the same persons buy, with the lift over independent purchases.
+
+    Each person becomes the set of categories bought, and equal sets are
+    counted before their pairs are made, so the work after that grows with the
+    number of different sets and not with the persons.
+    """
+    g = marketplace(spark, tables)
+    known = persons(g).where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    items = revenue_items(g).select("product_id", "customer_id").join(g.dim_products.select("product_id", "product_category_name"), "product_id")
+    bought = items.join(known, "customer_id").groupBy("customer_unique_id").agg(F.array_sort(F.collect_set("product_category_name")).alias("categories"))
+    sets = materialize(bought.where(F.size("categories") > 0).groupBy("categories").agg(F.count(F.lit(1)).alias("n")))
+    single = sets.select(F.explode("categories").alias("category"), "n").groupBy("category").agg(F.sum("n").alias("persons"))
+    after = lambda a, i: F.transform(F.slice("categories", i + 2, F.size("categories")), lambda b: F.struct(a.alias("category_a"), b.alias("category_b")))
+    pairs = sets.select(F.explode(F.flatten(F.transform("categories", after))).alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("persons_both"))
+    side = lambda name: single.select(F.col("category").alias(f"category_{name}"), F.col("persons").alias(f"persons_{name}"))
+    both = pairs.select("pair.*", "persons_both").join(side("a"), "category_a").join(side("b"), "category_b")
+    chance = F.col("persons_a").cast("double") * F.col("persons_b")
+    return with_row(both, sets.agg(F.sum("n").alias("_all"))).select(
+        "category_a", "category_b", "persons_a", "persons_b", "persons_both", (F.col("persons_both") * F.col("_all").cast("double") / chance).alias("lift")
+    )
+
+
+CATEGORY_CROSS_SELL_SQL = f"""{GOLD_SQL_WITH},
+b AS (SELECT DISTINCT c.customer_unique_id AS person, p.product_category_name AS category
+      FROM fact_orders o JOIN fact_order_items i ON o.order_id = i.order_id
+      JOIN dim_products p ON i.product_id = p.product_id JOIN dim_customers c ON o.customer_id = c.customer_id
+      WHERE o.order_status IN ('delivered', 'shipped', 'invoiced') AND c.customer_unique_id IS NOT NULL),
+n AS (SELECT category, count(*) AS persons FROM b GROUP BY 1),
+t AS (SELECT count(DISTINCT person) AS persons FROM b),
+pairs AS (SELECT x.category AS a, y.category AS b, count(*) AS persons
+          FROM b x JOIN b y ON x.person = y.person AND x.category < y.category GROUP BY 1, 2)
+SELECT pairs.a AS category_a, pairs.b AS category_b, na.persons AS persons_a, nb.persons AS persons_b,
+       pairs.persons AS persons_both, pairs.persons * CAST(t.persons AS DOUBLE) / (CAST(na.persons AS DOUBLE) * nb.persons) AS lift
+FROM pairs JOIN n na ON pairs.a = na.category JOIN n nb ON pairs.b = nb.category, t"""

@@ -48,11 +48,11 @@ def monthly_revenue_frame(g: Gold) -> DataFrame:
     return cal.select("m", money(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue"))
 
 
-def monthly_revenue_yoy(spark: SparkSession, base_path: str) -> DataFrame:
+def monthly_revenue_yoy(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Monthly revenue (price + freight) on a gap-free calendar with the month a year earlier."""
     w = Window.orderBy("m")
     return (
-        monthly_revenue_frame(marketplace(spark, base_path))
+        monthly_revenue_frame(marketplace(spark, tables))
         .withColumn("last_year_revenue", F.lag("revenue", 12).over(w))
         .select(
             month_str("m").alias("month"),
@@ -85,9 +85,9 @@ SELECT strftime(m, '%Y-%m') AS month, revenue, lag(revenue, 12) OVER (ORDER BY m
 FROM s"""
 
 
-def revenue_by_state(spark: SparkSession, base_path: str) -> DataFrame:
+def revenue_by_state(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Revenue (price + freight), orders and distinct persons per customer state."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = (
         g.fact_orders.select("order_id", "customer_id")
         .join(order_totals(g).select("order_id", "revenue"), "order_id", "left")
@@ -123,9 +123,9 @@ def order_values_frame(g: Gold) -> DataFrame:
     )
 
 
-def order_values(spark: SparkSession, base_path: str) -> DataFrame:
+def order_values(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Goods value, freight, item count and total order value per order id in the items."""
-    return order_values_frame(marketplace(spark, base_path))
+    return order_values_frame(marketplace(spark, tables))
 
 
 ORDER_VALUES_CTE = """
@@ -139,9 +139,9 @@ ov AS (
 ORDER_VALUES_SQL = f"{GOLD_SQL_WITH},{ORDER_VALUES_CTE}\nSELECT * FROM ov"
 
 
-def outliers_iqr(spark: SparkSession, base_path: str) -> DataFrame:
+def outliers_iqr(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Order values flagged outside the 1.5 × IQR fences of all order totals."""
-    return iqr_flag(order_values(spark, base_path), "total_order_value", "iqr_outlier")
+    return iqr_flag(order_values(spark, tables), "total_order_value", "iqr_outlier")
 
 
 OUTLIERS_IQR_SQL = f"""{GOLD_SQL_WITH},{ORDER_VALUES_CTE},
@@ -151,9 +151,9 @@ SELECT ov.*, coalesce(total_order_value < q1 - 1.5 * (q3 - q1) OR total_order_va
 FROM ov, q"""
 
 
-def outliers_zscore(spark: SparkSession, base_path: str) -> DataFrame:
+def outliers_zscore(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Order values with their population z-score and a flag beyond three deviations."""
-    return zscore_flag(order_values(spark, base_path), "total_order_value", "z_score", "z_outlier")
+    return zscore_flag(order_values(spark, tables), "total_order_value", "z_score", "z_outlier")
 
 
 OUTLIERS_ZSCORE_SQL = f"""{GOLD_SQL_WITH},{ORDER_VALUES_CTE},
@@ -163,9 +163,9 @@ SELECT ov.*, (total_order_value - mu) / nullif(sd, 0) AS z_score,
 FROM ov, s"""
 
 
-def order_value_summary(spark: SparkSession, base_path: str) -> DataFrame:
+def order_value_summary(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of total order value."""
-    ov = materialize(order_values(spark, base_path))
+    ov = materialize(order_values(spark, tables))
     x = F.col("total_order_value")
     basic = ov.agg(
         F.count(x).alias("count"),
@@ -186,7 +186,7 @@ SELECT count(total_order_value) AS count, avg(total_order_value) AS mean, stddev
 FROM ov"""
 
 
-def outlier_summary(spark: SparkSession, base_path: str) -> DataFrame:
+def outlier_summary(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Orders flagged and not flagged by the IQR and z-score methods, and the share flagged."""
 
     def one(df: DataFrame, method: str, flag: str) -> DataFrame:
@@ -196,8 +196,8 @@ def outlier_summary(spark: SparkSession, base_path: str) -> DataFrame:
             F.count_if(~F.col(flag)).alias("not_flagged"),
         )
 
-    both = one(outliers_iqr(spark, base_path), "iqr", "iqr_outlier").unionByName(
-        one(outliers_zscore(spark, base_path), "zscore", "z_outlier")
+    both = one(outliers_iqr(spark, tables), "iqr", "iqr_outlier").unionByName(
+        one(outliers_zscore(spark, tables), "zscore", "z_outlier")
     )
     return both.select(
         "method", "flagged", "not_flagged", pct("flagged", F.col("flagged") + F.col("not_flagged")).alias("flagged_pct")
@@ -214,13 +214,13 @@ u AS (
 SELECT method, flagged, not_flagged, 100.0 * flagged / nullif(flagged + not_flagged, 0) AS flagged_pct FROM u"""
 
 
-def order_value_quantiles_approx(spark: SparkSession, base_path: str, accuracy: int = 10000) -> DataFrame:
+def order_value_quantiles_approx(spark: SparkSession, tables: str | Gold, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and IQR fences of total order value from a bounded quantile sketch.
 
     ``percentile_approx`` merges fixed-size sketches map-side, so memory does not
     grow with the number of orders; its rank error is at most n / ``accuracy``.
     """
-    ov = order_values(spark, base_path)
+    ov = order_values(spark, tables)
     q = ov.agg(F.percentile_approx("total_order_value", [0.25, 0.5, 0.75], accuracy).alias("q"))
     q1, q3 = F.col("q")[0], F.col("q")[2]
     rows = q.select(
@@ -251,9 +251,9 @@ def orders_with_customers_frame(g: Gold) -> DataFrame:
     )
 
 
-def orders_with_customers(spark: SparkSession, base_path: str) -> DataFrame:
+def orders_with_customers(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Every order with its customer's attributes (NULL without a customer row)."""
-    return orders_with_customers_frame(marketplace(spark, base_path))
+    return orders_with_customers_frame(marketplace(spark, tables))
 
 
 ORDERS_WITH_CUSTOMERS_SQL = f"""{GOLD_SQL_WITH}
@@ -261,9 +261,9 @@ SELECT o.*, c.customer_unique_id, c.customer_zip_code_prefix, c.customer_city, c
 FROM fact_orders o LEFT JOIN dim_customers c ON o.customer_id = c.customer_id"""
 
 
-def items_enriched(spark: SparkSession, base_path: str) -> DataFrame:
+def items_enriched(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Every item row with its order's status and dates and its product's category and size."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     return (
         g.fact_order_items.join(g.fact_orders, "order_id", "left")
         .join(g.dim_products, "product_id", "left")
@@ -297,9 +297,9 @@ FROM fact_order_items i LEFT JOIN fact_orders o ON i.order_id = o.order_id
 LEFT JOIN dim_products p ON i.product_id = p.product_id"""
 
 
-def delivered_orders(spark: SparkSession, base_path: str) -> DataFrame:
+def delivered_orders(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Orders whose clean status is exactly 'delivered', with their purchase month."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     return g.fact_orders.where(F.col("order_status") == "delivered").withColumn(
         "year_month", month_str("order_date")
     )
@@ -323,9 +323,9 @@ def customer_types_frame(g: Gold) -> DataFrame:
     )
 
 
-def customer_types(spark: SparkSession, base_path: str) -> DataFrame:
+def customer_types(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """One-time or repeat buyer per person, by their number of distinct orders."""
-    return customer_types_frame(marketplace(spark, base_path))
+    return customer_types_frame(marketplace(spark, tables))
 
 
 CUSTOMER_TYPES_CTE = """
@@ -353,9 +353,9 @@ def _type_sum(t: str) -> F.Column:
     return money(F.coalesce(F.sum(F.when(F.col("customer_type") == t, F.col("goods"))), F.lit(0)))
 
 
-def repeat_revenue_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+def repeat_revenue_monthly(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Monthly goods revenue (price only) of one-time and repeat buyers, by lifetime type."""
-    o = _typed_order_goods(marketplace(spark, base_path)).where(F.col("order_date").isNotNull())
+    o = _typed_order_goods(marketplace(spark, tables)).where(F.col("order_date").isNotNull())
     return o.groupBy(month_str("order_date").alias("month")).agg(
         _type_sum("One-Time").alias("one_time_revenue"), _type_sum("Repeat").alias("repeat_revenue")
     )
@@ -377,9 +377,9 @@ SELECT strftime(order_date, '%Y-%m') AS month,
 FROM typed WHERE order_date IS NOT NULL GROUP BY 1"""
 
 
-def repeat_revenue_share(spark: SparkSession, base_path: str) -> DataFrame:
+def repeat_revenue_share(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Total goods revenue of one-time and repeat buyers (undated orders included) and the repeat share."""
-    o = _typed_order_goods(marketplace(spark, base_path))
+    o = _typed_order_goods(marketplace(spark, tables))
     t = o.agg(_type_sum("One-Time").alias("one_time_revenue"), _type_sum("Repeat").alias("repeat_revenue"))
     return t.select(
         "one_time_revenue",
@@ -398,9 +398,9 @@ SELECT one_time_revenue, repeat_revenue,
        100.0 * repeat_revenue / nullif(one_time_revenue + repeat_revenue, 0) AS pct_repeat FROM t"""
 
 
-def payments_with_order_revenue(spark: SparkSession, base_path: str) -> DataFrame:
+def payments_with_order_revenue(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Every payment row with its order's goods revenue (price only; NULL without item rows)."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     goods = order_totals(g).select("order_id", money("goods").alias("order_revenue"))
     return g.fact_payments.join(goods, "order_id", "left").select(
         "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value", "order_revenue"
@@ -413,9 +413,9 @@ goods AS (SELECT order_id, CAST(coalesce(sum(price), 0) AS DOUBLE) AS order_reve
 SELECT p.*, g.order_revenue FROM fact_payments p LEFT JOIN goods g ON p.order_id = g.order_id"""
 
 
-def revenue_by_payment_type(spark: SparkSession, base_path: str) -> DataFrame:
+def revenue_by_payment_type(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Amount paid per clean payment type and its share of all payments."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     by_type = (
         g.fact_payments.where(F.col("payment_type").isNotNull())
         .groupBy("payment_type")
@@ -431,9 +431,9 @@ SELECT payment_type, revenue, round_even(100.0 * revenue / nullif(sum(revenue) O
 FROM t"""
 
 
-def revenue_by_installments(spark: SparkSession, base_path: str) -> DataFrame:
+def revenue_by_installments(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Payments in five installment buckets: total paid, mean payment and count of values; always five rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     agg = g.fact_payments.groupBy(installment_bucket("payment_installments").alias("installment_bucket")).agg(
         money(F.coalesce(F.sum("payment_value"), F.lit(0))).alias("total_revenue"),
         F.avg(money("payment_value")).alias("avg_order_value"),
@@ -470,9 +470,9 @@ def seller_revenue(g: Gold) -> DataFrame:
     )
 
 
-def seller_pareto(spark: SparkSession, base_path: str) -> DataFrame:
+def seller_pareto(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Sellers ranked by goods revenue with cumulative revenue and cumulative share."""
-    rev = materialize(seller_revenue(marketplace(spark, base_path)))
+    rev = materialize(seller_revenue(marketplace(spark, tables)))
     total = rev.agg(F.sum("revenue").alias("_total"))
     ranked = ranked_running_total(
         rev, "revenue", "seller_id", rank_col="seller_rank", running_col="_cum", materialized=True
@@ -501,13 +501,13 @@ SELECT seller_id, CAST(revenue AS DOUBLE) AS revenue, CAST(cum AS DOUBLE) AS cum
 FROM r"""
 
 
-def top_sellers(spark: SparkSession, base_path: str, n: int = 50) -> DataFrame:
+def top_sellers(spark: SparkSession, tables: str | Gold, n: int = 50) -> DataFrame:
     """The top ``n`` sellers by goods revenue with seller_pareto's columns.
 
     Only the first ``n`` rows are ever sorted (``TakeOrderedAndProject``); their
     running totals need a window over those ``n`` rows and the global total.
     """
-    rev = seller_revenue(marketplace(spark, base_path))
+    rev = seller_revenue(marketplace(spark, tables))
     total = rev.agg(F.sum("revenue").alias("_total"))
     top = rev.orderBy(F.col("revenue").desc(), F.col("seller_id").asc()).limit(n)
     w = Window.orderBy(F.col("revenue").desc(), F.col("seller_id").asc())
@@ -531,9 +531,9 @@ def top_sellers(spark: SparkSession, base_path: str, n: int = 50) -> DataFrame:
 TOP_SELLERS_SQL = f"WITH p AS ({SELLER_PARETO_SQL}) SELECT * FROM p WHERE seller_rank <= 50"
 
 
-def sellers_within_80pct(spark: SparkSession, base_path: str) -> DataFrame:
+def sellers_within_80pct(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """How many sellers make up the first 80% of goods revenue, out of all sellers."""
-    p = seller_pareto(spark, base_path)
+    p = seller_pareto(spark, tables)
     c = p.agg(
         F.count_if(F.col("cumulative_pct") <= 80).alias("sellers_for_80pct"), F.count(F.lit(1)).alias("total_sellers")
     )
@@ -545,9 +545,9 @@ SELECT count(*) FILTER (WHERE cumulative_pct <= 80) AS sellers_for_80pct, count(
        100.0 * count(*) FILTER (WHERE cumulative_pct <= 80) / nullif(count(*), 0) AS pct_of_sellers FROM p"""
 
 
-def freight_share_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+def freight_share_monthly(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per purchase month: goods revenue, freight revenue, their total and freight's share."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     per_order = order_totals(g).select("order_id", "goods", "freight").join(
         g.fact_orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date"), "order_id"
     )
@@ -571,46 +571,50 @@ SELECT month, product_revenue, freight_revenue, product_revenue + freight_revenu
        100.0 * freight_revenue / nullif(product_revenue + freight_revenue, 0) AS freight_pct FROM m"""
 
 
-def freight_share_average(spark: SparkSession, base_path: str) -> DataFrame:
+def freight_share_average(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """The unweighted mean of the monthly freight share."""
-    return freight_share_monthly(spark, base_path).agg(F.avg("freight_pct").alias("avg_freight_pct"))
+    return freight_share_monthly(spark, tables).agg(F.avg("freight_pct").alias("avg_freight_pct"))
 
 
 FREIGHT_SHARE_AVERAGE_SQL = f"WITH m AS ({FREIGHT_SHARE_MONTHLY_SQL}) SELECT avg(freight_pct) AS avg_freight_pct FROM m"
 
 
-def revenue_analysis_report(spark: SparkSession, base_path: str) -> DataFrame:
-    """The revenue analysis as one tidy table of (section, item, metric, value) rows."""
+def revenue_analysis_report(spark: SparkSession, tables: str | Gold) -> DataFrame:
+    """The revenue analysis as one tidy table of (section, item, metric, value) rows.
+
+    The tables that several sections read are cleaned once.
+    """
+    tables = marketplace(spark, tables).computed_once("fact_orders", "fact_order_items", "dim_customers", "fact_payments")
     sections = [
         _metrics(
-            monthly_revenue_yoy(spark, base_path), "monthly_revenue_yoy", F.col("month"),
+            monthly_revenue_yoy(spark, tables), "monthly_revenue_yoy", F.col("month"),
             ["revenue", "last_year_revenue", "yoy_pct"],
         ),
         _metrics(
-            revenue_by_state(spark, base_path), "revenue_by_state", F.col("customer_state"),
+            revenue_by_state(spark, tables), "revenue_by_state", F.col("customer_state"),
             ["total_revenue", "total_orders", "customers"],
         ),
         _metrics(
-            order_value_summary(spark, base_path), "order_value_summary", F.lit(None),
+            order_value_summary(spark, tables), "order_value_summary", F.lit(None),
             ["count", "mean", "std", "min", "p25", "p50", "p75", "max"],
         ),
-        _metrics(outlier_summary(spark, base_path), "outlier_summary", F.col("method"),
+        _metrics(outlier_summary(spark, tables), "outlier_summary", F.col("method"),
                  ["flagged", "not_flagged", "flagged_pct"]),
-        _metrics(repeat_revenue_monthly(spark, base_path), "repeat_revenue_monthly", F.col("month"),
+        _metrics(repeat_revenue_monthly(spark, tables), "repeat_revenue_monthly", F.col("month"),
                  ["one_time_revenue", "repeat_revenue"]),
-        _metrics(repeat_revenue_share(spark, base_path), "repeat_revenue_share", F.lit(None),
+        _metrics(repeat_revenue_share(spark, tables), "repeat_revenue_share", F.lit(None),
                  ["one_time_revenue", "repeat_revenue", "pct_repeat"]),
-        _metrics(revenue_by_payment_type(spark, base_path), "revenue_by_payment_type", F.col("payment_type"),
+        _metrics(revenue_by_payment_type(spark, tables), "revenue_by_payment_type", F.col("payment_type"),
                  ["revenue", "share_pct"]),
-        _metrics(revenue_by_installments(spark, base_path), "revenue_by_installments",
+        _metrics(revenue_by_installments(spark, tables), "revenue_by_installments",
                  F.col("installment_bucket"), ["total_revenue", "avg_order_value", "order_count"]),
-        _metrics(top_sellers(spark, base_path), "top_sellers", F.col("seller_id"),
+        _metrics(top_sellers(spark, tables), "top_sellers", F.col("seller_id"),
                  ["seller_rank", "revenue", "cumulative_pct"]),
-        _metrics(sellers_within_80pct(spark, base_path), "sellers_within_80pct", F.lit(None),
+        _metrics(sellers_within_80pct(spark, tables), "sellers_within_80pct", F.lit(None),
                  ["sellers_for_80pct", "total_sellers", "pct_of_sellers"]),
-        _metrics(freight_share_monthly(spark, base_path), "freight_share_monthly", F.col("month"),
+        _metrics(freight_share_monthly(spark, tables), "freight_share_monthly", F.col("month"),
                  ["product_revenue", "freight_revenue", "total", "freight_pct"]),
-        _metrics(freight_share_average(spark, base_path), "freight_share_average", F.lit(None), ["avg_freight_pct"]),
+        _metrics(freight_share_average(spark, tables), "freight_share_average", F.lit(None), ["avg_freight_pct"]),
     ]
     out = sections[0]
     for s in sections[1:]:

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from marketlens.analytics.common import delay_days, labels, order_scores, order_totals, persons
 from marketlens.functions import corr_pop, day_delay, month_str, pct
 from marketlens.operators.scalars import with_row
-from marketlens.plans.gold import GOLD_SQL_WITH, marketplace
+from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
 ORDER_SCORES_CTE = """
 sc AS (SELECT order_id, avg(review_score) AS score FROM fact_reviews WHERE review_score IS NOT NULL GROUP BY 1)"""
 DELAY_SQL = "date_diff('second', o.order_estimated_delivery_date, o.order_delivered_customer_date) / 86400.0"
 
 
-def review_trend(spark: SparkSession, base_path: str) -> DataFrame:
+def review_trend(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Mean review score per month of review creation."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     r = g.fact_reviews.where(F.col("review_creation_date").isNotNull() & F.col("review_score").isNotNull())
     return r.groupBy(month_str("review_creation_date").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score")
@@ -33,9 +33,9 @@ SELECT strftime(review_creation_date, '%Y-%m') AS month, count(*) AS reviews, av
 FROM fact_reviews WHERE review_creation_date IS NOT NULL AND review_score IS NOT NULL GROUP BY 1"""
 
 
-def review_by_state(spark: SparkSession, base_path: str) -> DataFrame:
+def review_by_state(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Average order review score per customer state."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = (
         g.fact_orders.select("order_id", "customer_id")
         .join(order_scores(g), "order_id")
@@ -52,9 +52,9 @@ GROUP BY 1"""
 DELAY_BANDS = ("undelivered", "no estimate", "<=-7", "-7..0", "0..3", "3..7", ">7")
 
 
-def review_by_delay(spark: SparkSession, base_path: str) -> DataFrame:
+def review_by_delay(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Average order review score by how early or late the order arrived against its estimate; seven rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     d = delay_days()
     band = (
         F.when(F.col("order_delivered_customer_date").isNull(), "undelivered")
@@ -84,9 +84,9 @@ FROM (VALUES ('undelivered'), ('no estimate'), ('<=-7'), ('-7..0'), ('0..3'), ('
 LEFT JOIN a ON l.delay_band = a.delay_band"""
 
 
-def review_by_payment_type(spark: SparkSession, base_path: str) -> DataFrame:
+def review_by_payment_type(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Average order review score per payment type; an order counts once per type it used."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     pairs = g.fact_payments.where(F.col("payment_type").isNotNull()).select("order_id", "payment_type").distinct()
     return (
         pairs.join(order_scores(g), "order_id")
@@ -101,8 +101,8 @@ SELECT payment_type, count(*) AS orders, avg(score) AS avg_score FROM pairs JOIN
 GROUP BY 1"""
 
 
-def _reviews_after_delivery(spark: SparkSession, base_path: str) -> DataFrame:
-    g = marketplace(spark, base_path)
+def _reviews_after_delivery(spark: SparkSession, tables: str | Gold) -> DataFrame:
+    g = marketplace(spark, tables)
     delivered = g.fact_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
         "order_id", "order_delivered_customer_date"
     )
@@ -110,9 +110,9 @@ def _reviews_after_delivery(spark: SparkSession, base_path: str) -> DataFrame:
     return r.join(delivered, "order_id")
 
 
-def review_response_time(spark: SparkSession, base_path: str) -> DataFrame:
+def review_response_time(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Mean days from delivery to review per score, and the correlation of days with score."""
-    r = _reviews_after_delivery(spark, base_path).withColumn(
+    r = _reviews_after_delivery(spark, tables).withColumn(
         "_days", day_delay("review_creation_date", "order_delivered_customer_date")
     )
     corr = r.agg(corr_pop("_days", "review_score").alias("correlation"))
@@ -135,9 +135,9 @@ FROM x, c GROUP BY 1"""
 RATIO_BANDS = ("<0.1", "0.1-0.25", "0.25-0.5", ">=0.5")
 
 
-def freight_ratio_review(spark: SparkSession, base_path: str) -> DataFrame:
+def freight_ratio_review(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """For orders delivered on time: mean review score by band of freight / price; four rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     on_time = g.fact_orders.where(
         F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")
     ).select("order_id")
@@ -164,9 +164,9 @@ SELECT l.ratio_band, coalesce(a.orders, 0) AS orders, a.avg_score
 FROM (VALUES ('<0.1'), ('0.1-0.25'), ('0.25-0.5'), ('>=0.5')) AS l(ratio_band) LEFT JOIN a ON l.ratio_band = a.ratio_band"""
 
 
-def review_timing_split(spark: SparkSession, base_path: str) -> DataFrame:
+def review_timing_split(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Score distribution of reviews written before delivery, within a day after it, and later."""
-    r = _reviews_after_delivery(spark, base_path)
+    r = _reviews_after_delivery(spark, tables)
     secs = F.timestamp_diff("SECOND", F.col("order_delivered_customer_date"), F.col("review_creation_date"))
     timing = F.when(secs < 0, "before").when(secs <= 86400, "within a day").otherwise("later")
     agg = r.groupBy(timing.alias("timing"), "review_score").agg(F.count(F.lit(1)).alias("reviews"))
@@ -183,9 +183,9 @@ SELECT timing, review_score, count(*) AS reviews,
 SIZE_BANDS = ("1", "2", "3", "4+")
 
 
-def order_size_review(spark: SparkSession, base_path: str) -> DataFrame:
+def order_size_review(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Review score and share of low scores (≤ 2) by number of item rows in the order; four rows."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     o = (
         g.fact_orders.select("order_id")
         .join(order_totals(g).select("order_id", "item_rows"), "order_id")

@@ -31,9 +31,9 @@ def seller_volume_revenue_frame(g: Gold) -> DataFrame:
     return per_pair.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
 
 
-def seller_volume_revenue(spark: SparkSession, base_path: str) -> DataFrame:
+def seller_volume_revenue(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Orders, revenue (price + freight) and revenue per order per seller, revenue statuses only."""
-    s = seller_volume_revenue_frame(marketplace(spark, base_path))
+    s = seller_volume_revenue_frame(marketplace(spark, tables))
     return s.select(
         "seller_id", "orders", money("revenue").alias("revenue"),
         F.try_divide(money("revenue"), F.col("orders").cast("double")).alias("revenue_per_order"),
@@ -60,9 +60,9 @@ def _review_by_seller(g: Gold) -> DataFrame:
     )
 
 
-def review_by_seller(spark: SparkSession, base_path: str) -> DataFrame:
+def review_by_seller(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Average order review score and reviewed orders per seller."""
-    return _review_by_seller(marketplace(spark, base_path))
+    return _review_by_seller(marketplace(spark, tables))
 
 
 REVIEW_BY_SELLER_SQL = f"""{GOLD_SQL_WITH},{ORDER_SCORES_CTE},
@@ -88,9 +88,9 @@ def _seller_delivery(g: Gold) -> DataFrame:
     )
 
 
-def seller_delivery(spark: SparkSession, base_path: str) -> DataFrame:
+def seller_delivery(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per seller: mean delivery delay against the estimate, on-time rate and undelivered orders."""
-    return _seller_delivery(marketplace(spark, base_path))
+    return _seller_delivery(marketplace(spark, tables))
 
 
 SELLER_DELIVERY_SQL = f"""{GOLD_SQL_WITH},
@@ -103,9 +103,9 @@ SELECT seller_id, count(*) AS orders, avg(delay) AS avg_delay_days, count(d) AS
 FROM p GROUP BY 1"""
 
 
-def bottom_sellers(spark: SparkSession, base_path: str, min_orders: int = 5, n: int = 20) -> DataFrame:
+def bottom_sellers(spark: SparkSession, tables: str | Gold, min_orders: int = 5, n: int = 20) -> DataFrame:
     """The ``n`` worst sellers with at least ``min_orders`` orders by z(score) − z(delay)."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     cand = (
         _seller_delivery(g)
         .where((F.col("orders") >= min_orders) & F.col("avg_delay_days").isNotNull())
@@ -142,9 +142,9 @@ SELECT row_number() OVER (ORDER BY quality, seller_id) AS worst_rank, seller_id,
        quality FROM z ORDER BY quality, seller_id LIMIT 20"""
 
 
-def shipping_lag(spark: SparkSession, base_path: str) -> DataFrame:
+def shipping_lag(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per seller: mean days from purchase to shipping limit, and from shipping limit to delivery."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     items = g.fact_order_items.where(F.col("seller_id").isNotNull()).select(
         "order_id", "seller_id", "shipping_limit_date"
     ).join(g.fact_orders.select("order_id", "order_date", "order_delivered_customer_date"), "order_id")
@@ -165,13 +165,13 @@ FROM fact_order_items i JOIN fact_orders o ON i.order_id = o.order_id WHERE i.se
 CONCENTRATION_TOPS = (1, 5, 10, 50)
 
 
-def seller_concentration(spark: SparkSession, base_path: str) -> DataFrame:
+def seller_concentration(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Share of revenue taken by the top 1, 5, 10 and 50 sellers.
 
     Only the largest ``max(tops)`` sellers are sorted (a bounded top-k); the
     denominator is the total over all sellers.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     s = seller_volume_revenue_frame(g)
     total = s.agg(F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("_n"))
     order = Window.orderBy(F.col("revenue").desc(), F.col("seller_id").asc())
@@ -200,9 +200,9 @@ SELECT CAST(l.top_n AS INTEGER) AS top_n, r.k AS sellers,
 FROM (VALUES (1), (5), (10), (50)) AS l(top_n) JOIN r ON r.k = least(l.top_n, r.n)"""
 
 
-def seller_size_review(spark: SparkSession, base_path: str) -> DataFrame:
+def seller_size_review(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Mean review score by quintile of seller order volume (exact cut points, ties share a quintile)."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     pairs = _seller_pairs(g)
     vol = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_vol"))
     cuts = ["_c20", "_c40", "_c60", "_c80"]
@@ -235,9 +235,9 @@ FROM n LEFT JOIN r ON n.size_quintile = r.size_quintile"""
 ORDER_TYPES = ("single", "multi")
 
 
-def multi_seller_friction(spark: SparkSession, base_path: str) -> DataFrame:
+def multi_seller_friction(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Delivery delay and review score of single-seller orders against orders split across sellers."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     n_sellers = _seller_pairs(g).groupBy("order_id").agg(F.count(F.lit(1)).alias("_s"))
     o = (
         g.fact_orders.select("order_id", delay_days().alias("delay"))
@@ -263,9 +263,9 @@ SELECT t.order_type, coalesce(a.orders, 0) AS orders, a.avg_delay_days, a.avg_sc
 FROM (VALUES ('single'), ('multi')) AS t(order_type) LEFT JOIN a ON t.order_type = a.order_type"""
 
 
-def seller_onboarding(spark: SparkSession, base_path: str) -> DataFrame:
+def seller_onboarding(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Review score and delivery delay by whole months since the seller's first order."""
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     orders = g.fact_orders.where(F.col("order_date").isNotNull()).select(
         "order_id", month_start("order_date").alias("m"), delay_days().alias("delay")
     )
@@ -290,13 +290,13 @@ SELECT CAST((year(m) - year(first)) * 12 + month(m) - month(first) AS INTEGER) A
 FROM f LEFT JOIN sc ON f.order_id = sc.order_id GROUP BY 1"""
 
 
-def seller_delivery_monthly(spark: SparkSession, base_path: str) -> DataFrame:
+def seller_delivery_monthly(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Per seller and purchase month: orders, delivered orders, on-time share and mean delay.
 
     Follows a seller's service over time; ``seller_delivery`` has the lifetime
     figures. An order of several sellers counts for each of them once.
     """
-    g = marketplace(spark, base_path)
+    g = marketplace(spark, tables)
     orders = g.fact_orders.where(F.col("order_date").isNotNull()).select(
         "order_id", "order_delivered_customer_date", delay_days().alias("delay"), month_start("order_date").alias("_month")
     )

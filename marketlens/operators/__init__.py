@@ -2,7 +2,7 @@
 
 from marketlens.operators.calendar import month_spine, previous_present
 from marketlens.operators.dedup import keep_first
-from marketlens.operators.forecast import backtest_monthly, forecast_monthly
+from marketlens.operators.forecast import backtest_monthly, forecast_level, forecast_monthly
 from marketlens.operators.materialize import materialize
 from marketlens.operators.ranking import ranked_running_total
 from marketlens.operators.scalars import with_row
@@ -18,6 +18,7 @@ __all__ = [
     "backtest_monthly",
     "cut_point_score",
     "exact_quantiles",
+    "forecast_level",
     "forecast_monthly",
     "iqr_flag",
     "keep_first",

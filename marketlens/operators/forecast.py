@@ -18,7 +18,7 @@ series, whose size is bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -121,3 +121,43 @@ def backtest_monthly(
         F.try_divide(err, F.nullif(F.abs(F.col("actual")), F.lit(0.0))).alias("pct_error"),
         F.col("actual").between(F.col("lower"), F.col("upper")).alias("within_interval"),
     )
+
+
+def forecast_level(
+    series: DataFrame,
+    by: str,
+    last: Column,
+    month_col: str = "m",
+    value_col: str = "revenue",
+    horizon: int = 3,
+    window: int = 3,
+    z: float = 1.96,
+) -> DataFrame:
+    """Forecast each series of ``series`` at its recent level, the mean of its last ``window`` months.
+
+    ``series`` has at most one row per ``by`` and month; months without a row
+    count as 0 from the series' first month on. ``last`` is the last month of
+    the history; later rows are left out. The interval comes from the errors
+    that the same rule made within the history, and widens with the square root
+    of the months ahead; it is NULL with fewer than ``window`` such errors.
+    Columns: ``by``, m, actual (NULL for forecasts), forecast, lower and upper
+    (NULL for the history).
+    """
+    known = series.select(by, F.col(month_col).alias("m"), F.col(value_col).cast("double").alias("actual"), last.alias("_last")).where("m <= _last")
+    months = F.sequence(F.min("m"), F.add_months(F.first("_last"), horizon), F.expr("INTERVAL 1 MONTH"))
+    grid = known.groupBy(by).agg(F.first("_last").alias("_last"), months.alias("_months")).select(by, "_last", F.explode("_months").alias("m"))
+    filled = grid.join(known.drop("_last"), [by, "m"], "left").withColumn("_ahead", F.months_between("m", "_last").cast("int"))
+    filled = filled.withColumn("actual", F.when(F.col("_ahead") <= 0, F.coalesce("actual", F.lit(0.0))))
+    whole, before = Window.partitionBy(by), Window.partitionBy(by).orderBy("m").rowsBetween(-window, -1)
+    level = F.avg(F.when(F.col("_ahead") > -window, F.col("actual"))).over(whole)
+    errors = filled.withColumn("_error", F.col("actual") - F.avg("actual").over(before)).withColumn("_level", F.greatest(level, F.lit(0.0)))
+    errors = errors.withColumn("_spread", F.when(F.count("_error").over(whole) >= window, z * F.sqrt(F.avg(F.col("_error") ** 2).over(whole) * F.col("_ahead"))))
+    future = F.col("_ahead") > 0
+    return errors.select(
+        by,
+        "m",
+        "actual",
+        F.when(future, F.col("_level")).alias("forecast"),
+        F.when(future, F.greatest(F.col("_level") - F.col("_spread"), F.col("_spread") * 0)).alias("lower"),
+        F.when(future, F.col("_level") + F.col("_spread")).alias("upper"),
+    )

@@ -9,12 +9,13 @@ know the keys and would add a shuffle).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.materialize import materialize
 from marketlens.plans.silver import CLEANERS, SILVER_SQL_CTES, clean_orders
 from marketlens.schemas import LAYER_NAMES
 from marketlens.sources.raw import read_raw
@@ -86,6 +87,17 @@ class Gold:
     def views(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in GOLD_VIEWS}
 
+    def replaced(self, views: Mapping[str, DataFrame]) -> Gold:
+        """The same gold with some views taken from ``views``."""
+        other = Gold(self.silver)
+        for name, view in views.items():
+            setattr(other, name, view)
+        return other
+
+    def computed_once(self, *names: str) -> Gold:
+        """The same gold with the named views written to the checkpoint folder, for jobs that read them many times."""
+        return self.replaced({name: materialize(getattr(self, name)) for name in names})
+
 
 GOLD_VIEWS: tuple[str, ...] = (
     "dim_customers",
@@ -130,12 +142,18 @@ def gold_from_silver(silver: dict[str, DataFrame]) -> Gold:
     return Gold(silver.__getitem__)
 
 
-def marketplace(spark: SparkSession, base_path: str) -> Gold:
-    """Gold views computed lazily from the raw files under ``base_path``."""
+def marketplace(spark: SparkSession, tables: str | Gold) -> Gold:
+    """Gold views computed lazily from the raw files in the folder ``tables``; a ``Gold`` is returned as it is.
+
+    Every analysis opens its tables with this function, so it runs over raw
+    files as well as over saved silver tables or published views.
+    """
+    if isinstance(tables, Gold):
+        return tables
 
     def load(name: str) -> DataFrame:
         raw = RAW_BY_LAYER_NAME[name]
-        return CLEANERS[raw](read_raw(spark, base_path, raw))
+        return CLEANERS[raw](read_raw(spark, tables, raw))
 
     return Gold(load)
 

@@ -20,18 +20,19 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlens.functions.columns import fail_where
 from marketlens.operators.materialize import shared_folder
-from marketlens.plans.gold import GOLD_SQL_WITH, GOLD_VIEWS
+from marketlens.plans.gold import GOLD_SQL_WITH, GOLD_VIEWS, Gold, gold_from_silver
 from marketlens.plans.silver import CLEANERS, SILVER_SQL_CTES
 from marketlens.schemas import LAYER_NAMES, PRIMARY_KEYS, RAW_SCHEMAS
-from marketlens.sources.raw import read_raw, verify_schema
+from marketlens.sources.raw import read_raw, read_raw_csv, verify_schema
 
 GOLD_SCHEMA = "gold"
 
@@ -96,6 +97,40 @@ def bronze_load(spark: SparkSession, base_path: str) -> DataFrame:
     return land_bronze(spark, base_path, f"{warehouse_path(spark, base_path)}/bronze")
 
 
+def land_csv_exports(spark: SparkSession, exports_path: str, bronze_path: str) -> DataFrame:
+    """Write the CSV exports ``<exports_path>/<raw table>.csv`` as bronze tables; return what landed, by column.
+
+    All headers are compared with the declared columns before anything is
+    written. See :func:`read_raw_csv` for how fields are read.
+    """
+    tables = {LAYER_NAMES[raw]: read_raw_csv(spark, f"{exports_path}/{raw}.csv", raw) for raw in RAW_SCHEMAS}
+    for name, df in tables.items():
+        _write(df, f"{bronze_path}/{name}")
+    return landed_columns(read_layer(spark, bronze_path))
+
+
+def landed_columns(bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """Per bronze table and column: rows, non-NULL values, distinct values and characters of text.
+
+    Each column is counted by value first, which reads that column alone and
+    combines frequent values before the shuffle.
+    """
+    parts = []
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    for raw, schema in RAW_SCHEMAS.items():
+        for field in schema:
+            value = F.col(field.name)
+            by_value = bronze[LAYER_NAMES[raw]].groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+            is_text = isinstance(field.dataType, StringType)
+            parts.append(by_value.agg(
+                total("_n").alias("row_count"),
+                total(F.when(value.isNotNull(), F.col("_n"))).alias("non_null_count"),
+                F.count(value).alias("distinct_count"),
+                (total(F.length(value) * F.col("_n")) if is_text else F.lit(None).cast("bigint")).alias("text_length"),
+            ).select(F.lit(raw).alias("table_name"), F.lit(field.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- keys
 
 
@@ -107,6 +142,8 @@ def key_stats(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
     """
     parts = []
     for name, key in PRIMARY_KEYS.items():
+        if name not in tables:
+            continue
         per_key = tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             per_key.agg(
@@ -148,12 +185,12 @@ def primary_key_check(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def clean_silver(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nine silver DataFrames from bronze DataFrames keyed by bronze name (lazy)."""
-    return {LAYER_NAMES[raw]: clean(bronze[LAYER_NAMES[raw]]) for raw, clean in CLEANERS.items()}
+    """The silver DataFrame of each bronze DataFrame, keyed by table name (lazy)."""
+    return {LAYER_NAMES[raw]: clean(bronze[LAYER_NAMES[raw]]) for raw, clean in CLEANERS.items() if LAYER_NAMES[raw] in bronze}
 
 
 def refresh_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_path: str) -> DataFrame:
-    """Clean ``bronze`` into nine silver tables under ``silver_path``; return their row counts.
+    """Clean the ``bronze`` tables into silver tables under ``silver_path``; return their row counts.
 
     The keyed tables are checkpointed (written to the checkpoint folder, not to
     silver), their keys checked, and only then is any silver table replaced.
@@ -161,12 +198,12 @@ def refresh_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_
     """
     shared_folder(spark)
     silver = clean_silver(bronze)
-    for name in PRIMARY_KEYS:
+    for name in PRIMARY_KEYS.keys() & silver.keys():
         silver[name] = silver[name].checkpoint()
     assert_keys(key_stats(silver, "silver"))
     for name, df in silver.items():
         _write(df, f"{silver_path}/{name}")
-    return row_counts(read_layer(spark, silver_path))
+    return row_counts(read_layer(spark, silver_path, tuple(silver)))
 
 
 def silver_refresh(spark: SparkSession, base_path: str) -> DataFrame:
@@ -207,17 +244,22 @@ def _gold_view_sql(silver_path: str) -> dict[str, str]:
     }
 
 
-def publish_gold(spark: SparkSession, silver_path: str, schema_location: str | None = None) -> DataFrame:
-    """Create the ``gold`` schema if absent and create or replace its eight views over ``silver_path``.
+def publish_gold(spark: SparkSession, silver_path: str, schema_location: str | None = None, views: Sequence[str] = GOLD_VIEWS) -> DataFrame:
+    """Create the ``gold`` schema if absent and create or replace its ``views`` over ``silver_path``.
 
     Returns one row per view with the view's row count (evaluated when used).
     """
     location = f" LOCATION '{schema_location}'" if schema_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_SCHEMA}{location}")
     sql = _gold_view_sql(silver_path)
-    for view in GOLD_VIEWS:
+    for view in views:
         spark.sql(f"CREATE OR REPLACE VIEW {GOLD_SCHEMA}.{view} AS {sql[view]}")
-    return row_counts({v: spark.table(f"{GOLD_SCHEMA}.{v}") for v in GOLD_VIEWS}, "view_name")
+    return row_counts({v: spark.table(f"{GOLD_SCHEMA}.{v}") for v in views}, "view_name")
+
+
+def published_gold(spark: SparkSession, views: Sequence[str] = GOLD_VIEWS) -> Gold:
+    """The published ``views`` as a ``Gold`` that every analysis accepts."""
+    return gold_from_silver({}).replaced({view: spark.table(f"{GOLD_SCHEMA}.{view}") for view in views})
 
 
 def gold_publish(spark: SparkSession, base_path: str) -> DataFrame:
@@ -322,6 +364,15 @@ PRIMARY_KEY_CHECK_SQL = f"WITH {SILVER_SQL_CTES}\n" + "\nUNION ALL ".join(
     for layer, src in (("bronze", _BRONZE[name]), ("silver", _SILVER[name]))
 )
 
+LANDED_COLUMNS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{raw}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, count({f.name}) AS non_null_count, "
+    f"count(DISTINCT {f.name}) AS distinct_count, "
+    + (f"CAST(coalesce(sum(length({f.name})), 0) AS BIGINT)" if isinstance(f.dataType, StringType) else "CAST(NULL AS BIGINT)")
+    + f" AS text_length FROM {raw}"
+    for raw, schema in RAW_SCHEMAS.items()
+    for f in schema
+)
+
 TABLE_PROFILE_SQL = "\nUNION ALL ".join(
     f"SELECT '{raw}' AS table_name, '{f.name}' AS column_name, CAST({i + 1} AS INTEGER) AS column_position, "
     f"'{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, count({f.name}) AS non_null_count FROM {raw}"

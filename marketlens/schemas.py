@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -98,6 +99,13 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The feed of order rows: numbered rows, of which some take an earlier one back.
+ORDER_FEED_SCHEMA = StructType([
+    StructField("row_id", LongType(), True),
+    StructField("retracts_row_id", LongType(), True),
+    *RAW_SCHEMAS["raw_orders"].fields,
+])
+
 # Raw table name -> bronze/silver table name.
 LAYER_NAMES: dict[str, str] = {
     "raw_orders": "orders",

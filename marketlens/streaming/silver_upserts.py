@@ -19,9 +19,9 @@ from marketlens.plans.silver import (
     clean_orders,
 )
 from marketlens.plans.warehouse import warehouse_path
-from marketlens.schemas import RAW_SCHEMAS
+from marketlens.schemas import ORDER_FEED_SCHEMA, RAW_SCHEMAS
 from marketlens.sources.raw import raw_path
-from marketlens.streaming.upsert import KeyedUpsert, file_version
+from marketlens.streaming.upsert import KeyedUpsert, RetractableUpsert, file_version
 
 
 def orders_upsert(root: str) -> KeyedUpsert:
@@ -65,6 +65,24 @@ def reviews_incremental_upsert(spark: SparkSession, base_path: str) -> DataFrame
     return _run(spark, reviews_upsert(root), raw_path(base_path, "raw_order_reviews"))
 
 
+def order_feed_upsert(root: str) -> RetractableUpsert:
+    """The silver orders table kept under ``root`` from a feed that also takes rows back."""
+    return RetractableUpsert(root, ORDER_FEED_SCHEMA, "order_id", ORDERS_FIRST, clean_orders)
+
+
+def orders_incremental_upsert_deletes(spark: SparkSession, base_path: str) -> DataFrame:
+    """Merge the rows of the order feed not yet read, retractions included, into silver orders; return the table."""
+    root = _state(spark, base_path, "raw_order_feed", "silver_orders_feed")
+    return _run(spark, order_feed_upsert(root), raw_path(base_path, "raw_order_feed"))
+
+
 # Once every raw row has been read, the tables equal the full refresh.
 ORDERS_INCREMENTAL_UPSERT_SQL = SILVER_ORDERS_SQL
 REVIEWS_INCREMENTAL_UPSERT_SQL = SILVER_ORDER_REVIEWS_SQL
+
+# The orders table over the feed's rows that no other row takes back.
+ORDERS_INCREMENTAL_UPSERT_DELETES_SQL = f"""WITH raw_orders AS (
+  SELECT * EXCLUDE (row_id, retracts_row_id) FROM raw_order_feed f
+  WHERE retracts_row_id IS NULL AND order_id IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM raw_order_feed r WHERE r.retracts_row_id = f.row_id AND r.order_id = f.order_id))
+SELECT * FROM ({SILVER_ORDERS_SQL}) t"""

@@ -57,7 +57,7 @@ def _fs_status(spark: SparkSession, path: str):
     return fs.getFileStatus(p) if fs.exists(p) else None
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def fs_exists(spark: SparkSession, path: str) -> bool:
     return _fs_status(spark, path) is not None
 
 
@@ -115,7 +115,7 @@ class KeyedUpsert:
 
     def log(self, spark: SparkSession) -> DataFrame | None:
         """Every logged winning row with its batch id, or None before the first write."""
-        if not _fs_exists(spark, self.log_path):
+        if not fs_exists(spark, self.log_path):
             return None
         return spark.read.schema(self._log_schema()).parquet(self.log_path)
 
@@ -123,7 +123,7 @@ class KeyedUpsert:
         """Merge one micro-batch of raw rows into the table by key."""
         spark = batch.sparkSession
         out = f"{self.log_path}/{BATCH_COL}={batch_id}"
-        if _fs_exists(spark, f"{out}/_SUCCESS"):
+        if fs_exists(spark, f"{out}/_SUCCESS"):
             return
         arrived = keep_first(batch.select(*self.schema.names), self.key, self.order).withColumn(_NEW, F.lit(1))
         logged = self.log(spark)
@@ -180,3 +180,28 @@ class KeyedUpsert:
         """Write the current table as plain Parquet at ``path`` and return a read of it."""
         self.table(spark).write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
+
+
+class RetractableUpsert(KeyedUpsert):
+    """A keyed table fed by numbered rows, some of which take earlier rows back.
+
+    A row with a NULL ``retracts_row_id`` is an ordinary one. Any other row
+    cancels the rows of the same key that have the ``row_id`` it names, whether
+    they arrived before it or come later. The log therefore keeps every row: the
+    next one of a key must be able to take the place of a cancelled one.
+    """
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the rows of one micro-batch that have a key to the log, each once."""
+        out = f"{self.log_path}/{BATCH_COL}={batch_id}"
+        if not fs_exists(batch.sparkSession, f"{out}/_SUCCESS"):
+            batch.select(*self.schema.names).where(F.col(self.key).isNotNull()).distinct().write.mode("append").parquet(out)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The current table: the first row per key among those not cancelled, cleaned."""
+        logged = self.log(spark)
+        if logged is None:
+            logged = spark.createDataFrame([], self._log_schema())
+        gone = logged.where("retracts_row_id is not null").select(self.key, F.col("retracts_row_id").alias("row_id"))
+        rows = logged.where("retracts_row_id is null").join(gone, [self.key, "row_id"], "left_anti")
+        return self.clean(rows.drop(BATCH_COL, "row_id", "retracts_row_id"))

@@ -19,6 +19,7 @@ RAW_TABLES = (
     "raw_sellers",
     "raw_geolocation",
     "raw_category_translation",
+    "raw_order_feed",
 )
 
 

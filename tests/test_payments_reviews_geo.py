@@ -20,6 +20,7 @@ CASES = [
     (re_.freight_ratio_review, re_.FREIGHT_RATIO_REVIEW_SQL),
     (re_.review_timing_split, re_.REVIEW_TIMING_SPLIT_SQL),
     (re_.order_size_review, re_.ORDER_SIZE_REVIEW_SQL),
+    (ge.freight_by_distance, ge.FREIGHT_BY_DISTANCE_SQL),
     (ge.freight_by_state, ge.FREIGHT_BY_STATE_SQL),
     (ge.freight_cost_trend, ge.FREIGHT_COST_TREND_SQL),
     (ge.seller_supply_by_state, ge.SELLER_SUPPLY_BY_STATE_SQL),

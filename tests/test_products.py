@@ -16,6 +16,7 @@ CASES = [
     (pr.product_size_review, pr.PRODUCT_SIZE_REVIEW_SQL),
     (pr.category_cyclicality, pr.CATEGORY_CYCLICALITY_SQL),
     (pr.price_point_clustering, pr.PRICE_POINT_CLUSTERING_SQL),
+    (pr.category_cross_sell, pr.CATEGORY_CROSS_SELL_SQL),
     (pr.category_installments, pr.CATEGORY_INSTALLMENTS_SQL),
 ]
 

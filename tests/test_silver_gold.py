@@ -1,6 +1,6 @@
 import pytest
 
-from marketlens.plans import gold, silver
+from marketlens.plans import audit, gold, silver
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -12,6 +12,7 @@ CASES = [
     (silver.silver_order_payments, silver.SILVER_ORDER_PAYMENTS_SQL),
     (silver.silver_order_reviews, silver.SILVER_ORDER_REVIEWS_SQL),
     (silver.silver_geolocation, silver.SILVER_GEOLOCATION_SQL),
+    (audit.gold_relationship_audit, audit.GOLD_RELATIONSHIP_AUDIT_SQL),
     (gold.dim_date, gold.DIM_DATE_SQL),
     (gold.fact_orders, gold.FACT_ORDERS_SQL),
 ]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marketlens.plans.silver import clean_orders, silver_order_reviews, silver_orders
 from marketlens.sources.raw import raw_path
-from marketlens.streaming.silver_upserts import orders_upsert, reviews_upsert
+from marketlens.streaming.silver_upserts import ORDERS_INCREMENTAL_UPSERT_DELETES_SQL, order_feed_upsert, orders_upsert, reviews_upsert
+from tests.oracle import assert_same, duck
 
 
 def _same(a, b):
@@ -102,3 +103,25 @@ def test_reviews_batches(spark, odd, scratch_dir):
     up = reviews_upsert(os.path.join(scratch_dir, "table"))
     up.run(spark, src, max_files_per_trigger=2)
     _same(up.table(spark), silver_order_reviews(spark, odd))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_order_feed_with_retractions_in_any_order(spark, odd, scratch_dir, seed):
+    chunks = _chunks(raw_path(odd, "raw_order_feed"), parts=5, seed=seed, resend=400)
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(src)
+    up = order_feed_upsert(os.path.join(scratch_dir, "table"))
+    _drop(chunks, src, [0, 1])
+    up.run(spark, src, max_files_per_trigger=1)
+    _drop(chunks, src, [2, 3, 4, 5])
+    up.run(spark, src, max_files_per_trigger=2)
+    assert_same(up.table(spark), duck(odd), ORDERS_INCREMENTAL_UPSERT_DELETES_SQL)
+
+
+def test_next_row_takes_the_place_of_a_cancelled_one(spark, scratch_dir):
+    # Made-up rows: row 1 of order a is taken back before it arrives, and all rows of order b are.
+    up = order_feed_upsert(os.path.join(scratch_dir, "table"))
+    row = lambda row_id, gone, order, status: (row_id, gone, order, "c", status, None, None, None, None, None)
+    up.merge_batch(spark.createDataFrame([row(5, 1, "a", None), row(2, None, "a", "second")], up.schema), 0)
+    up.merge_batch(spark.createDataFrame([row(1, None, "a", "first"), row(3, None, "b", "gone"), row(6, 3, "b", None), row(7, 3, "a", None)], up.schema), 1)
+    assert [tuple(r) for r in up.table(spark).select("order_id", "order_status").collect()] == [("a", "second")]
