@@ -20,9 +20,12 @@ KNOWN = {
 #: Candidate strings for the entropy test: long runs that hold a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 #: Characters of a window, and the bits per character from which a window of each class is random.
+#: About 98 of 100 random windows of a class reach its limit; the last one is for words, such as those with separators or a number at the end.
 WINDOW = 20
-HEX_BITS = 3.0
-MIXED_BITS = 3.9
+HEX_BITS = 2.9
+ONE_CASE_BITS = 3.4
+MIXED_BITS = 3.7
+WORDY_BITS = 3.9
 #: Candidates that are no secrets: alphabets, placeholders and UUIDs.
 ALLOWED = (
     r"(?i:abcdefghij|0123456789|example|sample|placeholder|changeme|xxxxxxxx)"
@@ -53,18 +56,37 @@ def _known_spans(kind: str, order: int) -> Column:
     return F.filter(spans, lambda span: span["long"])
 
 
+def _marks(code: Column, after_digit: Column) -> dict[str, Column]:
+    """What the character of an ASCII code tells about the class of its window; ``turn`` is a letter after a digit, unlike in ``word2024``."""
+    digit, upper, lower = code.between(48, 57), code.between(65, 90), code.between(97, 122)
+    return {"digit": digit, "turn": after_digit & (upper | lower), "upper": upper, "lower": lower, "sign": ~(digit | upper | lower), "past_f": code.between(71, 90) | code.between(103, 122)}
+
+
+def _limit(has: dict[str, Column]) -> Column:
+    """Bits per character from which a window is random, by the kinds of characters it has."""
+    one_case = (has["upper"] != has["lower"]) & ~has["sign"]
+    return (
+        F.when(one_case & ~has["past_f"], HEX_BITS)
+        .when(one_case & has["turn"], ONE_CASE_BITS)
+        .when(has["upper"] & has["lower"] & has["turn"], MIXED_BITS)
+        .otherwise(WORDY_BITS)
+    )
+
+
 def _hot(candidate: Column, window: int) -> Column:
     """The first and last character that windows of high entropy cover in ``candidate``, or -1 twice.
 
     One pass keeps the count of each character in the window and the sum of
     n·log2(n) over these counts, from which the entropy follows. A step takes
-    one character in and lets one go, so it changes two counts.
+    one character in and lets one go, so it changes two counts. The class of a
+    window, and with it the limit, follows from where each kind of character was
+    last seen, so a key counts by its own class behind any prefix.
     """
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
     codes = F.transform(F.split(candidate, ""), lambda c: F.ascii(c))
-    bits = F.when(candidate.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
     given = F.zip_with(codes, F.concat(F.array_repeat(F.lit(-1), window), codes), lambda new, old: F.struct(new.alias("new"), old.alias("old")))
-    begin = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("at"), F.lit(-1).alias("first"), F.lit(-1).alias("last"))
+    begin = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("at"), F.lit(-1).alias("first"), F.lit(-1).alias("last"),
+                     *(F.lit(-window).alias(mark) for mark in _marks(F.lit(0), F.lit(False))))
 
     def step(seen: Column, c: Column) -> Column:
         gone = F.when(c["old"] >= 0, F.get(seen["counts"], c["old"])).otherwise(F.lit(0))
@@ -75,13 +97,16 @@ def _hot(candidate: Column, window: int) -> Column:
             - F.get(weight, here) + F.get(weight, here + 1)
         )
         counts = F.transform(seen["counts"], lambda n, i: n + (i == c["new"]).cast("int") - (i == c["old"]).cast("int"))
-        hot = (seen["at"] >= window - 1) & (F.lit(math.log2(window)) - total / window >= bits)
+        latest = {mark: F.when(found, seen["at"]).otherwise(seen[mark]) for mark, found in _marks(c["new"], seen["digit"] == seen["at"] - 1).items()}
+        bits = F.lit(math.log2(window)) - total / window
+        hot = (seen["at"] >= window - 1) & (bits >= HEX_BITS) & (bits >= _limit({mark: at > seen["at"] - window for mark, at in latest.items()}))
         return F.when(c["new"].isNull(), seen).otherwise(F.struct(
             counts.alias("counts"),
             total.alias("sum"),
             (seen["at"] + 1).alias("at"),
             F.when(hot & (seen["first"] < 0), seen["at"] - (window - 1)).otherwise(seen["first"]).alias("first"),
             F.when(hot, seen["at"] + 1).otherwise(seen["last"]).alias("last"),
+            *(at.alias(mark) for mark, at in latest.items()),
         ))
 
     return F.aggregate(given, begin, step, lambda seen: F.struct(seen["first"].alias("first"), seen["last"].alias("last")))
@@ -95,8 +120,8 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     * ``assign``, ``access``, ``hex``: the known forms of ``KNOWN``, each searched
       from the left without overlaps; matches that are too short are dropped
     * ``entropy``: the part of a long string of letters, digits and ``+/_=-``
-      that windows of high Shannon entropy cover. Hexadecimal strings and mixed
-      ones have their own threshold. Strings that match ``allowed`` are left
+      that windows of high Shannon entropy cover. Hexadecimal windows, those of
+      one case with digits and mixed ones have their own limits. Strings that match ``allowed`` are left
       out, and so are parts inside a span of a known kind.
 
     A NULL or empty text has no span. Rows come back as often as given.

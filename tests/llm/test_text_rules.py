@@ -53,6 +53,19 @@ def test_secret_spans(spark):
     assert found[4] == [("entropy", "zQ8vK2mX9pL4nR7tB1wY6cD3")]
 
 
+def test_random_keys_of_every_class_are_found(spark):
+    rng = random.Random(4)  # made-up keys
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    classes = {"hex": digits + "ABCDEF", "base32": lower.upper() + "234567", "lower": lower + digits, "base64": lower + lower.upper() + digits + "+/"}
+    rows = [(name, before + "".join(rng.choices(letters, k=size))) for name, letters in classes.items() for before in ("", "sig=") for size in (20, 32) for _ in range(100)]
+    docs = spark.createDataFrame([(i, f"see {key} there") for i, (_, key) in enumerate(rows)], "doc_id long, text string")
+    found = Counter(rows[r.id][0] for r in secret_spans.secret_spans(docs).collect() if r.spans)
+    assert all(found[name] >= 0.95 * 400 for name in classes), found
+    plain = ["see my-summer-holiday-in-the-mountains-2024 there", "internationalization2024", "order_12345678901234567890"]
+    docs = spark.createDataFrame(list(enumerate(plain)), "doc_id long, text string")
+    assert not any(r.spans for r in secret_spans.secret_spans(docs).collect())
+
+
 def test_surrogates_keep_type_and_identity(spark):
     texts = [  # made-up personal data
         "Mail a.b@mail9.example.com or c@x.org, a.b@mail9.example.com. IP 10.0.0.1. Call +1 (988) 555-2485.",
