@@ -16,7 +16,9 @@ from marketlens.operators.materialize import materialize
 
 #: Smallest cosine of a link.
 MIN_COSINE = 0.95
-#: Filters that a vector is listed under: its own strongest ones, whatever their strength.
+#: Share of the pairs at exactly the smallest cosine that are to be found; closer pairs are missed less often.
+RECALL = 0.999
+#: Fewest filters that a vector is listed under: its own strongest ones, whatever their strength.
 FILTERS = 32
 #: Rows of a filter that are compared as one piece; a larger filter is cut into pairs of parts.
 CELL_ROWS = 1_000
@@ -41,8 +43,8 @@ class ProductCode:
         codes = rng.normal(size=(BLOCKS, words, self.width))
         self.codes = codes / np.linalg.norm(codes, axis=2, keepdims=True)
 
-    def decode(self, unit: np.ndarray, filters: int = FILTERS) -> np.ndarray:
-        """The numbers of the ``filters`` directions nearest to each unit vector, ascending.
+    def ranked(self, unit: np.ndarray, filters: int) -> np.ndarray:
+        """The numbers of the ``filters`` directions nearest to each unit vector, nearest first.
 
         Its cap thus reaches as far down as the vector needs to have that many.
         Any of them joins two pairs of code words that are among the vector's
@@ -50,18 +52,64 @@ class ProductCode:
         """
         blocks = (unit @ self.rotation).reshape(-1, BLOCKS, self.width)
         score = np.einsum("nkd,kwd->nkw", blocks, self.codes)
-        filters = min(filters, self.words**2)
-        left, left_score = self._best(score[:, 0], score[:, 1], filters)
-        right, right_score = self._best(score[:, 2], score[:, 3], filters)
-        pair, _ = self._best(left_score, right_score, filters)
-        number = np.take_along_axis(left, pair // filters, 1) * self.words**2 + np.take_along_axis(right, pair % filters, 1)
-        return np.sort(number, axis=1)
+        word = np.argsort(-score, axis=2)
+        score = np.take_along_axis(score, word, 2)
+        left, left_score = self._best(word[:, 0], score[:, 0], word[:, 1], score[:, 1], self.words, filters)
+        right, right_score = self._best(word[:, 2], score[:, 2], word[:, 3], score[:, 3], self.words, filters)
+        return self._best(left, left_score, right, right_score, self.words**2, filters)[0]
+
+    def decode(self, unit: np.ndarray, filters: int) -> np.ndarray:
+        """The same numbers, ascending."""
+        return np.sort(self.ranked(unit, filters), axis=1)
 
     @staticmethod
-    def _best(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        total = (a[:, :, None] + b[:, None, :]).reshape(len(a), -1)
-        at = np.argpartition(-total, count - 1, axis=1)[:, :count]
-        return at, np.take_along_axis(total, at, 1)
+    def _best(a: np.ndarray, a_score: np.ndarray, b: np.ndarray, b_score: np.ndarray, base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` best sums of two lists, best first: with both sorted, place i meets only the first count / i of the other."""
+        reach = np.minimum(count // np.arange(1, min(count, a.shape[1]) + 1), b.shape[1])
+        i = np.repeat(np.arange(len(reach)), reach)
+        j = np.arange(len(i)) - np.repeat(np.cumsum(reach) - reach, reach)
+        total = a_score[:, i] + b_score[:, j]
+        at = np.argsort(-total, axis=1)[:, :count]
+        return a[np.arange(len(a))[:, None], i[at]] * base + b[np.arange(len(b))[:, None], j[at]], np.take_along_axis(total, at, 1)
+
+
+def shared_rank(code: ProductCode, a: np.ndarray, b: np.ndarray, filters: int) -> np.ndarray:
+    """How many filters each vector of a pair must be listed under to share one; ``filters`` + 1 if more than that."""
+    need = []
+    step = max(1, (1 << 20) // filters)
+    for i in range(0, len(a), step):
+        number = np.concatenate([code.ranked(a[i : i + step], filters), code.ranked(b[i : i + step], filters)], axis=1)
+        order = np.argsort(number, axis=1)
+        number, rank = np.take_along_axis(number, order, 1), order % (number.shape[1] // 2) + 1
+        need.append(np.where(number[:, 1:] == number[:, :-1], np.maximum(rank[:, 1:], rank[:, :-1]), filters + 1).min(axis=1))
+    return np.concatenate(need)
+
+
+def pairs_at(cosine: float, dims: int, count: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of unit vectors at exactly this cosine; in one dimension, of equal ones."""
+    rng = np.random.default_rng(seed)
+    a, b = rng.normal(size=(2, count, dims))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    if dims == 1:
+        return a, a
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    return a, cosine * a + math.sqrt(max(0.0, 1 - cosine**2)) * b
+
+
+def filters_for(code: ProductCode, dims: int, min_cosine: float, recall: float = RECALL) -> int:
+    """Filters a vector needs so that this share of the pairs at exactly ``min_cosine`` meet, tried on random pairs.
+
+    A larger table has more and narrower filters, so its vectors need more of them.
+    """
+    a, b = pairs_at(min_cosine, dims, 10_000)
+    every, filters = code.words**BLOCKS, 2 * FILTERS
+    while filters < every:
+        need = np.sort(shared_rank(code, a, b, filters))[math.ceil(recall * len(a)) - 1]
+        if need <= filters:
+            return max(FILTERS, int(need))
+        filters *= 2
+    return every
 
 
 def code_words(vectors: int) -> int:
@@ -107,8 +155,9 @@ def _compare(frame: pd.DataFrame, dims: int, min_cosine: float) -> pd.DataFrame:
         a, b = a[apart], b[apart]
         near = np.einsum("nd,nd->n", unit[a], unit[b]) >= min_cosine
         a, b = a[near], b[near]
-        for i in range(0, len(a), 4096):
-            x, y = a[i : i + 4096], b[i : i + 4096]
+        step = max(1, (1 << 22) // filters.shape[1] ** 2)
+        for i in range(0, len(a), step):
+            x, y = a[i : i + step], b[i : i + step]
             shared = (filters[x][:, :, None] == filters[y][:, None, :]).any(axis=2)
             first = filters[x, shared.argmax(axis=1)] == here[x]
             links.append((x[first], y[first]))
@@ -121,13 +170,15 @@ def _compare(frame: pd.DataFrame, dims: int, min_cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"id": distinct[linked], "n_links": n_links[linked], "root": distinct[root[linked]]})
 
 
-def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE, filters: int = FILTERS) -> DataFrame:
+def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE, recall: float = RECALL) -> DataFrame:
     """One row per vector: ``id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors link if their cosine, in double precision, is at least
     ``min_cosine``. ``component_id`` is the smallest id reachable over links and
     ``kept`` marks its vector. Vectors are compared where they share a filter;
-    every pair found is verified, and none is counted twice.
+    every pair found is verified, and none is counted twice. At any table size,
+    about ``recall`` of the pairs at exactly ``min_cosine`` share a filter, and
+    more of the closer ones.
 
     A vector that is NULL, empty, zero or holds a NULL or non-finite component
     links with nothing, as does one whose length differs from the most frequent
@@ -141,6 +192,7 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     if lengths is None:
         return alone.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
     dims, words = lengths["dims"], code_words(lengths["count"])
+    filters = filters_for(ProductCode(dims, words), dims, min_cosine, recall)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         code = ProductCode(dims, words)

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.embedding_links import embedding_groups
+from marketlens.llm.embedding_links import ProductCode, code_words, embedding_groups, filters_for, pairs_at, shared_rank
 from marketlens.llm.simhash import BkForest, drop_near_duplicates, fingerprint_links, simhash, simhash_groups
 
 
@@ -80,5 +80,23 @@ def test_embedding_links_equal_all_pairs(spark):
     assert len(found) == len(table)
 
 
+def test_pairs_at_the_limit_meet_at_any_table_size():
+    a, b = pairs_at(0.95, 64, 5_000, seed=1)
+    assert np.allclose((a * b).sum(axis=1), 0.95)
+    for vectors in (10_000, 1_000_000, 100_000_000):
+        code = ProductCode(64, code_words(vectors))
+        filters = filters_for(code, 64, 0.95)
+        assert (shared_rank(code, a, b, filters) <= filters).mean() >= 0.997
+
+
+def test_nearest_filters_are_those_of_a_full_search():
+    code, unit = ProductCode(10, 5), pairs_at(0.5, 10, 20)[0]
+    blocks = (unit @ code.rotation).reshape(20, 4, -1)
+    a, b, c, d = np.einsum("nkd,kwd->knw", blocks, code.codes)
+    every = (a[:, :, None, None, None] + b[:, None, :, None, None] + c[:, None, None, :, None] + d[:, None, None, None, :]).reshape(20, -1)
+    for filters in (1, 30, 625):
+        assert (code.ranked(unit, filters) == np.argsort(-every, axis=1)[:, :filters]).all()
+
+
 def test_no_vectors(spark):
     assert embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).where(F.col("kept")).count() == 0
