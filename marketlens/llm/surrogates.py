@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +17,16 @@ KINDS = {
     "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})",
 }
 PATTERN = "|".join(KINDS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>")
-#: Titles of women; the other titles are men's.
-FEMALE = r"^(Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
 #: Alphabets within which a character is replaced. Others, such as separators, stay.
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789")
-#: Stems and endings of invented names by script and role.
-NAMES = {
-    ("latin", "family"): ("Bel Cor Dal Fen Gar Hol Kes Lam Mar Nor Pel Ros Sel Tor Val Wen", "berg dale field ford hart land ley man mont sen son stein ton vale wick wood"),
-    ("latin", "female"): ("Al Bri Car El Em Jo Ka Li Ma Mi Na Ro Sa Ta Va Vi", "anna bella dia ela ina isa lena lia lina mira na nia ra ria sia tina"),
-    ("latin", "male"): ("Al Ber Car Da Ed Fe Har Jo Ka Lu Mar Ni Ro Ste Te Vi", "bert din fan fred gan kus lan las lix mon nald ran rik ron tin vin"),
-    ("cyrillic", "family"): ("Бел Вол Гор Дан Зор Кол Лес Мор Нов Орл Пав Рад Сем Тар Чер Яр", "аненко евский енко енков ергин ецкий имский инский ичук ович овский огин одуб омир ский унько"),
-    ("cyrillic", "female"): ("Ал Вал Гал Дар Ел Зин Ир Кат Лар Мар Нат Ол Пол Сон Тат Юл", "ана анна ата ева ела ена ида ика илия ина ира исия ия ора уна яна"),
-    ("cyrillic", "male"): ("Ан Бор Вад Ген Дан Ег Зах Ив Кир Лев Мак Ник Ол Пав Ром Тим", "ан ар дей ей ем ен ер ил им ир ислав итрий одар омир ор ослав"),
-}
+#: Vowels that end a name stay, since they often tell its gender, as in Mario and Maria.
+ENDINGS = ("aeiou", "аеиоуыэюяёії", "αεηιουω")
+#: Letters of names, in groups of like sound so that stand-ins can be spoken. Others, such as the soft sign, stay.
+_LETTERS = (
+    *ENDINGS, "lmnr", "bcdfghkpstv", "jqwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûüāăąēėęěīįōőœūůűų", "çćčďđðğłñńňŕřśşšșßťţțþýźżž",
+    "лмнр", "бвгґджзйкпстфхцчшщ", "άέήίόύώ", "βγδζθκλμνξπρστφχψ",
+)
+NAME_LETTERS = _LETTERS + tuple(letters.replace("ß", "ẞ").upper() for letters in _LETTERS)
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -35,21 +34,24 @@ def _digest(key: str, *parts: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), *parts).cast("binary"), 256), 1, 13), 16, 10).cast("long")
 
 
-def _turn(text: Column, key: str, other: Column) -> Column:
-    """Moves every letter and digit of ``text`` within its alphabet, never to itself, by steps that ``other`` and the key fix."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _turn(text: Column, key: str, other: Column, alphabets: tuple[str, ...]) -> Column:
+    """Moves every letter and digit of ``text`` within its alphabet, never to itself, by steps that ``other``, in any case, and the key fix."""
 
     def moved(char: Column, at: Column) -> Column:
-        out = char
-        for letters in ALPHABETS:
-            place = F.instr(F.lit(letters), char)
-            step = _digest(key, other, at.cast("string")) % (len(letters) - 1)
-            out = F.when(place > 0, F.substr(F.lit(letters), ((place + step) % len(letters) + 1).cast("int"), F.lit(1))).otherwise(out)
-        return out
+        own = F.filter(F.array(*map(F.lit, alphabets)), lambda letters: F.instr(letters, char) > 0)
+        step = lambda letters: _digest(key, F.lower(other), at.cast("string")) % (F.length(letters) - 1)
+        new = F.transform(own, lambda letters: F.substr(letters, ((F.instr(letters, char) + step(letters)) % F.length(letters) + 1).cast("int"), F.lit(1)))
+        return F.coalesce(F.get(new, F.lit(0)), char)
 
     return F.array_join(F.transform(F.split(text, ""), moved), "")
 
 
-def scramble(text: Column, key: str) -> Column:
+def scramble(text: Column, key: str, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """Another string of the same format, a different one for each string of that format.
 
     The right half is moved by the left one, then the left half by the new
@@ -58,8 +60,7 @@ def scramble(text: Column, key: str) -> Column:
     """
     half = F.ceil(F.length(text) / 2).cast("int")
     left, right = F.substr(text, F.lit(1), half), F.substr(text, half + 1)
-    right = _turn(right, key, left)
-    return F.concat(_turn(left, key, right), right)
+    return _once(_turn(right, key, left, alphabets), lambda new: F.concat(_turn(left, key, new, alphabets), new))
 
 
 def _luhn(number: Column) -> Column:
@@ -89,58 +90,29 @@ def _email(address: Column, key: str) -> Column:
     return F.concat(scramble(name, key), F.lit("@"), scramble(F.lower(domain), key), F.lit(".example"))
 
 
-def _people(found: str) -> Column:
-    """Every name word of the matches, once, with its role and script."""
-    words = F.transform(F.filter(found, lambda m: m.rlike(f"^{KINDS['name']}$")), lambda m: F.transform(
-        F.slice(F.split(m, " "), 2, 2),
-        lambda w, i: F.struct(w.alias("word"), F.when(i == F.size(F.split(m, " ")) - 2, "family").when(m.rlike(FEMALE), "female").otherwise("male").alias("role"),
-                              F.when(w.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin").alias("script"))))
-    return F.array_distinct(F.flatten(words))
+def _name(word: Column, key: str) -> Column:
+    """Another name of the same script, case and ending, a different one for each name.
 
-
-def _named(people: str, key: str) -> Column:
-    """Gives each of a text's name words the number of a stand-in that no other one has.
-
-    The number comes from the keyed hash of the word. Where another word of the
-    same text already holds it, the next free number is taken.
+    Only a word without any letter of ``NAME_LETTERS`` gets letters of its keyed hash.
     """
-    begin = F.array().cast("array<struct<word:string,role:string,script:string,number:bigint>>")
-
-    def give(given: Column, p: Column) -> Column:
-        first = _digest(key, p["role"], p["word"]) % 256
-        free = F.filter(F.sequence(F.lit(0), F.size(given)), lambda k: ~F.exists(given, lambda g: (g["role"] == p["role"]) & (g["script"] == p["script"]) & (g["number"] == _wrapped(first, k))))
-        return F.concat(given, F.array(F.struct(p["word"].alias("word"), p["role"].alias("role"), p["script"].alias("script"), _wrapped(first, F.get(free, F.lit(0))).alias("number"))))
+    ending = F.regexp_extract(word, f"(?i)(?u)(?<=.)[{''.join(ENDINGS)}]$", 0)
+    body = F.substr(word, F.lit(1), F.length(word) - F.length(ending))
+    hashed = F.initcap(F.translate(F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), word).cast("binary"), 256), 1, 16), "0123456789abcdef", "bcdfgklmnprstvza"))
+    return _once(body, lambda old: _once(scramble(old, key, NAME_LETTERS), lambda new: F.when(new == old, hashed).otherwise(F.concat(new, ending))))
 
-    return F.aggregate(people, begin, give)
 
+def _person(match: Column, key: str) -> Column:
+    """The title stays, and so does all that is no capitalized word."""
+    title = F.regexp_extract(match, r"^\p{L}+\.? ", 0)
+    parts = F.split(F.substr(match, F.length(title) + 1), r"(?<=[^\p{L}\p{M}])|(?=[^\p{L}\p{M}])")
+    return F.concat(title, F.array_join(F.transform(parts, lambda w: F.when(w.rlike(r"^\p{Lu}"), _name(w, key)).otherwise(w)), ""))
 
-def _wrapped(first: Column, tries: Column) -> Column:
-    """The number after ``tries`` steps: round the 256 plain names first, then on to longer ones."""
-    return F.when(tries < 256, (first + tries) % 256).otherwise(tries.cast("long"))
 
-
-def _spelled(number: Column, script: Column, role: Column) -> Column:
-    """The name of a number: a stem and an ending; above 255 also the count of earlier rounds, as in Belberg-2."""
-    out = F.lit(None).cast("string")
-    for (s, r), (stems, endings) in NAMES.items():
-        stem, ending = (F.array(*map(F.lit, x.split())) for x in (stems, endings))
-        name = F.concat(F.get(stem, (number % 16).cast("int")), F.get(ending, (F.floor(number / 16) % 16).cast("int")))
-        out = F.when((script == s) & (role == r), name).otherwise(out)
-    return F.concat(out, F.when(number > 255, F.concat(F.lit("-"), F.floor(number / 256).cast("string"))).otherwise(F.lit("")))
-
-
-def _person(match: Column, given: str) -> Column:
-    words = F.split(match, " ")
-    role = lambda i: F.when(i == F.size(words) - 1, "family").when(match.rlike(FEMALE), "female").otherwise("male")
-    name = lambda w, i: F.get(F.filter(given, lambda g: (g["word"] == w) & (g["role"] == role(i))), F.lit(0))
-    return F.array_join(F.transform(words, lambda w, i: F.when(i == 0, w).otherwise(_spelled(name(w, i)["number"], name(w, i)["script"], role(i)))), " ")
-
-
-def _stand_in(match: Column, given: str, key: str) -> Column:
+def _stand_in(match: Column, key: str) -> Column:
     country = F.regexp_extract(match, r"^(\+\d{1,3}(?=\D))?", 0)
     return (
         F.when(match.contains("@"), _email(match, key))
-        .when(match.rlike(r"^\p{L}"), _person(match, given))
+        .when(match.rlike(r"^\p{L}"), _person(match, key))
         .when(match.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _ip(match, key))
         .when(match.rlike(r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}$"), _card(match, key))
         .otherwise(F.concat(country, scramble(F.substr(match, F.length(country) + 1), key)))
@@ -150,28 +122,21 @@ def _stand_in(match: Column, given: str, key: str) -> Column:
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced; all else stays as it is.
 
-    The same datum gets the same stand-in everywhere, under one ``key``. Mail
-    and network addresses, card, social security and phone numbers never share
-    one, because each replacement can be undone with the key. Names after a
-    title keep gender and script; within a text, different names stay
-    different. NULL texts stay NULL. ``count_col``, if given, is added with the
+    The same datum gets the same stand-in everywhere, under one ``key``, and
+    different ones never share one, because each replacement can be undone with
+    the key. Names keep title, script and ending, which tell the gender. NULL texts stay NULL. ``count_col``, if given, is added with the
     number of places found; an existing column of that name is replaced.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c != count_col]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(f"`{text_col}`").alias("text"))
     rows = rows.withColumn("found", F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
-    rows = rows.withColumn("given", _named_if_any(key))
     gaps = F.split("text", PATTERN)
-    parts = F.zip_with(gaps, "found", lambda gap, m: F.concat(gap, F.when(m.isNull(), "").otherwise(_stand_in(m, "given", key))))
+    parts = F.zip_with(gaps, "found", lambda gap, m: F.concat(gap, F.when(m.isNull(), "").otherwise(_stand_in(m, key))))
     rows = rows.withColumn("text", F.when(F.size("found") > 0, F.array_join(parts, "")).otherwise(F.col("text")))
     out = [(F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != count_col]
     return rows.select(*out, *([F.coalesce(F.size("found"), F.lit(0)).alias(count_col)] if count_col else []))
 
 
-def _named_if_any(key: str) -> Column:
-    return F.when(F.exists("found", lambda m: m.rlike(r"^\p{L}") & ~m.contains("@")), _named(_people("found"), key))
-
-
 def document_surrogates(spark: SparkSession, base_path: str, key: str = "marketlens") -> DataFrame:
     """All documents with personal data replaced: ``doc_id``, ``text`` and the number of places, ``n_replaced``."""
     return with_surrogates(spark.read.parquet(f"{base_path}/documents.parquet").select("doc_id", "text"), key, count_col="n_replaced")

@@ -83,6 +83,16 @@ def test_surrogates_keep_type_and_identity(spark):
     assert first == second != third
 
 
+def test_names_stay_distinct_across_texts(spark):
+    syllables = ["an", "bel", "cor", "da", "es", "fin", "go", "hul", "ir", "jo", "ka", "lem"]  # made-up names
+    names = [(a + b + c).capitalize() for a in syllables for b in syllables for c in syllables] + ["Иванов", "Иванова", "Петров", "Μαρία", "Müller", "Li", "Lo", "Աննա"]
+    texts = [f"Mr. {name} met Mrs. {other}." for name, other in zip(names, names[1:] + names[:1])]
+    rows = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "key").collect()
+    new = {r.id: re.fullmatch(r"Mr\. (\w+) met Mrs\. (\w+)\.", r.text).groups() for r in rows}
+    assert len({first for first, _ in new.values()}) == len(set(names))
+    assert all(new[i][1] == new[(i + 1) % len(names)][0] and new[i][0] != name for i, name in enumerate(names))
+
+
 def test_scramble_never_maps_two_to_one(spark):
     numbers = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("old"))
     changed = numbers.select("old", surrogates.scramble(F.col("old"), "key").alias("new"))
