@@ -7,6 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Titles before a name, several of them too.
+_TITLE = (
+    r"(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Doctor|Sir|Rev|Herrn?|Frau|Fräulein|Monsieur|Madame|Mademoiselle|Mme|Mlle"
+    r"|Señor(?:a|ita)?|Sra?|Srta|Doña|Doctora?|Profesora?|Господин|Госпожа|Доктор|Профессор)(?![\p{L}\p{M}])"
+)
+TITLES = rf"(?:{_TITLE}(?:\.\s?|\s))+"
+#: A word of a name, such as Smith-Jones, McDonald or O'Brien, or an initial; particles may stand before it.
+_WORD = rf"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|zur|ten|ter|bin|ibn|al) )*(?!{_TITLE})\p{{Lu}}(?:\.(?= ?\p{{Lu}})|(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]+(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]+)*)"
 #: What counts as personal data. At each place of a text the first kind that fits wins.
 KINDS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -14,7 +22,7 @@ KINDS = {
     "card": r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señora?|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})",
+    "name": rf"(?<![\p{{L}}\p{{M}}]){TITLES}{_WORD}(?: ?{_WORD}){{0,5}}(?![\p{{L}}\p{{M}}])",
 }
 PATTERN = "|".join(KINDS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>")
 #: Alphabets within which a character is replaced. Others, such as separators, stay.
@@ -43,7 +51,7 @@ def _turn(text: Column, key: str, other: Column, alphabets: tuple[str, ...]) ->
     """Moves every letter and digit of ``text`` within its alphabet, never to itself, by steps that ``other``, in any case, and the key fix."""
 
     def moved(char: Column, at: Column) -> Column:
-        own = F.filter(F.array(*map(F.lit, alphabets)), lambda letters: F.instr(letters, char) > 0)
+        own = F.filter(F.array(*map(F.lit, alphabets)), lambda letters: (char != "") & (F.instr(letters, char) > 0))
         step = lambda letters: _digest(key, F.lower(other), at.cast("string")) % (F.length(letters) - 1)
         new = F.transform(own, lambda letters: F.substr(letters, ((F.instr(letters, char) + step(letters)) % F.length(letters) + 1).cast("int"), F.lit(1)))
         return F.coalesce(F.get(new, F.lit(0)), char)
@@ -101,11 +109,26 @@ def _name(word: Column, key: str) -> Column:
     return _once(body, lambda old: _once(scramble(old, key, NAME_LETTERS), lambda new: F.when(new == old, hashed).otherwise(F.concat(new, ending))))
 
 
+def _parts(match: Column) -> Column:
+    """The words of a name without its titles, and what stands between them."""
+    return F.split(F.substr(match, F.length(_titles(match)) + 1), r"(?<=[^\p{L}\p{M}])|(?=[^\p{L}\p{M}])")
+
+
+def _titles(match: Column) -> Column:
+    return F.regexp_extract(match, f"^(?:{TITLES})?", 0)
+
+
 def _person(match: Column, key: str) -> Column:
-    """The title stays, and so does all that is no capitalized word."""
-    title = F.regexp_extract(match, r"^\p{L}+\.? ", 0)
-    parts = F.split(F.substr(match, F.length(title) + 1), r"(?<=[^\p{L}\p{M}])|(?=[^\p{L}\p{M}])")
-    return F.concat(title, F.array_join(F.transform(parts, lambda w: F.when(w.rlike(r"^\p{Lu}"), _name(w, key)).otherwise(w)), ""))
+    """Titles stay, and so does all that is no capitalized word."""
+    return F.concat(_titles(match), F.array_join(F.transform(_parts(match), lambda w: F.when(w.rlike(r"^\p{Lu}"), _name(w, key)).otherwise(w)), ""))
+
+
+def _mentions(found: str) -> Column:
+    """A pattern for the names among the matches where they stand alone, also in capitals; NULL if there are none."""
+    people = F.filter(found, lambda m: m.rlike(r"^\p{L}") & ~m.contains("@"))
+    words = F.filter(F.flatten(F.transform(people, _parts)), lambda w: w.rlike(r"^\p{Lu}[\p{L}\p{M}]"))
+    names = F.array_distinct(F.concat(words, F.transform(words, F.upper)))
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"(?<![\p{L}\p{M}])(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{M}])")))
 
 
 def _stand_in(match: Column, key: str) -> Column:
@@ -124,13 +147,17 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col
 
     The same datum gets the same stand-in everywhere, under one ``key``, and
     different ones never share one, because each replacement can be undone with
-    the key. Names keep title, script and ending, which tell the gender. NULL texts stay NULL. ``count_col``, if given, is added with the
+    the key. A name is found after a title, and then wherever its words
+    stand in the same text. Names keep title, script and ending, which tell the
+    gender. NULL texts stay NULL. ``count_col``, if given, is added with the
     number of places found; an existing column of that name is replaced.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c != count_col]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(f"`{text_col}`").alias("text"))
     rows = rows.withColumn("found", F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
-    gaps = F.split("text", PATTERN)
+    rows = rows.withColumn("pattern", F.concat(F.lit(f"{PATTERN}|"), _mentions("found")))
+    rows = rows.withColumn("found", F.when(F.col("pattern").isNull(), F.col("found")).otherwise(F.regexp_extract_all("text", F.col("pattern"), F.lit(0))))
+    gaps = F.when(F.col("pattern").isNull(), F.split("text", PATTERN)).otherwise(F.split("text", F.col("pattern")))
     parts = F.zip_with(gaps, "found", lambda gap, m: F.concat(gap, F.when(m.isNull(), "").otherwise(_stand_in(m, key))))
     rows = rows.withColumn("text", F.when(F.size("found") > 0, F.array_join(parts, "")).otherwise(F.col("text")))
     out = [(F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != count_col]

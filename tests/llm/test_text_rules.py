@@ -83,6 +83,21 @@ def test_surrogates_keep_type_and_identity(spark):
     assert first == second != third
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    texts = [  # made-up people
+        "Mr. John Smith came. Smith said: JOHN! Blacksmith", "Mr. Smith-Jones saw Smith's dog.", "Mr. McDonald, Mr. O'Brien and Dr. Smith met.",
+        "Herr Prof. Dr. von Müller kam. Müller ging.", "Mrs. Mary Ann Lee Cooper and Mr. J. R. Hill sat on a hill.", "Smith alone",
+    ]
+    new = [r.text for r in surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "key").orderBy("id").collect()]
+    first, family, again, called = re.fullmatch(r"Mr\. (\w+) (\w+) came\. (\w+) said: (\w+)! Blacksmith", new[0]).groups()
+    assert family == again != "Smith" and called == first.upper() != "JOHN"
+    assert re.fullmatch(rf"Mr\. {family}-\w+ saw {family}'s dog\.", new[1])
+    assert re.fullmatch(rf"Mr\. \w+, Mr\. \w'\w+ and Dr\. {family} met\.", new[2])
+    assert re.fullmatch(r"Herr Prof\. Dr\. von (\w+) kam\. \1 ging\.", new[3])
+    assert re.fullmatch(r"Mrs\. \w+ \w+ \w+ \w+ and Mr\. \w\. \w\. \w+ sat on a hill\.", new[4])
+    assert not re.search("Jones|McDonald|Brien|Müller|Mary|Ann|Lee|Cooper|Hill", " ".join(new)) and new[5] == texts[5]
+
+
 def test_names_stay_distinct_across_texts(spark):
     syllables = ["an", "bel", "cor", "da", "es", "fin", "go", "hul", "ir", "jo", "ka", "lem"]  # made-up names
     names = [(a + b + c).capitalize() for a in syllables for b in syllables for c in syllables] + ["Иванов", "Иванова", "Петров", "Μαρία", "Müller", "Li", "Lo", "Աննա"]
