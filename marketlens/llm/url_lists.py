@@ -9,6 +9,8 @@ from marketlens.llm.skew import join_unique
 
 _HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 _PATH = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/+([^?#]*)"
+_PORT = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(:\d+)(?=[/?#\s]|$)"
+_QUERY = r"^[^?#]*(\?[^#\s]+)"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -21,10 +23,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     Entries with a NULL value are left out.
 
     A rule is a domain, which covers its subdomains, or a domain with the start
-    of a path, which covers that host's pages below it.
+    of a path, which covers that host's pages below it. With a port it covers
+    that host at that port only, with a query string that very page.
     """
-    rule = F.regexp_replace(F.regexp_replace(F.trim("rule"), r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), r"/+$", "")
-    host = F.lower(F.substring_index(rule, "/", 1))
+    rule = F.regexp_replace(F.regexp_replace(F.trim("rule"), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", ""), r"^([^?]*?)/+(\?|$)", "$1$2")
+    host = F.lower(F.regexp_extract(rule, "^[^/?]*", 0))
     rules = entries.dropna(subset=["list", "rule", "listed", "at"]).select("list", F.concat(host, F.substr(rule, F.length(host) + 1)).alias("rule"), "listed", "at")
     dated = rules.groupBy("list", "rule", "at").agg(F.bool_or("listed").alias("listed"))
     until = F.lead("at").over(Window.partitionBy("list", "rule").orderBy("at"))
@@ -33,13 +36,17 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def url_rules(url: Column) -> Column:
-    """Every rule that would cover ``url``: its host, all parent domains, and the host with each start of its path."""
+    """Every rule that would cover ``url``: its host, all parent domains, and the host with each start of its path and with its query, all also with its port."""
     host = F.regexp_replace(F.lower(F.regexp_extract(url, _HOST, 1)), r"\.$", "")
     labels = F.split(host, r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     steps = F.array_remove(F.split(F.regexp_extract(url, _PATH, 1), "/"), "")
-    paths = F.transform(steps, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, i + 1), "/")))
-    return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
+    paths = F.transform(steps, lambda _, i: F.concat(F.lit("/"), F.array_join(F.slice(steps, 1, i + 1), "/")))
+    port, query = F.regexp_extract(url, _PORT, 1), F.regexp_extract(url, _QUERY, 1)
+    page = F.concat(F.array_join(F.transform(steps, lambda step: F.concat(F.lit("/"), step)), ""), query)
+    below = F.concat(F.array(F.lit("")), paths, F.array(page))
+    at_port = F.when(port != "", F.transform(below, lambda path: F.concat(host, port, path))).otherwise(F.array().cast("array<string>"))
+    return F.when(host != "", F.array_distinct(F.concat(domains, F.transform(below, lambda path: F.concat(host, path)), at_port)))
 
 
 def listed_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:

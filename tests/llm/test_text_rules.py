@@ -169,3 +169,13 @@ def test_lists_count_only_while_active(spark):
     rows = {r["at"]: r for r in url_lists.listed_captures(captures, entries).collect()}
     assert [rows[i].lists for i in range(len(cases))] == [lists for _, _, lists in cases]
     assert all(r.blocked == bool(r.lists) for r in rows.values())
+
+
+def test_lists_of_full_urls(spark):
+    entries = spark.createDataFrame([(rule, rule, True, datetime(2024, 1, 1)) for rule in ("Host.test:8080", "http://page.test/a/?id=B", "both.test:81/x?q")], "list string, rule string, listed boolean, at timestamp")
+    cases = {
+        "http://host.test:8080/x": 1, "http://host.test/x": 0, "http://host.test:80/": 0, "http://page.test/a?id=B#top": 1, "http://page.test/a/?id=B": 1,
+        "http://page.test/a?id=b": 0, "http://page.test/a": 0, "http://u:1@both.test:81/x?q": 1, "http://both.test/x?q": 0,
+    }
+    captures = spark.createDataFrame([(url, datetime(2024, 1, 2)) for url in cases], "url string, fetched_at timestamp")
+    assert {r.url: len(r.lists) for r in url_lists.listed_captures(captures, entries).collect()} == cases
