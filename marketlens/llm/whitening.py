@@ -21,6 +21,8 @@ COMPONENTS = 4
 TOLERANCE = 1e-13
 #: Rows of the fit list that are stored as one block.
 BLOCK_ROWS = 8_192
+#: Bytes of blocks that one task reads in each pass.
+TASK_BYTES = 32 << 20
 
 _OUT = "id long, component int, deviation decimal(38,0), whitened double"
 
@@ -121,7 +123,9 @@ def _blocks(rows: DataFrame, dims: int) -> DataFrame:
                 yield pd.DataFrame({"kind": [kind.str], "block": [x.astype(kind).tobytes()]})
 
     grid = F.transform("vector", lambda c: F.floor(c.cast("double") * GRID))
-    return materialize(rows.where(F.size("vector") == dims).select(grid.alias("x")).distinct().mapInPandas(pack, "kind string, block binary"))
+    blocks = materialize(rows.where(F.size("vector") == dims).select(grid.alias("x")).distinct().mapInPandas(pack, "kind string, block binary"))
+    size = blocks.agg(F.sum(F.length("block"))).first()[0]
+    return blocks.coalesce(-(-size // TASK_BYTES))
 
 
 def _total(blocks: DataFrame, dims: int, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
