@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.skew import cells, join_unique, local_roots, map_cells
+from marketlens.llm.vectors import finite, matrix
 from marketlens.operators.materialize import materialize
 
 #: Smallest cosine of a link.
@@ -19,13 +20,13 @@ MIN_COSINE = 0.95
 #: Share of the pairs at exactly the smallest cosine that are to be found; closer pairs are missed less often.
 RECALL = 0.999
 #: Fewest filters that a vector is listed under: its own strongest ones, whatever their strength.
-FILTERS = 32
+FILTERS = 8
 #: Rows of a filter that are compared as one piece; a larger filter is cut into pairs of parts.
-CELL_ROWS = 1_000
+CELL_ROWS = 4_000
 #: Blocks of a vector, each coded with its own random directions.
 BLOCKS = 4
 
-_PAIRS = 1 << 16
+_ROWS = 1_024
 
 
 class ProductCode:
@@ -113,61 +114,99 @@ def filters_for(code: ProductCode, dims: int, min_cosine: float, recall: float =
 
 
 def code_words(vectors: int) -> int:
-    """Code words for each block: enough that an unrelated vector seldom shares a filter, at any table size."""
-    return max(8, math.ceil(2 * vectors**0.25))
+    """Code words for each block, so that a filter lists some hundred vectors at any table size.
+
+    Comparing that many at once costs less than listing every vector under more and narrower filters.
+    """
+    return max(4, math.ceil((vectors / 5) ** 0.25))
 
 
 def _unit(vectors: pd.Series, dims: int) -> np.ndarray:
     """The vectors in double precision at length one."""
-    rows = np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, dims))
+    rows = matrix(vectors, dims)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def usable(vector: str) -> F.Column:
     """Whether a vector can link at all: not NULL or empty, every component a finite number, and not all zero."""
-    size = F.lit(float("inf"))
-    return F.coalesce(
-        F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < size)) & F.exists(vector, lambda x: x != 0),
-        F.lit(False),
-    )
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
-def _compare(frame: pd.DataFrame, dims: int, min_cosine: float) -> pd.DataFrame:
-    """Links found in whole cells: for each vector how many, and the smallest vector it reaches here.
+def first_meeting(filters: np.ndarray, here: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs share no smaller filter than the one in which they are looked at.
+
+    ``filters`` holds each row's filters, ascending. Close vectors share many of
+    them, so most pairs are settled after one or two.
+    """
+    first, left = np.zeros(len(a), dtype=bool), np.arange(len(a))
+    for place in range(filters.shape[1]):
+        own = filters[a[left], place]
+        reached = own == here[a[left]]
+        first[left[reached]] = True
+        left, own = left[~reached], own[~reached]
+        left = left[~(filters[b[left]] == own[:, None]).any(axis=1)]
+        if not len(left):
+            break
+    return first
+
+
+def _compare(frame: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+    """Links found in whole cells: for each vector how many, copies counted, and the smallest node it reaches here.
 
     Two vectors that share several filters are counted under the first only.
     """
-    unit, ids = _unit(frame["vector"], dims), frame["id"].to_numpy()
-    filters, here = np.stack(frame["filters"].to_numpy()), frame["_c0"].to_numpy()
-    part, mixed = frame["part"].to_numpy(), (frame["_c1"] != frame["_c2"]).to_numpy()
-    cell = frame["cell"].to_numpy()
-    after = np.searchsorted(cell, cell, side="right") - np.arange(len(cell)) - 1
-    links: list[tuple[np.ndarray, np.ndarray]] = []
-    row = 0
-    while row < len(cell):
-        upto = max(row + 1, int(np.searchsorted(np.cumsum(after[row:]), _PAIRS, side="right")) + row)
-        count = after[row:upto]
-        a = np.repeat(np.arange(row, upto), count)
-        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
-        row = upto
-        apart = ~mixed[a] | (part[a] != part[b])
-        a, b = a[apart], b[apart]
-        near = np.einsum("nd,nd->n", unit[a], unit[b]) >= min_cosine
-        a, b = a[near], b[near]
-        step = max(1, (1 << 22) // filters.shape[1] ** 2)
-        for i in range(0, len(a), step):
-            x, y = a[i : i + step], b[i : i + step]
-            shared = (filters[x][:, :, None] == filters[y][:, None, :]).any(axis=2)
-            first = filters[x, shared.argmax(axis=1)] == here[x]
-            links.append((x[first], y[first]))
-    a = np.concatenate([x for x, _ in links]) if links else np.zeros(0, dtype=np.int64)
-    b = np.concatenate([y for _, y in links]) if links else a
-    distinct, at = np.unique(ids, return_inverse=True)
-    n_links = np.bincount(at[a], minlength=len(distinct)) + np.bincount(at[b], minlength=len(distinct))
+    lengths = frame["vector"].str.len()
+    return pd.concat([_compare_equal(part.reset_index(drop=True), dims, min_cosine) for dims, part in frame.groupby(lengths)])
+
+
+def _compare_equal(frame: pd.DataFrame, dims: int, min_cosine: float) -> pd.DataFrame:
+    unit, nodes, copies = _unit(frame["vector"], dims), frame["node"].to_numpy(), frame["copies"].to_numpy()
+    filters, here, part = np.stack(frame["filters"].to_numpy()), frame["_c0"].to_numpy(), frame["part"].to_numpy()
+    rough, slack = unit.astype(np.float32), 1e-5
+    borders = np.flatnonzero(np.diff(frame["cell"].to_numpy())) + 1
+    links: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, dtype=np.int64),) * 2]
+    for start, end in zip(np.r_[0, borders], np.r_[borders, len(frame)]):
+        left, right = frame["_c1"].iat[start], frame["_c2"].iat[start]
+        rows = np.arange(start, end)
+        one, other = (rows, rows) if left == right else (rows[part[rows] == left], rows[part[rows] == right])
+        for i in range(0, len(one), _ROWS):
+            a, b = np.nonzero(rough[one[i : i + _ROWS]] @ rough[other].T >= min_cosine - slack)
+            a, b = one[a + i], other[b]
+            if left == right:
+                a, b = a[a < b], b[a < b]
+            first = first_meeting(filters, here, a, b)
+            a, b = a[first], b[first]
+            near = np.einsum("nd,nd->n", unit[a], unit[b]) >= min_cosine
+            links.append((a[near], b[near]))
+    a, b = (np.concatenate(side) for side in zip(*links))
+    distinct, at = np.unique(nodes, return_inverse=True)
+    n_links = np.bincount(at[a], copies[b], len(distinct)) + np.bincount(at[b], copies[a], len(distinct))
     root = local_roots(len(distinct), at[a], at[b])
     linked = np.flatnonzero(n_links)
-    return pd.DataFrame({"id": distinct[linked], "n_links": n_links[linked], "root": distinct[root[linked]]})
+    return pd.DataFrame({"node": distinct[linked], "n_links": n_links[linked].astype(np.int64), "root": distinct[root[linked]]})
+
+
+def _decoded(distinct: DataFrame, sizes: dict[int, int], min_cosine: float, recall: float) -> DataFrame:
+    """``distinct`` with the filters of each vector. Each length has a code of its own, and no filter serves two lengths."""
+    plan, used = {}, 0
+    for dims, vectors in sorted(sizes.items()):
+        words = code_words(vectors)
+        plan[dims] = words, filters_for(ProductCode(dims, words), dims, min_cosine, recall), used
+        used += words**BLOCKS
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = {}
+        for batch in batches:
+            for dims, rows in batch.groupby(batch["vector"].str.len()):
+                words, filters, start = plan[dims]
+                code = codes.setdefault(dims, ProductCode(dims, words))
+                for i in range(0, len(rows), 1_000):
+                    piece = rows.iloc[i : i + 1_000]
+                    yield piece.assign(filters=list(code.decode(_unit(piece["vector"], dims), filters) + start))
+
+    fields = ", ".join(f"{name} {kind}" for name, kind in distinct.dtypes)
+    return distinct.mapInPandas(decode, f"{fields}, filters array<long>")
 
 
 def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE, recall: float = RECALL) -> DataFrame:
@@ -175,48 +214,46 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Two vectors link if their cosine, in double precision, is at least
     ``min_cosine``. ``component_id`` is the smallest id reachable over links and
-    ``kept`` marks its vector. Vectors are compared where they share a filter;
-    every pair found is verified, and none is counted twice. At any table size,
-    about ``recall`` of the pairs at exactly ``min_cosine`` share a filter, and
-    more of the closer ones.
+    ``kept`` marks its vector. Equal vectors are searched once and counted each.
+    Vectors are compared where they share a filter; every pair found is verified,
+    and none is counted twice. At any table size, about ``recall`` of the pairs
+    at exactly ``min_cosine`` share a filter, and more of the closer ones.
 
     A vector that is NULL, empty, zero or holds a NULL or non-finite component
-    links with nothing, as does one whose length differs from the most frequent
-    one. Ids must be unique; a vector with a NULL id has no link, a NULL
-    component and is not kept. An empty table gives an empty result.
+    links with nothing; vectors of different lengths do not link either. Rows that
+    repeat an id are vectors of their own. A vector with a NULL id has no link, a
+    NULL component and is not kept. An empty table gives an empty result.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    good = rows.where(F.col("id").isNotNull() & usable("vector"))
-    lengths = good.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    alone = rows.select("id")
-    if lengths is None:
-        return alone.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    dims, words = lengths["dims"], code_words(lengths["count"])
-    filters = filters_for(ProductCode(dims, words), dims, min_cosine, recall)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code = ProductCode(dims, words)
-        for batch in batches:
-            for i in range(0, len(batch), 1_000):
-                piece = batch.iloc[i : i + 1_000]
-                yield piece.assign(filters=list(code.decode(_unit(piece["vector"], dims), filters)))
-
-    element = dict(rows.dtypes)["vector"]
-    coded = materialize(good.where(F.size("vector") == dims).mapInPandas(decode, f"id long, vector {element}, filters array<long>"))
-    listed = coded.select("id", F.explode("filters").alias("filter"))
-    met = cells(listed, "filter", "id", CELL_ROWS).select("id", "cell", "part")
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    good = F.col("id").isNotNull() & usable("vector")
+    alone = lambda some: some.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
+    sizes = {r["dims"]: r["count"] for r in rows.where(good).groupBy(F.size("vector").alias("dims")).count().collect()}
+    if not sizes:
+        return alone(rows)
+    distinct = rows.where(good).groupBy("vector").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
+    coded = materialize(_decoded(distinct.withColumn("node", F.monotonically_increasing_id()), sizes, min_cosine, recall))
+    listed = coded.select("node", F.explode("filters").alias("filter"))
+    met = cells(listed, "filter", "node", CELL_ROWS).select("node", "cell", "part")
     found = materialize(
-        map_cells(met.join(coded, "id"), lambda frame: _compare(frame, dims, min_cosine), "id long, n_links long, root long", at_least=10_000)
+        map_cells(met.join(coded.drop("least"), "node"), lambda frame: _compare(frame, min_cosine), "node long, n_links long, root long", at_least=10_000)
     )
-    counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    parts = connected_components(found.select("id", "root"), "id", "root")
-    linked = counts.join(parts, counts.id == parts.node, "left").select("id", "n_links", F.coalesce("root", "id").alias("component_id"))
-    return alone.join(linked, "id", "left").select(
-        "id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce(F.col("id") == F.coalesce("component_id", "id"), F.lit(False)).alias("kept"),
+    counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    parts = connected_components(found.select("node", "root"), "node", "root")
+    linked = coded.select("node", "copies", "least", _print("vector")).join(counts, "node", "left").join(parts, "node", "left")
+    linked = linked.where("n_links is not null or copies > 1").select(
+        "node", "print", "least", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("root")
     )
+    lowest = linked.groupBy("root").agg(F.min("least").alias("component_id"))
+    linked = join_unique(linked, lowest, "root", "node").select("print", "n_links", "component_id")
+    out = join_unique(rows.where(good).select("id", _print("vector")), linked, "print", "id", "left")
+    component = F.coalesce("component_id", "id")
+    out = out.select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    return out.union(alone(rows.where(~good)))
+
+
+def _print(vector: str) -> F.Column:
+    """128 bits that stand for a whole vector in a join."""
+    return F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b")).alias("print")
 
 
 def embedding_duplicates(spark: SparkSession, base_path: str) -> DataFrame:

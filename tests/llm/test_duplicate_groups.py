@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.embedding_links import ProductCode, code_words, embedding_groups, filters_for, pairs_at, shared_rank
+from marketlens.llm.embedding_links import ProductCode, code_words, embedding_groups, filters_for, first_meeting, pairs_at, shared_rank
 from marketlens.llm.simhash import BkForest, drop_near_duplicates, fingerprint_links, simhash, simhash_groups
 
 
@@ -68,7 +68,8 @@ def test_embedding_links_equal_all_pairs(spark):
     table = [(i, v.tolist()) for i, v in enumerate(rows)]
     odd = [None, [], [0.0] * 32, [float("nan")] * 32, [None] * 32, [float("inf")] + [1.0] * 31, [1.0]]
     table += [(1_000 + i, v) for i, v in enumerate(odd)] + [(None, rows[0].tolist())]
-    found = embedding_groups(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()
+    clashing = spark.createDataFrame(table, "vec_id long, embedding array<double>").selectExpr("*", "1 as id", "'x' as vector", "2 as node", "3 as copies")
+    found = embedding_groups(clashing).collect()
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
     np.fill_diagonal(near, False)
@@ -80,6 +81,19 @@ def test_embedding_links_equal_all_pairs(spark):
     assert len(found) == len(table)
 
 
+def test_vectors_of_every_length_and_repeated_ids_link(spark):
+    a, b, c = [1.0, 0.0, 0.1], [1.0, 0.1, 0.0], [0.0, 1.0]
+    table = [(5, a), (3, b), (5, a), (9, a), (4, c), (7, c), (5, c), (8, [1.0, 0.0])]
+    found = sorted(tuple(r) for r in embedding_groups(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect())
+    assert found == sorted([(5, 3, 3, False), (3, 3, 3, True), (5, 3, 3, False), (9, 3, 3, False), (4, 2, 4, True), (7, 2, 4, False), (5, 2, 4, False), (8, 0, 8, True)])
+
+
+def test_pairs_are_counted_where_they_first_meet():
+    filters = np.array([[1, 4, 6], [2, 4, 6], [3, 5, 6]])
+    assert first_meeting(filters, np.full(3, 4), np.array([0]), np.array([1])).tolist() == [True]
+    assert first_meeting(filters, np.full(3, 6), np.array([0, 0]), np.array([1, 2])).tolist() == [False, True]
+
+
 def test_pairs_at_the_limit_meet_at_any_table_size():
     a, b = pairs_at(0.95, 64, 5_000, seed=1)
     assert np.allclose((a * b).sum(axis=1), 0.95)
