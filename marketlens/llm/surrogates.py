@@ -12,17 +12,23 @@ _TITLE = (
     r"(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Doctor|Sir|Rev|Herrn?|Frau|Fräulein|Monsieur|Madame|Mademoiselle|Mme|Mlle"
     r"|Señor(?:a|ita)?|Sra?|Srta|Doña|Doctora?|Profesora?|Господин|Госпожа|Доктор|Профессор)(?![\p{L}\p{M}])"
 )
-TITLES = rf"(?:{_TITLE}(?:\.\s?|\s))+"
-#: A word of a name, such as Smith-Jones, McDonald or O'Brien, or an initial; particles may stand before it.
-_WORD = rf"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|zur|ten|ter|bin|ibn|al) )*(?!{_TITLE})\p{{Lu}}(?:\.(?= ?\p{{Lu}})|(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]+(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]+)*)"
+# Java's regular expressions recurse once for each repetition of a group, so groups that may repeat often are possessive.
+_ONE_TITLE = rf"{_TITLE}(?:\.\s?|\s)"
+TITLES = rf"(?:{_ONE_TITLE})++"
+#: A word of a name, such as Smith-Jones, McDonald or O'Brien; initials and particles may stand before it.
+_WORD = (
+    rf"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|zur|ten|ter|bin|ibn|al) )*+(?:\p{{Lu}}\. ?)*+"
+    rf"(?!{_TITLE})\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++(?:['’-]\p{{Lu}}[\p{{L}}\p{{M}}]++)*+"
+)
 #: What counts as personal data. At each place of a text the first kind that fits wins.
 KINDS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}+",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "card": r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "name": rf"(?<![\p{{L}}\p{{M}}]){TITLES}{_WORD}(?: ?{_WORD}){{0,5}}(?![\p{{L}}\p{{M}}])",
+    # A match starts at the first of several titles, so that a long row of them is read once.
+    "name": rf"(?<![\p{{L}}\p{{M}}])(?<!(?<![\p{{L}}\p{{M}}]){_ONE_TITLE}){TITLES}{_WORD}(?: {_WORD})*+",
 }
 PATTERN = "|".join(KINDS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>")
 #: Alphabets within which a character is replaced. Others, such as separators, stay.
@@ -50,13 +56,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _turn(text: Column, key: str, other: Column, alphabets: tuple[str, ...]) -> Column:
     """Moves every letter and digit of ``text`` within its alphabet, never to itself, by steps that ``other``, in any case, and the key fix."""
 
-    def moved(char: Column, at: Column) -> Column:
+    def moved(char: Column, at: Column, start: Column) -> Column:
         own = F.filter(F.array(*map(F.lit, alphabets)), lambda letters: (char != "") & (F.instr(letters, char) > 0))
-        step = lambda letters: _digest(key, F.lower(other), at.cast("string")) % (F.length(letters) - 1)
+        step = lambda letters: _digest(key, start, at.cast("string")) % (F.length(letters) - 1)
         new = F.transform(own, lambda letters: F.substr(letters, ((F.instr(letters, char) + step(letters)) % F.length(letters) + 1).cast("int"), F.lit(1)))
         return F.coalesce(F.get(new, F.lit(0)), char)
 
-    return F.array_join(F.transform(F.split(text, ""), moved), "")
+    start = F.sha2(F.lower(other).cast("binary"), 256)
+    return _once(start, lambda known: F.array_join(F.transform(F.split(text, ""), lambda char, at: moved(char, at, known)), ""))
 
 
 def scramble(text: Column, key: str, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
@@ -149,7 +156,8 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", count_col
     different ones never share one, because each replacement can be undone with
     the key. A name is found after a title, and then wherever its words
     stand in the same text. Names keep title, script and ending, which tell the
-    gender. NULL texts stay NULL. ``count_col``, if given, is added with the
+    gender. Names and addresses of any length are replaced whole. NULL texts
+    stay NULL, and an empty table stays empty. ``count_col``, if given, is added with the
     number of places found; an existing column of that name is replaced.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c != count_col]

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from marketlens.llm import language, mixing, quality, secret_spans, surrogates, url_lists
@@ -98,6 +99,28 @@ def test_names_are_replaced_wherever_they_stand(spark):
     assert not re.search("Jones|McDonald|Brien|Müller|Mary|Ann|Lee|Cooper|Hill", " ".join(new)) and new[5] == texts[5]
 
 
+def test_long_repetitions_are_read_to_their_end(spark):
+    texts = {  # made-up people and addresses, repeated as in broken or hostile pages
+        "Mr. " * 250_000: 0, "Mr. Smith" + "-Smith" * 150_000: 1, "jo@" + "a." * 20_000 + "com": 1, "jo@" + "a." * 500_000 + "com": 1,
+        "jo@" + "a." * 500_000: 0, "Mr. " + "van " * 250_000: 0, "Mrs. Ann " + "Smith " * 20_000: 1, "Mr. " + "J. " * 300_000: 0,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(4)
+    rows = surrogates.with_surrogates(docs, "key", count_col="places").select("id", "places", F.col("text").contains("Smith").alias("left")).collect()
+    assert {r.id: r.places for r in rows} == dict(enumerate(texts.values())) and not any(r.left for r in rows)
+
+
+def test_personal_data_is_found_where_a_plain_search_finds_it(spark):
+    rng = random.Random(8)
+    parts = [  # made-up people, addresses and numbers, put together at random
+        "Mr.", "Mrs. ", "Dr", "Herr ", "Prof. ", "Smith", "O'Brien", "McDonald", "-Jones", "J.", "R. ", "van ", "von", "the ", " ", " ", ", ", ".", "jo@x.org", "@", "a.b",
+        "10.0.0.1", "1.2.3", "4111 1111 1111 1111", "+1 (988) 555-2485", "555-2485", "123-45-6789", "Larsen", "\n", "Smith's",
+    ]
+    texts = ["".join(rng.choice(parts) for _ in range(25)) for _ in range(2_000)]
+    found = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", F.regexp_extract_all("text", F.lit(surrogates.PATTERN), F.lit(0)).alias("f"))
+    plain = regex.compile(surrogates.PATTERN.replace(r"\k<gap>", "(?P=gap)"))
+    assert {r.id: r.f for r in found.collect()} == {i: [m[0] for m in plain.finditer(t)] for i, t in enumerate(texts)}
+
+
 def test_names_stay_distinct_across_texts(spark):
     syllables = ["an", "bel", "cor", "da", "es", "fin", "go", "hul", "ir", "jo", "ka", "lem"]  # made-up names
     names = [(a + b + c).capitalize() for a in syllables for b in syllables for c in syllables] + ["Иванов", "Иванова", "Петров", "Μαρία", "Müller", "Li", "Lo", "Աննա"]
