@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from marketlens.analytics import customers, logistics, overview, payments, products, revenue, reviews, sellers
 from marketlens.plans.gold import Gold
-from marketlens.plans.warehouse import published_gold, publish_gold, refresh_silver, warehouse_path
+from marketlens.plans.versions import current_version
+from marketlens.plans.warehouse import input_tag, published_gold, publish_gold, refresh_silver, warehouse_path
 from marketlens.schemas import LAYER_NAMES
 from marketlens.sources.raw import read_raw
-from marketlens.streaming.upsert import fs_exists
 
 #: The analyses and the key column of each; None for a single row.
 ANALYSES = {
@@ -47,25 +47,25 @@ def dashboard(spark: SparkSession, gold: Gold) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def refresh_dashboard_tables(spark: SparkSession, base_path: str) -> None:
-    """Clean the raw tables that the dashboard needs and save them, replacing earlier ones.
+def _saved(spark: SparkSession, base_path: str) -> str:
+    return f"{warehouse_path(spark, base_path)}/dashboard/silver"
 
-    The row counts are written last: they mark a save that came to its end.
-    """
-    root = f"{warehouse_path(spark, base_path)}/dashboard"
+
+def refresh_dashboard_tables(spark: SparkSession, base_path: str) -> None:
+    """Clean the raw tables that the dashboard needs and save them as a new version, which later dashboards read."""
     bronze = {LAYER_NAMES[raw]: read_raw(spark, base_path, raw) for raw in RAW_TABLES}
-    refresh_silver(spark, bronze, f"{root}/silver").write.mode("overwrite").parquet(f"{root}/row_counts")
+    refresh_silver(spark, bronze, _saved(spark, base_path))
 
 
 def dashboard_from_saved_gold(spark: SparkSession, base_path: str) -> DataFrame:
     """The dashboard over the saved tables of ``base_path``, which the first call cleans and saves.
 
-    Later calls publish the gold views over the same saved tables and read
-    those alone. Raw rows that arrive meanwhile count from the next
+    Later calls publish the dashboard's own gold views over the same saved tables
+    and read those alone. Raw rows that arrive meanwhile count from the next
     ``refresh_dashboard_tables`` on.
     """
-    root = f"{warehouse_path(spark, base_path)}/dashboard"
-    if not fs_exists(spark, f"{root}/row_counts/_SUCCESS"):
+    if current_version(spark, _saved(spark, base_path)) is None:
         refresh_dashboard_tables(spark, base_path)
-    publish_gold(spark, f"{root}/silver", f"{root}/gold.db", VIEWS)
-    return dashboard(spark, published_gold(spark, VIEWS))
+    schema = f"dashboard_{input_tag(base_path)}"
+    publish_gold(spark, _saved(spark, base_path), schema, f"{warehouse_path(spark, base_path)}/dashboard/gold.db", VIEWS)
+    return dashboard(spark, published_gold(spark, schema, VIEWS))

@@ -10,13 +10,12 @@ know the keys and would add a shuffle).
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators.materialize import materialize
-from marketlens.plans.silver import CLEANERS, SILVER_SQL_CTES, clean_orders
+from marketlens.plans.silver import CLEANERS, SILVER_SQL_CTES
+from marketlens.plans.versions import read_layer
 from marketlens.schemas import LAYER_NAMES
 from marketlens.sources.raw import read_raw
 
@@ -37,52 +36,16 @@ class Gold:
             self._silver[name] = self._load(name)
         return self._silver[name]
 
-    @cached_property
-    def dim_customers(self) -> DataFrame:
-        return self.silver("customers").select(
-            "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
-        )
-
-    @cached_property
-    def dim_products(self) -> DataFrame:
-        return self.silver("products").select(
-            "product_id",
-            "product_category_name",
-            "product_weight_g",
-            "product_length_cm",
-            "product_height_cm",
-            "product_width_cm",
-        )
-
-    @cached_property
-    def dim_sellers(self) -> DataFrame:
-        return self.silver("sellers").select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
-
-    @cached_property
-    def dim_date(self) -> DataFrame:
-        return build_dim_date(self.silver("orders"))
-
-    @cached_property
-    def fact_orders(self) -> DataFrame:
-        return build_fact_orders(self.silver("orders"))
-
-    @cached_property
-    def fact_order_items(self) -> DataFrame:
-        return self.silver("order_items").select(
-            "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
-        )
-
-    @cached_property
-    def fact_payments(self) -> DataFrame:
-        return self.silver("order_payments").select(
-            "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
-        )
-
-    @cached_property
-    def fact_reviews(self) -> DataFrame:
-        return self.silver("order_reviews").select(
-            "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"
-        )
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in GOLD_COLUMNS:
+            raise AttributeError(name)
+        table, columns = GOLD_COLUMNS[name]
+        rows = self.silver(table)
+        if name == "dim_date":
+            rows = rows.selectExpr(f"{DAY} AS date_id").where("date_id IS NOT NULL").distinct()
+        view = rows.selectExpr(*columns)
+        setattr(self, name, view)
+        return view
 
     def views(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in GOLD_VIEWS}
@@ -99,42 +62,38 @@ class Gold:
         return self.replaced({name: materialize(getattr(self, name)) for name in names})
 
 
-GOLD_VIEWS: tuple[str, ...] = (
-    "dim_customers",
-    "dim_products",
-    "dim_sellers",
-    "dim_date",
-    "fact_orders",
-    "fact_order_items",
-    "fact_payments",
-    "fact_reviews",
-)
-
-
-def build_dim_date(orders: DataFrame) -> DataFrame:
-    """One row per distinct purchase day: date parts and the padded English month name."""
-    days = orders.select(F.to_date("order_purchase_timestamp").alias("date_id")).where(
-        F.col("date_id").isNotNull()
-    ).distinct()
-    return days.select(
-        "date_id",
-        F.year("date_id").alias("year"),
-        F.month("date_id").alias("month"),
-        F.dayofmonth("date_id").alias("day"),
-        F.rpad(F.date_format("date_id", "MMMM"), 9, " ").alias("month_name"),
-    )
-
-
-def build_fact_orders(orders: DataFrame) -> DataFrame:
-    """One row per clean order with its purchase day; approval and carrier times dropped."""
-    return orders.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        F.to_date("order_purchase_timestamp").alias("order_date"),
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-    )
+#: The day of an order, by which the date dimension and the order fact meet.
+DAY = "to_date(order_purchase_timestamp)"
+#: Each gold view's silver table and its columns as SQL expressions; those of ``dim_date`` are over the distinct days.
+GOLD_COLUMNS: dict[str, tuple[str, tuple[str, ...]]] = {
+    "dim_customers": ("customers", ("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")),
+    "dim_products": (
+        "products", ("product_id", "product_category_name", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"),
+    ),
+    "dim_sellers": ("sellers", ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")),
+    "dim_date": (
+        "orders",
+        ("date_id", "year(date_id) AS year", "month(date_id) AS month", "day(date_id) AS day", "rpad(date_format(date_id, 'MMMM'), 9, ' ') AS month_name"),
+    ),
+    "fact_orders": (
+        "orders", ("order_id", "customer_id", "order_status", f"{DAY} AS order_date", "order_delivered_customer_date", "order_estimated_delivery_date"),
+    ),
+    "fact_order_items": (
+        "order_items", ("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"),
+    ),
+    "fact_payments": ("order_payments", ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")),
+    "fact_reviews": ("order_reviews", ("review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")),
+}
+GOLD_VIEWS: tuple[str, ...] = tuple(GOLD_COLUMNS)
+
+
+def view_sql(view: str, silver_path: str) -> str:
+    """The SELECT of a gold view over the silver tables saved in ``silver_path``."""
+    table, columns = GOLD_COLUMNS[view]
+    source = f"parquet.`{silver_path}/{table}`"
+    if view == "dim_date":
+        source = f"(SELECT DISTINCT {DAY} AS date_id FROM {source} WHERE {DAY} IS NOT NULL)"
+    return f"SELECT {', '.join(columns)} FROM {source}"
 
 
 def gold_from_silver(silver: dict[str, DataFrame]) -> Gold:
@@ -159,20 +118,18 @@ def marketplace(spark: SparkSession, tables: str | Gold) -> Gold:
 
 
 def gold_from_saved_silver(spark: SparkSession, silver_path: str) -> Gold:
-    """Gold views over silver tables written by a refresh (one Parquet folder per table)."""
-    from marketlens.plans.warehouse import read_layer
-
+    """Gold views over the silver tables that the last complete refresh wrote under ``silver_path``."""
     return gold_from_silver(read_layer(spark, silver_path))
 
 
 def dim_date(spark: SparkSession, base_path: str) -> DataFrame:
     """Date dimension: every day with at least one order."""
-    return build_dim_date(clean_orders(read_raw(spark, base_path, "raw_orders")))
+    return marketplace(spark, base_path).dim_date
 
 
 def fact_orders(spark: SparkSession, base_path: str) -> DataFrame:
     """Order fact: one row per clean order."""
-    return build_fact_orders(clean_orders(read_raw(spark, base_path, "raw_orders")))
+    return marketplace(spark, base_path).fact_orders
 
 
 RAW_BY_LAYER_NAME = {layer: raw for raw, layer in LAYER_NAMES.items()}

@@ -3,13 +3,15 @@
 Layers live in one folder per input inside the session's warehouse
 (``spark.sql.warehouse.dir``)::
 
-    <warehouse>/marketlens/<input tag>/bronze/<table>/   Parquet
-    <warehouse>/marketlens/<input tag>/silver/<table>/   Parquet
-    <warehouse>/marketlens/<input tag>/gold.db           the ``gold`` schema
+    <warehouse>/marketlens/<input tag>/bronze/version-.../<table>/   Parquet
+    <warehouse>/marketlens/<input tag>/silver/version-.../<table>/   Parquet
+    <warehouse>/marketlens/<input tag>/gold.db                       the schema ``gold_<input tag>``
 
-Every write replaces its table whole (``mode("overwrite")``), so a rerun after
-a stop at any point, on the same input, ends in the same tables. Gold is eight
-SQL views over the silver Parquet folders: publishing copies no data.
+Every run writes a new version (see :mod:`marketlens.plans.versions`): what
+earlier runs returned stays readable, a run that stops halfway leaves the tables
+before it current, and a rerun on the same input ends in the same tables. Gold
+is eight SQL views over one silver version: publishing copies no data. Each
+input has a schema of its own.
 
 Primary keys are checked on silver before any silver table is written. The
 keyed silver tables are materialized once with ``checkpoint()`` so that the
@@ -29,45 +31,45 @@ from pyspark.sql.types import StringType
 
 from marketlens.functions.columns import fail_where
 from marketlens.operators.materialize import shared_folder
-from marketlens.plans.gold import GOLD_SQL_WITH, GOLD_VIEWS, Gold, gold_from_silver
+from marketlens.plans.gold import GOLD_SQL_WITH, GOLD_VIEWS, Gold, view_sql
 from marketlens.plans.silver import CLEANERS, SILVER_SQL_CTES
+from marketlens.plans.versions import current_version, read_layer, read_version, row_counts, version_counts, write_version
 from marketlens.schemas import LAYER_NAMES, PRIMARY_KEYS, RAW_SCHEMAS
 from marketlens.sources.raw import read_raw, read_raw_csv, verify_schema
 
-GOLD_SCHEMA = "gold"
+#: The table property of a gold view that names the silver version it reads.
+SILVER_PROPERTY = "marketlens.silver"
 
 
 class KeyViolation(ValueError):
     """A silver primary key is NULL or repeated."""
 
 
-def warehouse_path(spark: SparkSession, base_path: str) -> str:
-    """The folder for tables made from the raw tables under ``base_path``.
+class NotPublished(LookupError):
+    """The gold views of a schema are missing or were not published to the end."""
 
-    It lies in the session's warehouse (``spark.sql.warehouse.dir``) and lasts,
-    so a later session finds the same tables and stream state. A path with a
-    scheme is taken as it is; a local one counts from the root folder.
+
+def input_tag(base_path: str) -> str:
+    """A short name for the folder of raw tables ``base_path``.
+
+    A path with a scheme is taken as it is; a local one counts from the root folder.
     """
     place = base_path.rstrip("/") if "://" in base_path else os.path.abspath(base_path)
-    tag = hashlib.sha1(place.encode()).hexdigest()[:16]
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/marketlens/{tag}"
-
+    return hashlib.sha1(place.encode()).hexdigest()[:16]
 
-def read_layer(spark: SparkSession, layer_path: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
-    """The written tables of one layer folder, by table name."""
-    names = names or tuple(LAYER_NAMES.values())
-    return {n: spark.read.parquet(f"{layer_path}/{n}") for n in names}
 
+def warehouse_path(spark: SparkSession, base_path: str) -> str:
+    """The folder for tables made from the raw tables under ``base_path``.
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    It lies in the session's warehouse (``spark.sql.warehouse.dir``) and lasts,
+    so a later session finds the same tables and stream state.
+    """
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/marketlens/{input_tag(base_path)}"
 
 
-def row_counts(tables: Mapping[str, DataFrame], name_col: str = "table_name") -> DataFrame:
-    """One row per table: its name and row count, as one lazy union of counts."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(name_col), "row_count")
-             for n, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts)
+def gold_schema(base_path: str) -> str:
+    """The schema that holds the gold views of the raw tables under ``base_path``."""
+    return f"gold_{input_tag(base_path)}"
 
 
 # ---------------------------------------------------------------- bronze
@@ -85,11 +87,8 @@ def raw_tables(spark: SparkSession, base_path: str) -> dict[str, DataFrame]:
 
 
 def land_bronze(spark: SparkSession, base_path: str, bronze_path: str) -> DataFrame:
-    """Write the nine raw tables unchanged under ``bronze_path``; return their landed row counts."""
-    tables = raw_tables(spark, base_path)
-    for name, df in tables.items():
-        _write(df, f"{bronze_path}/{name}")
-    return row_counts(read_layer(spark, bronze_path))
+    """Write the nine raw tables unchanged as a new version under ``bronze_path``; return their landed row counts."""
+    return version_counts(spark, write_version(spark, bronze_path, raw_tables(spark, base_path)))
 
 
 def bronze_load(spark: SparkSession, base_path: str) -> DataFrame:
@@ -98,15 +97,13 @@ def bronze_load(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def land_csv_exports(spark: SparkSession, exports_path: str, bronze_path: str) -> DataFrame:
-    """Write the CSV exports ``<exports_path>/<raw table>.csv`` as bronze tables; return what landed, by column.
+    """Write the CSV exports ``<exports_path>/<raw table>.csv`` as a new bronze version; return what landed, by column.
 
     All headers are compared with the declared columns before anything is
     written. See :func:`read_raw_csv` for how fields are read.
     """
     tables = {LAYER_NAMES[raw]: read_raw_csv(spark, f"{exports_path}/{raw}.csv", raw) for raw in RAW_SCHEMAS}
-    for name, df in tables.items():
-        _write(df, f"{bronze_path}/{name}")
-    return landed_columns(read_layer(spark, bronze_path))
+    return landed_columns(read_version(spark, write_version(spark, bronze_path, tables), tuple(tables)))
 
 
 def landed_columns(bronze: Mapping[str, DataFrame]) -> DataFrame:
@@ -190,10 +187,10 @@ def clean_silver(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def refresh_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_path: str) -> DataFrame:
-    """Clean the ``bronze`` tables into silver tables under ``silver_path``; return their row counts.
+    """Clean the ``bronze`` tables into a new silver version under ``silver_path``; return their row counts.
 
     The keyed tables are checkpointed (written to the checkpoint folder, not to
-    silver), their keys checked, and only then is any silver table replaced.
+    silver), their keys checked, and only then is any silver table written.
     A violation raises :class:`KeyViolation` and leaves silver untouched.
     """
     shared_folder(spark)
@@ -201,9 +198,7 @@ def refresh_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_
     for name in PRIMARY_KEYS.keys() & silver.keys():
         silver[name] = silver[name].checkpoint()
     assert_keys(key_stats(silver, "silver"))
-    for name, df in silver.items():
-        _write(df, f"{silver_path}/{name}")
-    return row_counts(read_layer(spark, silver_path, tuple(silver)))
+    return version_counts(spark, write_version(spark, silver_path, silver))
 
 
 def silver_refresh(spark: SparkSession, base_path: str) -> DataFrame:
@@ -215,58 +210,44 @@ def silver_refresh(spark: SparkSession, base_path: str) -> DataFrame:
 # ---------------------------------------------------------------- gold
 
 
-def _gold_view_sql(silver_path: str) -> dict[str, str]:
-    # The dimensions select from tables whose key was checked unique before
-    # they were written, so their rows are already distinct and no DISTINCT
-    # (a shuffle on every use) is planned.
-    def src(table: str) -> str:
-        return f"parquet.`{silver_path}/{table}`"
-
-    return {
-        "dim_customers": f"""SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
-                customer_city, customer_state FROM {src('customers')}""",
-        "dim_products": f"""SELECT product_id, product_category_name, product_weight_g,
-                product_length_cm, product_height_cm, product_width_cm FROM {src('products')}""",
-        "dim_sellers": f"""SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state
-                FROM {src('sellers')}""",
-        "dim_date": f"""SELECT date_id, year(date_id) AS year, month(date_id) AS month, day(date_id) AS day,
-                rpad(date_format(date_id, 'MMMM'), 9, ' ') AS month_name
-                FROM (SELECT DISTINCT to_date(order_purchase_timestamp) AS date_id FROM {src('orders')}
-                      WHERE order_purchase_timestamp IS NOT NULL)""",
-        "fact_orders": f"""SELECT order_id, customer_id, order_status, to_date(order_purchase_timestamp) AS order_date,
-                order_delivered_customer_date, order_estimated_delivery_date FROM {src('orders')}""",
-        "fact_order_items": f"""SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price,
-                freight_value FROM {src('order_items')}""",
-        "fact_payments": f"""SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value
-                FROM {src('order_payments')}""",
-        "fact_reviews": f"""SELECT review_id, order_id, review_score, review_creation_date, review_answer_timestamp
-                FROM {src('order_reviews')}""",
-    }
-
-
-def publish_gold(spark: SparkSession, silver_path: str, schema_location: str | None = None, views: Sequence[str] = GOLD_VIEWS) -> DataFrame:
-    """Create the ``gold`` schema if absent and create or replace its ``views`` over ``silver_path``.
+def publish_gold(spark: SparkSession, silver_path: str, schema: str, location: str | None = None, views: Sequence[str] = GOLD_VIEWS) -> DataFrame:
+    """Create ``schema`` if absent and create or replace its ``views`` over the current version under ``silver_path``.
 
     Returns one row per view with the view's row count (evaluated when used).
+    The dimensions select from tables whose key was checked unique before they
+    were written, so their rows are distinct already.
     """
-    location = f" LOCATION '{schema_location}'" if schema_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_SCHEMA}{location}")
-    sql = _gold_view_sql(silver_path)
+    version = current_version(spark, silver_path) or silver_path
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}{place}")
+    sql = {view: view_sql(view, version) for view in views}
     for view in views:
-        spark.sql(f"CREATE OR REPLACE VIEW {GOLD_SCHEMA}.{view} AS {sql[view]}")
-    return row_counts({v: spark.table(f"{GOLD_SCHEMA}.{v}") for v in views}, "view_name")
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} TBLPROPERTIES ('{SILVER_PROPERTY}' = '{version}') AS {sql[view]}")
+    # Counted over the version, since the views may be published anew before the counts are read.
+    return row_counts({view: spark.sql(sql[view]) for view in views}, "view_name")
+
 
+def published_gold(spark: SparkSession, schema: str, views: Sequence[str] = GOLD_VIEWS) -> Gold:
+    """The published ``views`` of ``schema`` as a ``Gold`` that every analysis accepts.
 
-def published_gold(spark: SparkSession, views: Sequence[str] = GOLD_VIEWS) -> Gold:
-    """The published ``views`` as a ``Gold`` that every analysis accepts."""
-    return gold_from_silver({}).replaced({view: spark.table(f"{GOLD_SCHEMA}.{view}") for view in views})
+    Silver tables without a view, such as geolocation, come from the version
+    that the views read. Views of several versions, left by a run that stopped,
+    raise :class:`NotPublished`: publish again.
+    """
+    if not all(spark.catalog.tableExists(f"{schema}.{view}") for view in views):
+        raise NotPublished(f"{schema} lacks gold views")
+    found = {spark.sql(f"SHOW TBLPROPERTIES {schema}.{view} ('{SILVER_PROPERTY}')").first()["value"] for view in views}
+    if len(found) > 1:
+        raise NotPublished(f"the gold views of {schema} read several versions of silver")
+    version = found.pop()
+    return Gold(lambda name: spark.read.parquet(f"{version}/{name}")).replaced({view: spark.table(f"{schema}.{view}") for view in views})
 
 
 def gold_publish(spark: SparkSession, base_path: str) -> DataFrame:
     """Refresh silver from the raw tables under ``base_path`` and publish the eight gold views over it."""
     root = warehouse_path(spark, base_path)
     silver_refresh(spark, base_path)
-    return publish_gold(spark, f"{root}/silver", f"{root}/gold.db")
+    return publish_gold(spark, f"{root}/silver", gold_schema(base_path), f"{root}/gold.db")
 
 
 # ---------------------------------------------------------------- whole run
@@ -277,7 +258,7 @@ def warehouse_refresh(spark: SparkSession, base_path: str) -> DataFrame:
     root = warehouse_path(spark, base_path)
     bronze = land_bronze(spark, base_path, f"{root}/bronze")
     silver = refresh_silver(spark, read_layer(spark, f"{root}/bronze"), f"{root}/silver")
-    gold = publish_gold(spark, f"{root}/silver", f"{root}/gold.db").withColumnRenamed("view_name", "table_name")
+    gold = publish_gold(spark, f"{root}/silver", gold_schema(base_path), f"{root}/gold.db").withColumnRenamed("view_name", "table_name")
     return (
         bronze.select(F.lit("bronze").alias("layer"), "table_name", "row_count")
         .unionByName(silver.select(F.lit("silver").alias("layer"), "table_name", "row_count"))

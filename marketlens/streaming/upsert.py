@@ -45,25 +45,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketlens.operators import keep_first
+from marketlens.sources.files import fs_exists, fs_status
 
 BATCH_COL = "batch_id"
 _NEW = "_arrived"
 
 
-def _fs_status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p) if fs.exists(p) else None
-
-
-def fs_exists(spark: SparkSession, path: str) -> bool:
-    return _fs_status(spark, path) is not None
-
-
 def file_version(spark: SparkSession, path: str) -> str:
     """A suffix that changes with the content of a single file: its time and length. Empty for a folder."""
-    status = _fs_status(spark, path)
+    status = fs_status(spark, path)
     return "" if status is None or status.isDirectory() else f"-{status.getModificationTime()}-{status.getLen()}"
 
 
@@ -73,7 +63,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     The stream source lists a folder; a single file is given as a glob that
     matches exactly that file's name.
     """
-    status = _fs_status(spark, path)
+    status = fs_status(spark, path)
     if status is None or status.isDirectory():
         return path
     head, last = path[:-1], path[-1]

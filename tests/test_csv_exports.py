@@ -27,7 +27,7 @@ def test_odd_fields_keep_their_values(spark, scratch_dir):
     folder = _export(os.path.join(scratch_dir, "csv"), raw_sellers=text)
     bronze = os.path.join(scratch_dir, "bronze")
     found = wh.land_csv_exports(spark, folder, bronze)
-    rows = [tuple(r) for r in spark.read.parquet(f"{bronze}/{LAYER_NAMES['raw_sellers']}").orderBy("seller_id").collect()]
+    rows = [tuple(r) for r in wh.read_layer(spark, bronze)[LAYER_NAMES["raw_sellers"]].orderBy("seller_id").collect()]
     assert rows == [("a", 1234, ' two\nlines, "quoted" ', None), ("b", None, "", "\\N"), ("c", 7, "\r\n\t😀", " x ")]
     city = found.where("table_name = 'raw_sellers' and column_name = 'seller_city'").first()
     assert tuple(city)[2:] == (3, 3, 3, sum(len(row[2]) for row in rows))

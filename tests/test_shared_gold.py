@@ -1,15 +1,16 @@
 """Analyses give the same rows over raw tables, saved silver and published gold."""
 
 import datetime as dt
+import inspect
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.analytics import customers, dashboard, delivery_risk, forecast, logistics, overview, revenue
+from marketlens.analytics import customers, dashboard, delivery_risk, forecast, geography, logistics, overview, payments, products, revenue, reviews, sellers
 from marketlens.operators import forecast_level
 from marketlens.plans.gold import gold_from_saved_silver, marketplace
-from marketlens.plans.warehouse import silver_refresh, warehouse_path
+from marketlens.plans.warehouse import gold_publish, gold_schema, published_gold, silver_refresh, warehouse_path
 
 
 def _rows(df):
@@ -27,6 +28,17 @@ def test_saved_silver_gives_the_rows_of_raw(spark, sf001, saved, job):
     assert _rows(job(spark, saved)) == _rows(job(spark, sf001))
 
 
+def test_every_analysis_runs_over_published_views(spark, sf0001):
+    gold_publish(spark, sf0001)
+    gold = published_gold(spark, gold_schema(sf0001))
+    modules = (customers, delivery_risk, forecast, geography, logistics, overview, payments, products, revenue, reviews, sellers)
+    jobs = {f for m in modules for f in vars(m).values() if inspect.isfunction(f) and f.__module__ == m.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "tables"]}
+    assert len(jobs) > 90
+    for job in sorted(jobs, key=lambda f: f.__name__):
+        assert job(spark, gold).columns, job.__name__
+    assert _rows(geography.freight_by_distance(spark, gold)) == _rows(geography.freight_by_distance(spark, sf0001))
+
+
 def test_dashboard_reads_the_saved_tables(spark, odd, scratch_dir):
     base = os.path.join(scratch_dir, "raw")
     for raw in dashboard.RAW_TABLES:

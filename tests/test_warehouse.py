@@ -7,6 +7,7 @@ from marketlens.plans import gold
 from marketlens.plans import silver as sv
 from marketlens.plans import warehouse as wh
 from marketlens.plans.silver import silver_category_translation
+from marketlens.plans.versions import current_version, superseded_versions, version_counts, write_version
 from marketlens.schemas import LAYER_NAMES, RAW_SCHEMAS
 from marketlens.sources.raw import SchemaMismatch, read_raw
 from tests.oracle import assert_same, duck
@@ -46,7 +47,7 @@ def test_bronze_rows_land_unchanged(spark, odd, scratch_dir):
     bronze = os.path.join(scratch_dir, "bronze")
     wh.land_bronze(spark, odd, bronze).collect()
     for raw, name in LAYER_NAMES.items():
-        landed = spark.read.parquet(os.path.join(bronze, name))
+        landed = wh.read_layer(spark, bronze)[name]
         assert landed.schema.simpleString() == RAW_SCHEMAS[raw].simpleString()
         assert _same_rows(landed, read_raw(spark, odd, raw)), raw
 
@@ -71,7 +72,7 @@ def test_silver_tables_written_as_cleaned(spark, sf0001, scratch_dir):
     con = duck(sf0001)
     for raw, name in LAYER_NAMES.items():
         silver_name = "silver_" + raw.removeprefix("raw_")
-        assert_same(spark.read.parquet(os.path.join(out, name)), con, sv.silver_sql(silver_name))
+        assert_same(wh.read_layer(spark, out)[name], con, sv.silver_sql(silver_name))
 
 
 def test_key_violation_writes_no_silver(spark, sf0001, scratch_dir):
@@ -100,24 +101,22 @@ def test_rerun_gives_identical_silver(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "silver")
     bronze = {LAYER_NAMES[raw]: read_raw(spark, sf0001, raw) for raw in RAW_SCHEMAS}
     first = sorted(wh.refresh_silver(spark, bronze, out).collect())
-    before = {n: spark.createDataFrame(spark.read.parquet(os.path.join(out, n)).collect(),
-                                       spark.read.parquet(os.path.join(out, n)).schema)
-              for n in LAYER_NAMES.values()}
+    before = wh.read_layer(spark, out)
     assert sorted(wh.refresh_silver(spark, bronze, out).collect()) == first
     for n, df in before.items():
-        assert _same_rows(spark.read.parquet(os.path.join(out, n)), df), n
+        assert _same_rows(wh.read_layer(spark, out)[n], df), n
 
 
 def test_gold_views_are_named_views_over_silver(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "silver")
     bronze = {LAYER_NAMES[raw]: read_raw(spark, sf0001, raw) for raw in RAW_SCHEMAS}
     wh.refresh_silver(spark, bronze, out).collect()
-    wh.publish_gold(spark, out, os.path.join(scratch_dir, "gold.db")).collect()
-    views = {t.name: t.tableType for t in spark.catalog.listTables("gold")}
+    wh.publish_gold(spark, out, "gold_test", os.path.join(scratch_dir, "gold.db")).collect()
+    views = {t.name: t.tableType for t in spark.catalog.listTables("gold_test")}
     assert views == {v: "VIEW" for v in gold.GOLD_VIEWS}
     con = duck(sf0001)
-    assert_same(spark.table("gold.fact_orders"), con, gold.FACT_ORDERS_SQL)
-    assert_same(spark.table("gold.dim_date"), con, gold.DIM_DATE_SQL)
+    assert_same(spark.table("gold_test.fact_orders"), con, gold.FACT_ORDERS_SQL)
+    assert_same(spark.table("gold_test.dim_date"), con, gold.DIM_DATE_SQL)
 
 
 @pytest.mark.parametrize("job", [silver_category_translation, wh.primary_key_check], ids=lambda j: j.__name__)
@@ -133,3 +132,53 @@ def test_folder_of_a_remote_path_does_not_depend_on_the_working_directory(spark,
     before = wh.warehouse_path(spark, "s3a://bucket/raw")
     monkeypatch.chdir(scratch_dir)
     assert wh.warehouse_path(spark, "s3a://bucket/raw/") == before
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_results_outlive_later_refreshes(spark, sf0001):
+    jobs = [wh.bronze_load, wh.silver_refresh, wh.gold_publish, wh.warehouse_refresh]
+    first = [job(spark, sf0001) for job in jobs]
+    tables = wh.read_layer(spark, f"{wh.warehouse_path(spark, sf0001)}/silver")
+    again = [_rows(job(spark, sf0001)) for job in jobs]
+    assert [_rows(df) for df in first] == again
+    assert _rows(wh.row_counts(tables)) == again[1]
+
+
+def test_stopped_run_leaves_the_earlier_tables(spark, scratch_dir):
+    layer = os.path.join(scratch_dir, "layer")
+    first = write_version(spark, layer, {"a": spark.range(3), "b": spark.range(4)})
+    broken = spark.range(1).select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_version(spark, layer, {"a": spark.range(9), "b": broken})
+    assert current_version(spark, layer) == first
+    assert {n: df.count() for n, df in wh.read_layer(spark, layer, ("a", "b")).items()} == {"a": 3, "b": 4}
+    assert superseded_versions(spark, layer) == []
+    last = write_version(spark, layer, {"a": spark.range(5)})
+    assert current_version(spark, layer) == last and len(superseded_versions(spark, layer)) == 2
+    assert _rows(version_counts(spark, first)) == [("a", 3), ("b", 4)]
+
+
+def test_two_inputs_are_published_side_by_side(spark, sf0001, scratch_dir):
+    other = os.path.join(scratch_dir, "raw")
+    for raw in RAW_SCHEMAS:
+        df = read_raw(spark, sf0001, raw)
+        (df.limit(50) if raw == "raw_orders" else df).write.parquet(os.path.join(other, f"{raw}.parquet"))
+    counts = {base: dict(_rows(wh.gold_publish(spark, base))) for base in (sf0001, other)}
+    for base, views in counts.items():
+        found = wh.published_gold(spark, wh.gold_schema(base))
+        assert {v: df.count() for v, df in found.views().items()} == views
+    assert counts[other]["fact_orders"] < counts[sf0001]["fact_orders"]
+
+
+def test_views_of_two_versions_are_refused(spark, sf0001):
+    wh.gold_publish(spark, sf0001)
+    root, schema = wh.warehouse_path(spark, sf0001), wh.gold_schema(sf0001)
+    wh.silver_refresh(spark, sf0001)
+    wh.publish_gold(spark, f"{root}/silver", schema, views=("dim_date",))
+    with pytest.raises(wh.NotPublished, match="several versions"):
+        wh.published_gold(spark, schema)
+    with pytest.raises(wh.NotPublished, match="lacks"):
+        wh.published_gold(spark, "never_published")
