@@ -14,7 +14,7 @@ from marketlens.analytics.common import labels, money, order_totals, persons, re
 from marketlens.analytics.overview import share_of_total
 from marketlens.analytics.revenue import customer_types_frame
 from marketlens.functions import month_start, month_str, pct
-from marketlens.operators import cut_point_score, quantile_row, ranked_running_total
+from marketlens.operators import cut_point_score, quantile_columns, quantile_row, ranked_running_total
 from marketlens.operators.materialize import materialize
 from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
@@ -247,17 +247,11 @@ def rfm_segments(spark: SparkSession, tables: str | Gold) -> DataFrame:
         )
         .withColumn("recency_days", F.datediff("_latest", "_last"))
     )
-    # Read four times: three sets of cut points, then the scores.
+    # Read three times: twice for all cut points together, then for the scores.
     per_person = materialize(per_person)
     probs = [0.2, 0.4, 0.6, 0.8]
     cuts = {m: [f"_{m}{int(p * 100)}" for p in probs] for m in ("r", "f", "m")}
-    q = with_row(
-        with_row(
-            quantile_row(per_person, "recency_days", probs, cuts["r"]),
-            quantile_row(per_person, "frequency", probs, cuts["f"]),
-        ),
-        quantile_row(per_person, "monetary", probs, cuts["m"]),
-    )
+    q = quantile_columns(per_person, {"recency_days": (probs, cuts["r"]), "frequency": (probs, cuts["f"]), "monetary": (probs, cuts["m"])})
     scored = with_row(per_person, q).select(
         "customer_unique_id",
         "recency_days",

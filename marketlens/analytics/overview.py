@@ -13,6 +13,7 @@ from marketlens.analytics.common import (
     revenue_orders,
 )
 from marketlens.functions import month_str, pct, r2
+from marketlens.operators.materialize import materialize
 from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
@@ -268,8 +269,12 @@ FROM s"""
 
 def revenue_at_risk(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Revenue of orders not (yet) delivered against all revenue, from the status summary."""
-    s = status_summary(spark, tables)
-    totals = s.agg(
+    return risk_of_statuses(status_summary(spark, tables))
+
+
+def risk_of_statuses(summary: DataFrame) -> DataFrame:
+    """``revenue_at_risk`` of a status summary that is already built."""
+    totals = summary.agg(
         F.coalesce(F.sum(F.when(F.col("order_status") != "delivered", F.col("total_revenue"))), F.lit(0.0)).alias(
             "revenue_at_risk"
         ),
@@ -443,7 +448,7 @@ def executive_overview_report(spark: SparkSession, tables: str | Gold) -> DataFr
     facts that several sections read are cleaned once.
     """
     tables = marketplace(spark, tables).computed_once("fact_orders", "fact_order_items", "fact_reviews")
-    sc = scorecard(spark, tables)
+    sc, by_status = scorecard(spark, tables), materialize(status_summary(spark, tables))
     sections = [
         _metrics(sc, "scorecard", F.lit(None), sc.columns),
         _metrics(
@@ -460,13 +465,13 @@ def executive_overview_report(spark: SparkSession, tables: str | Gold) -> DataFr
         ),
         _metrics(status_mix(spark, tables), "status_mix", F.col("status"), ["orders", "percentage"]),
         _metrics(
-            status_summary(spark, tables),
+            by_status,
             "status_summary",
             F.col("order_status"),
             ["total_orders", "total_revenue", "order_share_pct", "revenue_share_pct"],
         ),
         _metrics(
-            revenue_at_risk(spark, tables),
+            risk_of_statuses(by_status),
             "revenue_at_risk",
             F.lit(None),
             ["revenue_at_risk", "total_revenue", "risk_pct"],

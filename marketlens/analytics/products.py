@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.analytics.common import money, order_scores, persons, revenue_items
 from marketlens.functions import corr_pop, month_start, pct
-from marketlens.operators import cut_point_score, month_spine, quantile_row, ranked_running_total
+from marketlens.operators import cut_point_score, month_spine, quantile_columns, ranked_running_total
 from marketlens.operators.materialize import materialize
 from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
@@ -198,9 +198,8 @@ def oversized_products(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Products above the upper IQR fence of weight or volume, ranked by their mean item freight."""
     g = marketplace(spark, tables)
     prods = g.dim_products.withColumn("volume_cm3", volume())
-    qw = quantile_row(prods, "product_weight_g", [0.25, 0.75], ["_w1", "_w3"])
-    qv = quantile_row(prods, "volume_cm3", [0.25, 0.75], ["_v1", "_v3"])
-    fences = with_row(qw, qv).select(
+    quartiles = quantile_columns(prods, {"product_weight_g": ([0.25, 0.75], ["_w1", "_w3"]), "volume_cm3": ([0.25, 0.75], ["_v1", "_v3"])})
+    fences = quartiles.select(
         (F.col("_w3") + 1.5 * (F.col("_w3") - F.col("_w1"))).alias("_wf"),
         (F.col("_v3") + 1.5 * (F.col("_v3") - F.col("_v1"))).alias("_vf"),
     )
@@ -305,18 +304,22 @@ def product_size_review(spark: SparkSession, tables: str | Gold) -> DataFrame:
         .dropDuplicates(["order_id", "product_id"])
         .join(order_scores(g), "order_id")
     )
-    cat_mean = pairs.groupBy("product_category_name").agg(F.avg("score").alias("_cat"))
+    # One mean per category: the category list bounds what is broadcast.
+    cat_mean = F.broadcast(pairs.groupBy("product_category_name").agg(F.avg("score").alias("_cat")))
     pairs = pairs.join(cat_mean, "product_category_name").withColumn("net", F.col("score") - F.col("_cat"))
-    cuts = ["_c25", "_c50", "_c75"]
-    out = []
-    for measure, col in (("weight", "product_weight_g"), ("volume", "volume_cm3")):
-        q = quantile_row(prods, col, [0.25, 0.5, 0.75], cuts)
-        out.append(
-            with_row(pairs.where(F.col(col).isNotNull()), q)
-            .groupBy(F.lit(measure).alias("measure"), cut_point_score(col, cuts).alias("quartile"))
-            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("score").alias("avg_score"), F.avg("net").alias("avg_net_score"))
-        )
-    return out[0].unionByName(out[1])
+    measures = {"weight": "product_weight_g", "volume": "volume_cm3"}
+    cuts = {m: [f"_{m}{p}" for p in (25, 50, 75)] for m in measures}
+    quartiles = quantile_columns(prods, {col: ([0.25, 0.5, 0.75], cuts[m]) for m, col in measures.items()})
+    each = F.explode(F.array(*[
+        F.when(F.col(col).isNotNull(), F.struct(F.lit(m).alias("measure"), cut_point_score(col, cuts[m]).alias("quartile"))) for m, col in measures.items()
+    ])).alias("m")
+    return (
+        with_row(pairs, quartiles)
+        .select("score", "net", each)
+        .where("m IS NOT NULL")
+        .groupBy("m.measure", "m.quartile")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.avg("score").alias("avg_score"), F.avg("net").alias("avg_net_score"))
+    )
 
 
 PRODUCT_SIZE_REVIEW_SQL = f"""{GOLD_SQL_WITH},{ORDER_SCORES_CTE},

@@ -165,7 +165,11 @@ FROM ov, s"""
 
 def order_value_summary(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of total order value."""
-    ov = materialize(order_values(spark, tables))
+    return summarize_order_values(materialize(order_values(spark, tables)))
+
+
+def summarize_order_values(ov: DataFrame) -> DataFrame:
+    """``order_value_summary`` of order values that are already written."""
     x = F.col("total_order_value")
     basic = ov.agg(
         F.count(x).alias("count"),
@@ -188,18 +192,17 @@ FROM ov"""
 
 def outlier_summary(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Orders flagged and not flagged by the IQR and z-score methods, and the share flagged."""
+    return summarize_outliers(materialize(order_values(spark, tables)))
 
-    def one(df: DataFrame, method: str, flag: str) -> DataFrame:
-        return df.agg(
-            F.lit(method).alias("method"),
-            F.count_if(F.col(flag)).alias("flagged"),
-            F.count_if(~F.col(flag)).alias("not_flagged"),
-        )
 
-    both = one(outliers_iqr(spark, tables), "iqr", "iqr_outlier").unionByName(
-        one(outliers_zscore(spark, tables), "zscore", "z_outlier")
-    )
-    return both.select(
+def summarize_outliers(ov: DataFrame) -> DataFrame:
+    """``outlier_summary`` of order values that are already written: both flags are counted in one pass."""
+    iqr = iqr_flag(ov, "total_order_value", "iqr_outlier", materialized=True)
+    both = zscore_flag(iqr, "total_order_value", "z_score", "z_outlier", materialized=True)
+    flags = {"iqr": F.col("iqr_outlier"), "zscore": F.col("z_outlier")}
+    counts = both.agg(*[F.struct(F.count_if(f).alias("flagged"), F.count_if(~f).alias("not_flagged")).alias(m) for m, f in flags.items()])
+    rows = counts.select(F.inline(F.array(*[F.struct(F.lit(m).alias("method"), f"{m}.flagged", f"{m}.not_flagged") for m in flags])))
+    return rows.select(
         "method", "flagged", "not_flagged", pct("flagged", F.col("flagged") + F.col("not_flagged")).alias("flagged_pct")
     )
 
@@ -533,8 +536,12 @@ TOP_SELLERS_SQL = f"WITH p AS ({SELLER_PARETO_SQL}) SELECT * FROM p WHERE seller
 
 def sellers_within_80pct(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """How many sellers make up the first 80% of goods revenue, out of all sellers."""
-    p = seller_pareto(spark, tables)
-    c = p.agg(
+    return count_within_80pct(seller_pareto(spark, tables))
+
+
+def count_within_80pct(pareto: DataFrame) -> DataFrame:
+    """``sellers_within_80pct`` of a Pareto table that is already built."""
+    c = pareto.agg(
         F.count_if(F.col("cumulative_pct") <= 80).alias("sellers_for_80pct"), F.count(F.lit(1)).alias("total_sellers")
     )
     return c.select("sellers_for_80pct", "total_sellers", pct("sellers_for_80pct", "total_sellers").alias("pct_of_sellers"))
@@ -582,9 +589,11 @@ FREIGHT_SHARE_AVERAGE_SQL = f"WITH m AS ({FREIGHT_SHARE_MONTHLY_SQL}) SELECT avg
 def revenue_analysis_report(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """The revenue analysis as one tidy table of (section, item, metric, value) rows.
 
-    The tables that several sections read are cleaned once.
+    The tables that several sections read are cleaned once, and order values and
+    the sellers' Pareto table are computed once.
     """
     tables = marketplace(spark, tables).computed_once("fact_orders", "fact_order_items", "dim_customers", "fact_payments")
+    ov, pareto = materialize(order_values(spark, tables)), materialize(seller_pareto(spark, tables))
     sections = [
         _metrics(
             monthly_revenue_yoy(spark, tables), "monthly_revenue_yoy", F.col("month"),
@@ -595,10 +604,10 @@ def revenue_analysis_report(spark: SparkSession, tables: str | Gold) -> DataFram
             ["total_revenue", "total_orders", "customers"],
         ),
         _metrics(
-            order_value_summary(spark, tables), "order_value_summary", F.lit(None),
+            summarize_order_values(ov), "order_value_summary", F.lit(None),
             ["count", "mean", "std", "min", "p25", "p50", "p75", "max"],
         ),
-        _metrics(outlier_summary(spark, tables), "outlier_summary", F.col("method"),
+        _metrics(summarize_outliers(ov), "outlier_summary", F.col("method"),
                  ["flagged", "not_flagged", "flagged_pct"]),
         _metrics(repeat_revenue_monthly(spark, tables), "repeat_revenue_monthly", F.col("month"),
                  ["one_time_revenue", "repeat_revenue"]),
@@ -608,9 +617,9 @@ def revenue_analysis_report(spark: SparkSession, tables: str | Gold) -> DataFram
                  ["revenue", "share_pct"]),
         _metrics(revenue_by_installments(spark, tables), "revenue_by_installments",
                  F.col("installment_bucket"), ["total_revenue", "avg_order_value", "order_count"]),
-        _metrics(top_sellers(spark, tables), "top_sellers", F.col("seller_id"),
+        _metrics(pareto.where("seller_rank <= 50"), "top_sellers", F.col("seller_id"),
                  ["seller_rank", "revenue", "cumulative_pct"]),
-        _metrics(sellers_within_80pct(spark, tables), "sellers_within_80pct", F.lit(None),
+        _metrics(count_within_80pct(pareto), "sellers_within_80pct", F.lit(None),
                  ["sellers_for_80pct", "total_sellers", "pct_of_sellers"]),
         _metrics(freight_share_monthly(spark, tables), "freight_share_monthly", F.col("month"),
                  ["product_revenue", "freight_revenue", "total", "freight_pct"]),

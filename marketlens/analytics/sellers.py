@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.analytics.common import delay_days, money, order_scores, revenue_items
 from marketlens.functions import days_between, month_start, month_str, pct
-from marketlens.operators import cut_point_score, quantile_row
+from marketlens.operators import cut_point_score, join_unique, quantile_row
 from marketlens.operators.scalars import with_row
 from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 
@@ -209,9 +209,9 @@ def seller_size_review(spark: SparkSession, tables: str | Gold) -> DataFrame:
     q = quantile_row(vol, "_vol", [0.2, 0.4, 0.6, 0.8], cuts)
     quint = with_row(vol, q).select("seller_id", cut_point_score("_vol", cuts).alias("size_quintile"))
     sellers = quint.groupBy("size_quintile").agg(F.count(F.lit(1)).alias("sellers"))
+    # The pairs of a large seller are dealt to several tasks.
     scored = (
-        pairs.join(order_scores(g), "order_id")
-        .join(quint, "seller_id")
+        join_unique(pairs.join(order_scores(g), "order_id"), quint, "seller_id", "order_id")
         .groupBy("size_quintile")
         .agg(F.count(F.lit(1)).alias("scored_orders"), F.avg("score").alias("avg_score"))
     )
@@ -274,7 +274,9 @@ def seller_onboarding(spark: SparkSession, tables: str | Gold) -> DataFrame:
     months = (
         (F.year("m") - F.year("_first")) * 12 + (F.month("m") - F.month("_first"))
     ).cast("int")
-    p = pairs.join(first, "seller_id").withColumn("months_active", months).join(order_scores(g), "order_id", "left")
+    # The pairs of a large seller are dealt to several tasks.
+    dated = join_unique(pairs, first, "seller_id", "order_id").withColumn("months_active", months)
+    p = dated.join(order_scores(g), "order_id", "left")
     return p.groupBy("months_active").agg(
         F.count(F.lit(1)).alias("pairs"), F.avg("delay").alias("avg_delay_days"), F.avg("score").alias("avg_score")
     )

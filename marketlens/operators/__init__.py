@@ -3,13 +3,14 @@
 from marketlens.operators.calendar import month_spine, previous_present
 from marketlens.operators.dedup import keep_first
 from marketlens.operators.forecast import backtest_monthly, forecast_level, forecast_monthly
+from marketlens.operators.joins import join_unique
 from marketlens.operators.materialize import materialize
 from marketlens.operators.ranking import ranked_running_total
 from marketlens.operators.scalars import with_row
 from marketlens.operators.stats import (
     cut_point_score,
-    exact_quantiles,
     iqr_flag,
+    quantile_columns,
     quantile_row,
     zscore_flag,
 )
@@ -17,14 +18,15 @@ from marketlens.operators.stats import (
 __all__ = [
     "backtest_monthly",
     "cut_point_score",
-    "exact_quantiles",
     "forecast_level",
     "forecast_monthly",
     "iqr_flag",
+    "join_unique",
     "keep_first",
     "materialize",
     "month_spine",
     "previous_present",
+    "quantile_columns",
     "quantile_row",
     "ranked_running_total",
     "with_row",
