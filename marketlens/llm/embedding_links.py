@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.skew import cells, join_unique, local_roots, map_cells
+from marketlens.llm.skew import cells, local_roots, map_cells
 from marketlens.llm.vectors import finite, matrix
+from marketlens.operators.joins import join_unique
 from marketlens.operators.materialize import materialize
 
 #: Smallest cosine of a link.

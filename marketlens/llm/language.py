@@ -8,9 +8,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.sampling import about
+
 #: Families of closely related languages, by language code. A language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
@@ -21,8 +23,12 @@ FAMILIES = {
     "indo-aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
     "semitic": ("ar", "he", "mt"),
 }
-#: Texts of each language that the classifiers are fitted on, at most: those of the smallest id hashes.
+#: Texts of each language that the classifiers are fitted on, at most about: those of the smallest id hashes.
 TEXTS_PER_LANGUAGE = 500
+#: The same for all languages together. With more than 20, each gives an equal part.
+TEXTS = 10_000
+#: Languages that are learned, at most: the most frequent ones. There is a classifier for every two of a family.
+LANGUAGES = 60
 #: Hash buckets for groups of one to three letters.
 BUCKETS = 4_096
 #: The answer for a text without a letter.
@@ -129,14 +135,14 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on up to ``most`` whole texts of each language in ``labelled``; None if none has a letter.
+    """Fit on about ``most`` whole texts of each language in ``labelled``; None if none has a letter.
 
-    Rows with a NULL id, text or language are left out. The driver receives one
-    vector of fixed size for each chosen text.
+    Rows with a NULL id, text or language are left out; repeated ones count each.
+    Each row says by its id whether it is chosen, so no text moves. The driver
+    receives one vector of fixed size for each chosen text, ``TEXTS`` in all.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most).select("id", "lang", "text")
+    rows = labelled.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(F.col("text").isNotNull())
+    chosen = about(rows, "lang", "id", most, LANGUAGES, TEXTS)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         groups = LetterGroups()
@@ -145,7 +151,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
             has = [v is not None for v in made]
             yield pd.DataFrame({"id": batch["id"][has], "lang": batch["lang"][has], "vector": [v.tobytes() for v in made if v is not None]})
 
-    found = chosen.repartition("id").mapInPandas(vectors, "id long, lang string, vector binary").toPandas().sort_values(["lang", "id"])
+    found = chosen.mapInPandas(vectors, "id long, lang string, vector binary").toPandas().sort_values(["lang", "id", "vector"])
     if found.empty:
         return None
     return LanguageModel.fit(np.stack([np.frombuffer(v, dtype=np.float32) for v in found["vector"]]), found["lang"].to_numpy(dtype=object))

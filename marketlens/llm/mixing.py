@@ -3,41 +3,51 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketlens.llm.components import connected_components
+from marketlens.operators import join_unique, ranked_running_total
 from marketlens.operators.materialize import materialize
 
 #: Times that a document may be taken at most.
 MAX_REPEATS = 3
 #: Weights of the sources in their order, repeating.
 WEIGHTS = (5, 2, 1)
-#: Membership patterns that fit on the driver; patterns are sets of sources, not documents.
+#: Sets of sources that one task can solve together. Sets that share no source, even through others, are solved apart.
 MAX_PATTERNS = 100_000
+#: Rows of a plan that are broadcast; a larger plan is joined by salted keys.
+BROADCAST_ROWS = 100_000
 #: Leading hash bits that cut the documents of a pattern into ranges, to find where its share ends.
 RANGE_BITS = 14
 
 
-def capped_targets(sizes: Mapping[str | None, int], weights: Sequence[float] = WEIGHTS, most: float = MAX_REPEATS) -> dict[str | None, float]:
+def capped_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MAX_REPEATS) -> DataFrame:
     """Words that each source should give, together as many as all sources have.
 
-    Sources in code point order, NULL last, get shares by ``weights``,
-    repeating. A target stops at ``most`` times its source's size, and what is
-    above goes to the others by weight, until none is above.
+    ``sizes`` has each ``source`` once, with its ``size``. Sources in code point
+    order, NULL last, get shares by ``weights``, repeating. A target stops at
+    ``most`` times its source's size, and what is above goes to the others by
+    weight, until none is above. Added column: ``target``. Every step is one sum
+    over the sources, of which two numbers reach the driver.
     """
-    order = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    total, full = sum(sizes.values()), set()
+    ranked = ranked_running_total(sizes, "source", descending=False, weight="size", rank_col="_rank", running_col="_sum").drop("_sum")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("_rank") - 1) % len(weights) + 1).cast("int"))
+    weighed = materialize(ranked.withColumn("_weight", weight).drop("_rank"))
+    full, share = F.lit(False), 0.0
+    total = weighed.agg(F.sum("size")).first()[0] or 0
     while True:
-        left = total - sum(most * sizes[s] for s in full)
-        free = sum(weight[s] for s in order if s not in full)
-        target = {s: most * sizes[s] if s in full else left * weight[s] / free for s in order}
-        above = {s for s in order if s not in full and target[s] > most * sizes[s]}
-        if not above:
-            return target
-        full |= above
+        taken, free = weighed.agg(F.sum(F.when(full, most * F.col("size")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("_weight")))).first()
+        if not free or (total - taken) / free == share:
+            target = F.when(full, most * F.col("size")).otherwise(share * F.col("_weight"))
+            return weighed.withColumn("target", target.cast("double")).drop("_weight")
+        share = (total - taken) / free
+        full = share * F.col("_weight") > most * F.col("size")
 
 
 def route(capacity: Sequence[int], members: Sequence[Sequence[int]], quotas: Sequence[int], repeats: int = MAX_REPEATS) -> list[list[int]]:
@@ -90,38 +100,81 @@ def route(capacity: Sequence[int], members: Sequence[Sequence[int]], quotas: Seq
     return [list(uses) for uses in zip(*used)]
 
 
-def plan_mix(docs: DataFrame, targets: Mapping[str | None, float], repeats: int = MAX_REPEATS) -> DataFrame:
+class _Pattern(NamedTuple):
+    pattern: Sequence[str | None]
+    words: int
+    quotas: Sequence[dict[str, int]]
+
+
+def _uses(patterns: DataFrame, targets: DataFrame, repeats: int) -> DataFrame:
+    """How many times each pattern is taken ``whole``, and the words of its next use, ``part``, as ``route`` finds them.
+
+    Patterns that share a source, directly or through others, are solved
+    together in one task, and all others apart, however many sources there are.
+    """
+    first = F.xxhash64(F.get("pattern", F.lit(0)))
+    ends = patterns.select(first.alias("a"), F.explode("pattern").alias("source")).select("a", F.xxhash64("source").alias("b"))
+    groups = connected_components(ends, "a", "b")
+    keyed = patterns.withColumn("node", first).join(groups, "node", "left").withColumn("_group", F.coalesce("root", "node"))
+    wanted = targets.select(F.array("source").alias("_one"), F.round("target").cast("long").alias("quota"))
+    quotas = patterns.select("pattern", F.explode(F.transform("pattern", lambda s: F.array(s))).alias("_one")).join(wanted, "_one")
+    quotas = quotas.groupBy("pattern").agg(F.collect_list(F.struct(F.xxhash64("_one").alias("source"), "quota")).alias("quotas"))
+    dealt = keyed.join(quotas, "pattern").select("_group", "pattern", "words", "quotas").repartition("_group").sortWithinPartitions("_group", "pattern")
+
+    def solve(rows: list[_Pattern]) -> Iterator[tuple[int, int]]:
+        if len(rows) > MAX_PATTERNS:
+            raise ValueError(f"more than {MAX_PATTERNS} sets of sources hang together")
+        quota = {q["source"]: q["quota"] for row in rows for q in row.quotas}
+        place = {source: i for i, source in enumerate(sorted(quota))}
+        members = [[place[q["source"]] for q in row.quotas] for row in rows]
+        words = [row.words for row in rows]
+        for capacity, uses in zip(words, route(words, members, [quota[s] for s in sorted(quota)], repeats)):
+            yield sum(w == capacity for w in uses), next((w for w in uses if 0 < w < capacity), 0)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        out = []
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            some = [_Pattern(*row[1:]) for row in group]
+            out += [(list(row.pattern), *use) for row, use in zip(some, solve(some))]
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=["pattern", "whole", "part"])
+                out = []
+        yield pd.DataFrame(out, columns=["pattern", "whole", "part"])
+
+    return dealt.mapInPandas(run, "pattern array<string>, whole int, part long")
+
+
+def plan_mix(docs: DataFrame, targets: DataFrame, repeats: int = MAX_REPEATS) -> DataFrame:
     """One row per set of sources that says which of its documents are taken, so that every source comes near its target.
 
     ``docs`` has ``size`` (words), ``pattern`` (the sorted sources that the
-    document belongs to) and ``hash`` (see ``seeded_hash``). Documents are added
-    up by pattern; ``route`` then says how many words each pattern gives in its
-    first and further uses. A document is taken ``whole`` times, once more if
-    its hash is at most ``cutoff``, and once more if it is among ``fills``:
-    single documents, the largest first, that fit into what the cut-off leaves.
+    document belongs to) and ``hash`` (see ``seeded_hash``), ``targets`` a
+    ``target`` for each ``source``. Documents are added up by pattern; ``route``
+    then says how many words each pattern gives in its first and further uses. A
+    document is taken ``whole`` times, once more if its hash is at most
+    ``cutoff``, and once more if it is among ``fills``: single documents, the
+    largest first, that fit into what the cut-off leaves.
     """
-    sums = docs.groupBy("pattern").agg(F.sum("size").alias("words")).limit(MAX_PATTERNS + 1).collect()
-    if len(sums) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} different sets of sources")
-    sums.sort(key=lambda r: [(s is None, s or "") for s in r["pattern"]])
-    place = {s: i for i, s in enumerate(targets)}
-    members = [[place[s] for s in r["pattern"] if s in place] for r in sums]
-    uses = route([r["words"] for r in sums], members, [round(t) for t in targets.values()], repeats)
-    shares = [
-        (r["pattern"], sum(w == r["words"] for w in words), next((w for w in words if 0 < w < r["words"]), 0)) for r, words in zip(sums, uses)
-    ]
-    share = docs.sparkSession.createDataFrame(shares, "pattern array<string>, whole int, part long")
-
+    patterns = materialize(docs.groupBy("pattern").agg(F.sum("size").alias("words")))
+    share = materialize(_uses(patterns, targets, repeats))
     in_range = F.shiftright("hash", 63 - RANGE_BITS)
     ranges = docs.groupBy("pattern", in_range.alias("range")).agg(F.sum("size").alias("words")).withColumn("total", F.sum("words").over(_up_to_here("range")))
-    border = ranges.join(F.broadcast(share), "pattern").where("part > 0 and total - words <= part and total > part")
+    border = join_small(ranges, share, "pattern", "range").where("part > 0 and total - words <= part and total > part")
     border = materialize(border.select("pattern", "part", "range", (F.col("total") - F.col("words")).alias("before")))
-    there = docs.join(F.broadcast(border), "pattern").where(in_range == F.col("range"))
+    there = join_small(docs, border, "pattern", "hash").where(in_range == F.col("range"))
     fits = there.withColumn("total", F.col("before") + F.sum("size").over(_up_to_here("hash"))).where("total <= part")
     last = fits.groupBy("pattern").agg(F.max("hash").alias("last"))
     start = F.shiftleft("range", 63 - RANGE_BITS)
     cut = materialize(border.join(last, "pattern", "left").select("pattern", "part", F.coalesce("last", start - 1).alias("cutoff")))
-    return share.select("pattern", "whole").join(cut.drop("part"), "pattern", "left").join(_fills(docs, cut), "pattern", "left")
+    return materialize(share.select("pattern", "whole").join(cut.drop("part"), "pattern", "left").join(_fills(docs, cut), "pattern", "left"))
+
+
+def join_small(many: DataFrame, few: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Join with ``few``, a written table with each ``key`` once: it is broadcast up to a size, and joined by salted keys beyond."""
+    if few.count() <= BROADCAST_ROWS:
+        return many.join(F.broadcast(few), key, how)
+    return join_unique(many, few, key, spread, how)
 
 
 def _up_to_here(order: str) -> WindowSpec:
@@ -131,22 +184,20 @@ def _up_to_here(order: str) -> WindowSpec:
 def _fills(docs: DataFrame, cut: DataFrame) -> DataFrame:
     """For each pattern, ``fills``: hashes of documents above the cut-off that fit into what it leaves.
 
-    Two candidates for each range of sizes, a tenth wide, are enough to come close.
+    Two candidates for each range of sizes, a tenth wide, are enough to come
+    close; a pattern has some hundred of them at most.
     """
-    known = docs.where("size > 0").join(F.broadcast(cut), "pattern")
-    taken = known.groupBy("pattern").agg((F.first("part") - F.sum(F.when(F.col("hash") <= F.col("cutoff"), F.col("size")).otherwise(0))).alias("gap"))
-    gap = {tuple(r["pattern"]): r["gap"] for r in taken.collect()}
+    known = join_small(docs.where("size > 0"), cut, "pattern", "hash")
+    gap = F.first("part") - F.sum(F.when(F.col("hash") <= F.col("cutoff"), F.col("size")).otherwise(0))
+    gaps = known.groupBy("pattern").agg(gap.alias("gap"))
     step = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(1.1)))
-    some = F.struct("hash", "size")
-    pairs = known.where("hash > cutoff").groupBy("pattern", step.alias("step")).agg(F.min(some).alias("a"), F.max(some).alias("b")).collect()
-    fills: dict[tuple[str | None, ...], list[int]] = {}
-    for row in sorted(pairs, key=lambda r: -r["step"]):
-        pattern = tuple(row["pattern"])
-        for hash_, size in sorted({tuple(row["a"]), tuple(row["b"])}):
-            if size <= gap[pattern]:
-                gap[pattern] -= size
-                fills.setdefault(pattern, []).append(hash_)
-    return docs.sparkSession.createDataFrame([(list(p), f) for p, f in fills.items()], "pattern array<string>, fills array<long>")
+    some = F.struct(F.col("size"), F.col("hash"))
+    ends = known.where("hash > cutoff").groupBy("pattern", step.alias("step")).agg(F.array_distinct(F.array(F.min(some), F.max(some))).alias("some"))
+    tried = ends.groupBy("pattern").agg(F.reverse(F.array_sort(F.flatten(F.collect_list("some")))).alias("some"))
+    none = F.array().cast("array<bigint>")
+    add = lambda state, doc: F.when(doc["size"] <= state["gap"], F.struct((state["gap"] - doc["size"]).alias("gap"), F.array_append(state["fills"], doc["hash"]).alias("fills"))).otherwise(state)
+    filled = F.aggregate("some", F.struct(F.col("gap"), none.alias("fills")), add, lambda state: state["fills"])
+    return tried.join(gaps, "pattern").select("pattern", filled.alias("fills"))
 
 
 def seeded_hash(id_col: str, seed: int = 1) -> Column:
@@ -156,7 +207,7 @@ def seeded_hash(id_col: str, seed: int = 1) -> Column:
 
 def with_times(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` (as for ``plan_mix``) with ``times``, how often each document is taken; 0 if it has no word."""
-    planned = docs.join(F.broadcast(plan), "pattern", "left")
+    planned = join_small(docs, plan, "pattern", "hash", "left")
     extra = F.coalesce(F.col("hash") <= F.col("cutoff"), F.lit(False)) | F.coalesce(F.array_contains("fills", F.col("hash")), F.lit(False))
     times = F.when(F.col("size") > 0, F.coalesce("whole", F.lit(0)) + extra.cast("int")).otherwise(0)
     return planned.withColumn("times", times).drop("whole", "cutoff", "fills")
@@ -177,15 +228,11 @@ def _by_source(docs: DataFrame, id_col: str, text_col: str, source_col: str) ->
 def _source_plan(docs: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """The mix by ``capped_targets`` of documents with one source each, and the size and target of each source."""
     sizes = materialize(docs.select("size", "hash", "pattern"))
-    sums = sizes.groupBy(F.get("pattern", F.lit(0)).alias("source")).agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
-    if len(sums) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} sources")
-    found = {r["source"]: r["size"] for r in sums}
-    if not found:
+    if sizes.isEmpty():
         return None
-    targets = capped_targets(found)
-    table = [([source], size, float(targets[source])) for source, size in found.items()]
-    return plan_mix(sizes, targets), docs.sparkSession.createDataFrame(table, "pattern array<string>, source_size long, target double")
+    targets = capped_targets(sizes.groupBy(F.get("pattern", F.lit(0)).alias("source")).agg(F.sum("size").alias("size")))
+    table = materialize(targets.select("source", F.array("source").alias("pattern"), F.col("size").alias("source_size"), "target"))
+    return plan_mix(sizes, table), table.drop("source")
 
 
 def mix_by_source(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -201,7 +248,7 @@ def mix_by_source(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     if found is None:
         return rows.select("id", "size", F.col("size").alias("source_size"), F.col("size").cast("double").alias("target"), F.lit(0).alias("times"))
     plan, sources = found
-    return with_times(rows.drop("row"), plan).join(F.broadcast(sources), "pattern").select("id", "size", "source_size", "target", "times")
+    return join_small(with_times(rows.drop("row"), plan), sources, "pattern", "hash").select("id", "size", "source_size", "target", "times")
 
 
 def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:

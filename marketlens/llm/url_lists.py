@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.skew import join_unique
+from marketlens.operators.joins import join_unique
 
-_HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+_HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:\[\]]+)"
 _PATH = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/+([^?#]*)"
 _PORT = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(:\d+)(?=[/?#\s]|$)"
 _QUERY = r"^[^?#]*(\?[^#\s]+)"
@@ -24,11 +24,15 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     A rule is a domain, which covers its subdomains, or a domain with the start
     of a path, which covers that host's pages below it. With a port it covers
-    that host at that port only, with a query string that very page.
+    that host at that port only, with a query string that very page. An IPv6
+    address may stand in brackets or not; it is compared as written. A dot after
+    a domain counts for nothing.
     """
     rule = F.regexp_replace(F.regexp_replace(F.trim("rule"), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", ""), r"^([^?]*?)/+(\?|$)", "$1$2")
-    host = F.lower(F.regexp_extract(rule, "^[^/?]*", 0))
-    rules = entries.dropna(subset=["list", "rule", "listed", "at"]).select("list", F.concat(host, F.substr(rule, F.length(host) + 1)).alias("rule"), "listed", "at")
+    given = F.regexp_extract(rule, "^[^/?]*", 0)
+    host = F.regexp_replace(F.lower(given), r"\.(?=$|:\d+$)", "")
+    host = F.regexp_replace(host, r"^((?:[0-9a-f]*:){2,}[0-9a-f.]*)$", r"[$1]")
+    rules = entries.dropna(subset=["list", "rule", "listed", "at"]).select("list", F.concat(host, F.substr(rule, F.length(given) + 1)).alias("rule"), "listed", "at")
     dated = rules.groupBy("list", "rule", "at").agg(F.bool_or("listed").alias("listed"))
     until = F.lead("at").over(Window.partitionBy("list", "rule").orderBy("at"))
     spans = dated.withColumn("until", until).where("listed")
@@ -39,7 +43,7 @@ def url_rules(url: Column) -> Column:
     """Every rule that would cover ``url``: its host, all parent domains, and the host with each start of its path and with its query, all also with its port."""
     host = F.regexp_replace(F.lower(F.regexp_extract(url, _HOST, 1)), r"\.$", "")
     labels = F.split(host, r"\.")
-    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    domains = F.when(host.startswith("["), F.array(host)).otherwise(F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), ".")))
     steps = F.array_remove(F.split(F.regexp_extract(url, _PATH, 1), "/"), "")
     paths = F.transform(steps, lambda _, i: F.concat(F.lit("/"), F.array_join(F.slice(steps, 1, i + 1), "/")))
     port, query = F.regexp_extract(url, _PORT, 1), F.regexp_extract(url, _QUERY, 1)

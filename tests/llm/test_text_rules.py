@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from datetime import datetime
+from urllib.parse import urlsplit
 
 import pytest
 import regex
@@ -54,6 +55,19 @@ def test_secret_spans(spark):
     assert found[4] == [("entropy", "zQ8vK2mX9pL4nR7tB1wY6cD3")]
 
 
+def test_base_secrets_equal_a_plain_search(spark):
+    rng = random.Random(7)
+    parts = ["password", "API_key", "apikey", "token", "Secret", "=", ":", " ", '"', "'", "abc", "abcdef1", "AKIA", "A1B2C3D4E5F6G7H8", "0f" * 12, "9", "é", "\n", "."]  # made-up credentials
+    texts = ["".join(rng.choice(parts) for _ in range(30)) for _ in range(1_500)]
+    kinds = {
+        "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 1, 6),
+        "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20), "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
+    }
+    want = {i: {(*m.span(), k) for k, (p, group, least) in kinds.items() for m in p.finditer(t) if len(m[group]) >= least} for i, t in enumerate(texts)}
+    rows = secret_spans.secret_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: {(s.start, s.end, s.kind) for s in r.spans if s.kind in kinds} for r in rows} == want
+
+
 def test_random_keys_of_every_class_are_found(spark):
     rng = random.Random(4)  # made-up keys
     lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -144,11 +158,54 @@ def test_route_repeats_as_little_as_possible():
     assert mixing.route([10, 10], [[0, 1], [0]], [10, 10]) == [[10, 0, 0], [10, 0, 0]]
 
 
-def test_targets_stop_at_three_times_the_size():
-    targets = mixing.capped_targets({"a": 10, "b": 100, "c": 50, None: 5})
+def _cheapest(capacity, members, quotas):
+    """The most words that can flow, and the least number of repeated ones, by trying all ways word by word."""
+    states = {tuple(quotas): 0}
+    for pattern, sources in zip(capacity, members):
+        for use in range(3):
+            for _ in range(pattern):
+                for left, cost in list(states.items()):
+                    for s in sources:
+                        if left[s]:
+                            after = (*left[:s], left[s] - 1, *left[s + 1 :])
+                            states[after] = min(states.get(after, 10**9), cost + 10**use)
+    least = min(map(sum, states))
+    return sum(quotas) - least, min(cost for left, cost in states.items() if sum(left) == least)
+
+
+def test_route_equals_an_exhaustive_search():
+    rng = random.Random(6)
+    for _ in range(60):
+        sources = rng.randint(1, 3)
+        members = [sorted(rng.sample(range(sources), rng.randint(1, sources))) for _ in range(rng.randint(1, 3))]
+        capacity, quotas = [rng.randint(1, 3) for _ in members], [rng.randint(0, 5) for _ in range(sources)]
+        uses = mixing.route(capacity, members, quotas)
+        found = sum(map(sum, uses)), sum(w * 10**use for row in uses for use, w in enumerate(row))
+        assert found == _cheapest(capacity, members, quotas), (capacity, members, quotas)
+
+
+def test_targets_stop_at_three_times_the_size(spark):
+    sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 50), (None, 5)], "source string, size long")
+    targets = {r.source: r.target for r in mixing.capped_targets(sizes).collect()}
     assert targets == pytest.approx({"a": 30, "b": 80, "c": 40, None: 15})
 
 
+def test_shared_documents_serve_both_sources(spark):
+    rows = [(1, i, p) for i, p in enumerate([["a"], ["a", "b"], ["a", "b"], ["b"], ["c"]] * 40)]
+    docs = spark.createDataFrame(rows, "size long, hash long, pattern array<string>").withColumn("hash", F.shiftrightunsigned(F.xxhash64("hash"), 1))
+    targets = spark.createDataFrame([("a", 100.0), ("b", 60.0), ("c", 100.0)], "source string, target double")
+    times = mixing.with_times(docs, mixing.plan_mix(docs, targets)).groupBy("pattern").agg(F.sum("times").alias("n")).collect()
+    assert {tuple(r.pattern): r.n for r in times} == {("a",): 40, ("a", "b"): 80, ("b",): 40, ("c",): 100}
+
+
+def test_any_number_of_sources_meets_its_targets(spark):
+    n = F.col("id")
+    docs = spark.range(360_000).select(n.alias("doc_id"), F.when(n % 3 == 0, "w w").otherwise("w w w").alias("text"), F.format_string("s%06d", (n % 120_000)).alias("source"))
+    found = mixing.mix_by_source(docs).groupBy("source_size", "target").agg(F.count("*").alias("rows"), F.sum(F.col("size") * F.col("times")).alias("taken")).collect()
+    assert sum(r.rows for r in found) == 360_000 and len(found) == 3
+    assert all(abs(r["taken"] / (r.rows / 3) - r.target) <= 3 for r in found)
+
+
 def test_mix_comes_near_targets_and_repeats(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(1, 40), rng.choice(["a", "b", "c", None])) for i in range(600)] + [(700, None, "a"), (701, "", "b"), (5, "w", "a")]
@@ -194,6 +251,42 @@ def test_lists_count_only_while_active(spark):
     assert all(r.blocked == bool(r.lists) for r in rows.values())
 
 
+def test_lists_of_addresses_and_dotted_domains(spark):
+    rules = ["[2001:DB8::1]", "2001:db8::2", "[2001:db8::3]:81", "dotted.test.", "dotted2.test.:81", "10.0.0.1"]
+    entries = spark.createDataFrame([(rule, rule, True, datetime(2024, 1, 1)) for rule in rules], "list string, rule string, listed boolean, at timestamp")
+    cases = {
+        "http://[2001:db8::1]/x": 1, "http://[2001:db8::1]:8080/x": 1, "http://[2001:DB8::2]": 1, "http://[2001:db8::3]:81/": 1, "http://[2001:db8::3]/": 0,
+        "http://[2001:db8::4]/": 0, "http://www.dotted.test/": 1, "http://dotted.test.:80/": 1, "http://dotted2.test:81/": 1, "http://dotted2.test./": 0, "http://10.0.0.1/a": 1,
+    }
+    captures = spark.createDataFrame([(url, datetime(2024, 1, 2)) for url in cases], "url string, fetched_at timestamp")
+    assert {r.url: len(r.lists) for r in url_lists.listed_captures(captures, entries).collect()} == cases
+
+
+def _plainly_listed(url, at, entries):
+    """The lists that cover a URL, entry by entry: the last entry of each list and rule up to the moment decides."""
+    parts, found = urlsplit(url), set()
+    for name, rule in {(e[0], e[1]) for e in entries}:
+        before = [(e[3], e[2]) for e in entries if e[:2] == (name, rule) and e[3] <= at]
+        host, _, path = rule.partition("/")
+        covers = parts.path == f"/{path}" or parts.path.startswith(f"/{path}/") if path else True
+        same = parts.hostname == host or not path and parts.hostname.endswith(f".{host}")
+        if before and max(before)[1] and covers and same:
+            found.add(name)
+    return sorted(found)
+
+
+def test_lists_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    hosts, day = ["a.test", "b.a.test", "c.b.a.test", "test", "other.org"], lambda: datetime(2024, 1, rng.randint(1, 28))
+    place = lambda: rng.choice(hosts) + rng.choice(["", "/x", "/x/y", "/xy"])
+    entries = [(rng.choice("pqr"), place(), rng.random() < 0.6, day()) for _ in range(150)]
+    cases = [(i, f"https://{place()}", day()) for i in range(400)]
+    captures = spark.createDataFrame(cases, "id long, url string, fetched_at timestamp")
+    found = url_lists.listed_captures(captures, spark.createDataFrame(entries, "list string, rule string, listed boolean, at timestamp"))
+    assert {r.id: r.lists for r in found.collect()} == {i: _plainly_listed(url, at, entries) for i, url, at in cases}
+    assert url_lists.listed_captures(captures.limit(0), spark.createDataFrame(entries, "list string, rule string, listed boolean, at timestamp")).isEmpty()
+
+
 def test_lists_of_full_urls(spark):
     entries = spark.createDataFrame([(rule, rule, True, datetime(2024, 1, 1)) for rule in ("Host.test:8080", "http://page.test/a/?id=B", "both.test:81/x?q")], "list string, rule string, listed boolean, at timestamp")
     cases = {
