@@ -28,7 +28,7 @@ KINDS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     # A match starts at the first of several titles, so that a long row of them is read once.
-    "name": rf"(?<![\p{{L}}\p{{M}}])(?<!(?<![\p{{L}}\p{{M}}]){_ONE_TITLE}){TITLES}{_WORD}(?: {_WORD})*+",
+    "name": rf"(?<![\p{{L}}\p{{M}}])(?={_TITLE})(?<!(?<![\p{{L}}\p{{M}}]){_ONE_TITLE}){TITLES}{_WORD}(?: {_WORD})*+",
 }
 PATTERN = "|".join(KINDS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>")
 #: Alphabets within which a character is replaced. Others, such as separators, stay.
