@@ -2,8 +2,10 @@
 
 Revenue is price + freight of every dated order, per purchase month on a
 gap-free calendar (the series behind the year-over-year view). The forecast
-extends it by a trend and a month-of-year effect; the backtest refits on all
-but the last months and scores the forecast of those against what happened.
+extends it by a trend with a month-of-year effect or by its recent level,
+whichever did better after earlier cut-offs; the backtest refits on all but the
+last months and scores the forecast of those against what happened. The month of
+the latest order may still be incomplete and is left out.
 """
 
 from __future__ import annotations
@@ -18,18 +20,26 @@ from marketlens.operators import backtest_monthly, forecast_level, forecast_mont
 from marketlens.plans.gold import Gold, marketplace
 
 
+def complete_months(g: Gold) -> DataFrame:
+    """Monthly revenue up to the month before the latest order's."""
+    series = with_row(monthly_revenue_frame(g), g.fact_orders.agg(month_start(F.max("order_date")).alias("_latest")))
+    return series.where(F.col("m") < F.col("_latest")).drop("_latest")
+
+
 def revenue_forecast(spark: SparkSession, tables: str | Gold, horizon: int = 6) -> DataFrame:
     """Every month's revenue with its fitted value, then ``horizon`` forecast months with an interval.
 
     Columns: month ('yyyy-MM'), kind ('history' or 'forecast'), revenue
-    (NULL for forecasts), trend, seasonal, predicted, lower, upper.
+    (NULL for forecasts), model ('trend' or 'level'), trend, seasonal, predicted,
+    lower, upper.
     """
-    series = monthly_revenue_frame(marketplace(spark, tables))
+    series = complete_months(marketplace(spark, tables))
     fc = forecast_monthly(series, "m", "revenue", horizon=horizon)
     return fc.select(
         month_str("m").alias("month"),
         "kind",
         F.col("actual").alias("revenue"),
+        "model",
         "trend",
         "seasonal",
         "predicted",
@@ -42,9 +52,10 @@ def revenue_forecast_backtest(spark: SparkSession, tables: str | Gold, holdout:
     """Forecast the last ``holdout`` months from the months before them and score each one.
 
     Columns: month, revenue, predicted, lower, upper, abs_error, pct_error,
-    within_interval.
+    within_interval, model, and recent_mean, the mean of the last three months
+    before the held-out ones as a yardstick.
     """
-    series = monthly_revenue_frame(marketplace(spark, tables))
+    series = complete_months(marketplace(spark, tables))
     bt = backtest_monthly(series, "m", "revenue", holdout=holdout)
     return bt.select(
         month_str("m").alias("month"),
@@ -55,6 +66,8 @@ def revenue_forecast_backtest(spark: SparkSession, tables: str | Gold, holdout:
         "abs_error",
         "pct_error",
         "within_interval",
+        "model",
+        "recent_mean",
     ).orderBy("month")
 
 

@@ -1,7 +1,8 @@
-"""Forecast a monthly series: linear trend plus a month-of-year effect.
+"""Forecast a monthly series by its trend and season or by its recent level, whichever did better before.
 
-The model is fitted with Spark aggregates over the monthly series itself, so
-its input is one row per calendar month however large the tables behind it:
+The level is the mean of the last three months. Which of the two is used is
+decided on the history alone: both forecast the months after each of several
+earlier cut-offs, and the one with the smaller total error wins. The trend model:
 
 * trend: least squares of the value on the month index t (months since the
   first month), slope = covar_pop(t, y) / var_pop(t);
@@ -11,6 +12,11 @@ its input is one row per calendar month however large the tables behind it:
 * interval: predicted ± z · σ, σ the sample deviation of y − predicted over
   the history.
 
+The interval of the level comes from the errors of the same rule within the
+history and widens with the square root of the months ahead. All is fitted with
+Spark aggregates over the monthly series, one row per calendar month however
+large the tables behind it.
+
 Forecasts and lower bounds are floored at 0, since revenue cannot be negative.
 The windows below have no partition key on purpose: they run over the monthly
 series, whose size is bounded by the calendar.
@@ -21,39 +27,78 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.scalars import with_row
 
-def _fit_predict(rows: DataFrame, min_season_years: int, z: float) -> DataFrame:
-    """Fit on the rows with ``_train`` true and predict every row of ``rows`` (m, actual, _train)."""
-    whole = Window.partitionBy()
-    by_moy = Window.partitionBy("_moy")
-    train_t = F.when(F.col("_train"), F.col("t"))
-    train_y = F.when(F.col("_train"), F.col("actual"))
-    slope = F.coalesce(F.try_divide(F.covar_pop(train_t, train_y).over(whole), F.var_pop(train_t).over(whole)), F.lit(0.0))
+
+#: Months whose mean is the recent level.
+LEVEL_MONTHS = 3
+#: Earlier cut-offs on which the models are compared, and the months after each that are forecast.
+CUT_OFFS = 6
+MONTHS_AFTER = 3
+TREND, LEVEL = "trend", "level"
+
+
+def _fit_predict(rows: DataFrame, min_season_years: int, z: float, by: tuple[str, ...] = ()) -> DataFrame:
+    """Fit both models on the rows with ``_train`` true and predict every row of ``rows`` (m, actual, _train).
+
+    With ``by``, each of its values is a series of its own. The structs ``trend_model``
+    and ``level_model`` hold trend, seasonal, predicted, lower and upper.
+    """
+    whole, by_moy = Window.partitionBy(*by), Window.partitionBy(*by, "_moy")
+    train = lambda c: F.when(F.col("_train"), F.col(c))
+    slope = F.coalesce(F.try_divide(F.covar_pop(train("t"), train("actual")).over(whole), F.var_pop(train("t")).over(whole)), F.lit(0.0))
     fitted = (
         rows.withColumn("t", F.months_between("m", F.min("m").over(whole)).cast("int"))
-        .withColumn("_slope", slope)
-        .withColumn("trend", F.avg(train_y).over(whole) + F.col("_slope") * (F.col("t") - F.avg(train_t).over(whole)))
+        .withColumn("_trend", F.avg(train("actual")).over(whole) + slope * (F.col("t") - F.avg(train("t")).over(whole)))
         .withColumn("_moy", F.month("m"))
     )
-    resid = F.when(F.col("_train"), F.col("actual") - F.col("trend"))
+    resid = F.when(F.col("_train"), F.col("actual") - F.col("_trend"))
     fitted = fitted.withColumn(
-        "seasonal",
+        "_seasonal",
         F.when(F.count(resid).over(by_moy) >= min_season_years, F.avg(resid).over(by_moy)).otherwise(F.lit(0.0)),
-    ).withColumn("_pred", F.col("trend") + F.col("seasonal"))
+    ).withColumn("_pred", F.col("_trend") + F.col("_seasonal"))
     error = F.when(F.col("_train"), F.col("actual") - F.col("_pred"))
-    fitted = fitted.withColumn("_sigma", F.coalesce(F.stddev_samp(error).over(whole), F.lit(0.0)))
+    spread = z * F.coalesce(F.stddev_samp(error).over(whole), F.lit(0.0))
+
+    before = Window.partitionBy(*by).orderBy("m").rowsBetween(-LEVEL_MONTHS, -1)
+    fitted = fitted.withColumn("_ahead", F.col("t") - F.max(train("t")).over(whole)).withColumn("_before", F.when(F.col("_train"), F.avg("actual").over(before)))
+    recent = F.avg(F.when(F.col("_ahead").between(1 - LEVEL_MONTHS, 0), F.col("actual"))).over(whole)
+    off = F.sqrt(F.avg((F.col("actual") - F.col("_before")) ** 2).over(whole))
+    level_spread = z * F.coalesce(off, F.lit(0.0)) * F.sqrt(F.greatest(F.col("_ahead"), F.lit(1)))
+
+    def model(trend: Column, seasonal: Column, around: Column) -> Column:
+        value, floor = trend + seasonal, F.lit(0.0)
+        parts = {"trend": trend, "seasonal": seasonal, "predicted": F.greatest(value, floor), "lower": F.greatest(value - around, floor), "upper": F.greatest(value + around, floor)}
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
+
     return fitted.select(
-        "m",
-        "actual",
-        "_train",
-        "trend",
-        "seasonal",
-        F.greatest(F.col("_pred"), F.lit(0.0)).alias("predicted"),
-        F.greatest(F.col("_pred") - z * F.col("_sigma"), F.lit(0.0)).alias("lower"),
-        F.greatest(F.col("_pred") + z * F.col("_sigma"), F.lit(0.0)).alias("upper"),
+        *by, "m", "actual", "_train",
+        model(F.col("_trend"), F.col("_seasonal"), spread).alias("trend_model"),
+        model(F.coalesce("_before", recent), F.lit(0.0), level_spread).alias("level_model"),
     )
 
 
+def better_model(history: DataFrame, min_season_years: int, z: float) -> DataFrame:
+    """One row with ``model``, the name of the one that forecast better after earlier cut-offs of ``history`` (m, actual)."""
+    dated = history.withColumn("_end", F.max("m").over(Window.partitionBy()))
+    cut = F.explode(F.array(*[F.add_months("_end", -k) for k in range(1, CUT_OFFS + 1)]))
+    rows = dated.select("m", "actual", cut.alias("_cut")).where(F.col("m") <= F.add_months("_cut", MONTHS_AFTER)).withColumn("_train", F.col("m") <= F.col("_cut"))
+    tried = _fit_predict(rows, min_season_years, z, ("_cut",)).where(~F.col("_train"))
+    off = lambda model: F.sum(F.abs(F.col("actual") - F.col(f"{model}.predicted")))
+    return tried.agg(F.when(off("trend_model") < off("level_model"), TREND).otherwise(LEVEL).alias("model"))
+
+
+def _chosen(rows: DataFrame, model: str | None, min_season_years: int, z: float) -> DataFrame:
+    """The predictions of ``model``, or of the better one, for every row of ``rows``, with its name."""
+    found = _fit_predict(rows, min_season_years, z)
+    if model is None:
+        found = with_row(found, better_model(rows.where("_train").select("m", "actual"), min_season_years, z))
+    else:
+        found = found.withColumn("model", F.lit(model))
+    use = F.when(F.col("model") == TREND, F.col("trend_model")).otherwise(F.col("level_model"))
+    return found.withColumn("_use", use).select("m", "actual", "_train", "model", "_use.*", F.col("level_model.predicted").alias("recent_mean"))
+
+
 def forecast_monthly(
     series: DataFrame,
     month_col: str = "m",
@@ -61,12 +106,13 @@ def forecast_monthly(
     horizon: int = 6,
     min_season_years: int = 2,
     z: float = 1.96,
+    model: str | None = None,
 ) -> DataFrame:
     """History and ``horizon`` future months of a gap-free monthly series, with fit and forecast.
 
     Columns: m (first of month), kind ('history' or 'forecast'), actual (NULL
-    for forecasts), trend, seasonal, predicted, lower, upper. The future
-    months are generated from the last month's row, so the series is read once.
+    for forecasts), model, trend, seasonal, predicted, lower, upper. ``model`` is
+    'trend' or 'level'; by default the better one on earlier cut-offs.
     """
     whole = Window.partitionBy()
     hist = series.select(F.col(month_col).alias("m"), F.col(value_col).cast("double").alias("actual")).where(
@@ -78,11 +124,12 @@ def forecast_monthly(
         F.when(F.col("_k") == 0, F.col("actual")).alias("actual"),
         (F.col("_k") == 0).alias("_train"),
     )
-    out = _fit_predict(rows, min_season_years, z)
+    out = _chosen(rows, model, min_season_years, z)
     return out.select(
         "m",
         F.when(F.col("_train"), F.lit("history")).otherwise(F.lit("forecast")).alias("kind"),
         "actual",
+        "model",
         "trend",
         "seasonal",
         "predicted",
@@ -98,18 +145,21 @@ def backtest_monthly(
     holdout: int = 6,
     min_season_years: int = 2,
     z: float = 1.96,
+    model: str | None = None,
 ) -> DataFrame:
     """Fit on all but the last ``holdout`` months, forecast them, and score against the actuals.
 
     Columns: m, actual, predicted, lower, upper, abs_error, pct_error (NULL
-    when the actual is 0) and within_interval.
+    when the actual is 0), within_interval, model and recent_mean, the forecast
+    by the recent level as a yardstick. The held-out months have no part in the
+    choice of the model.
     """
     whole = Window.partitionBy()
     rows = series.select(F.col(month_col).alias("m"), F.col(value_col).cast("double").alias("actual")).where(
         F.col("m").isNotNull()
     )
     rows = rows.withColumn("_train", F.col("m") <= F.add_months(F.max("m").over(whole), -holdout))
-    scored = _fit_predict(rows, min_season_years, z).where(~F.col("_train"))
+    scored = _chosen(rows, model, min_season_years, z).where(~F.col("_train"))
     err = F.abs(F.col("actual") - F.col("predicted"))
     return scored.select(
         "m",
@@ -120,6 +170,8 @@ def backtest_monthly(
         err.alias("abs_error"),
         F.try_divide(err, F.nullif(F.abs(F.col("actual")), F.lit(0.0))).alias("pct_error"),
         F.col("actual").between(F.col("lower"), F.col("upper")).alias("within_interval"),
+        "model",
+        "recent_mean",
     )
 
 
