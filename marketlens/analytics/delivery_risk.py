@@ -55,7 +55,8 @@ def late_delivery_risk(spark: SparkSession, tables: str | Gold, cutoff: str | No
     weights = with_row(counts, base).select("trait", "value", (odds - F.log(share / (1 - share))).alias("weight"))
 
     scored = orders.where("order_date >= cutoff").select("order_id", "late", "traits")
-    sums = scored.select("order_id", F.inline("traits")).join(weights, ["trait", "value"]).groupBy("order_id").agg(F.sum("weight").alias("weight"))
+    # The traits have a few hundred values in all: days, weekdays, states and small numbers.
+    sums = scored.select("order_id", F.inline("traits")).join(F.broadcast(weights), ["trait", "value"]).groupBy("order_id").agg(F.sum("weight").alias("weight"))
     logit = F.log(share / (1 - share)) + F.coalesce("weight", F.lit(0.0))
     risk = F.when(F.col("past_orders") > 0, 1 / (1 + F.exp(-logit)))
     return with_row(scored.drop("traits").join(sums, "order_id", "left"), base).select("order_id", "late", risk.alias("late_risk"))

@@ -352,7 +352,8 @@ def category_cyclicality(spark: SparkSession, tables: str | Gold) -> DataFrame:
         .where(F.col("order_date").isNotNull())
         .join(g.dim_products.select("product_id", "product_category_name"), "product_id")
     )
-    cm = items.groupBy("product_category_name", month_start("order_date").alias("m")).agg(F.sum("revenue").alias("x"))
+    # Read four times; one row per category and month.
+    cm = materialize(items.groupBy("product_category_name", month_start("order_date").alias("m")).agg(F.sum("revenue").alias("x")))
     month_tot = cm.groupBy("m").agg(F.sum("x").alias("t"))
     months = month_spine(month_tot, "m").agg(F.count(F.lit(1)).alias("_M"))
     glob = with_row(month_tot.agg(F.sum("t").alias("_St"), F.sum(F.col("t") * F.col("t")).alias("_Stt")), months)
@@ -404,12 +405,11 @@ def price_point_clustering(spark: SparkSession, tables: str | Gold) -> DataFrame
     items = g.fact_order_items.where(F.col("price").isNotNull()).withColumn(
         "cents", F.pmod((F.col("price") * 100).cast("bigint"), F.lit(100)).cast("int")
     )
-    agg = items.groupBy("cents").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("seller_id").alias("sellers"),
-        F.count_distinct("order_id").alias("orders"),
-    )
+    # Several distinct counts in one aggregate would copy every row for each; each id has at most 100 rows here.
+    agg = items.groupBy("cents").agg(F.count(F.lit(1)).alias("items"))
+    for name, key in (("products", "product_id"), ("sellers", "seller_id"), ("orders", "order_id")):
+        distinct = items.select("cents", key).distinct().groupBy("cents").agg(F.count(key).alias(name))
+        agg = agg.join(F.broadcast(distinct), "cents")
     return agg.withColumn("items_pct", pct(F.col("items"), F.sum("items").over(Window.partitionBy())))
 
 
