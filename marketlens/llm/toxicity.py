@@ -211,7 +211,8 @@ def _telling_clues(texts: DataFrame, sizes: dict[int, int]) -> list[str]:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 seen[toxic].update({c for w in set(_WORD.findall(text)) for c in clues_of(w)})
             for toxic, found in enumerate(seen):
-                yield pd.DataFrame({"clue": list(found), "clean": 0 if toxic else list(found.values()), "toxic": list(found.values()) if toxic else 0})
+                if found:  # pandas takes an empty list for numbers, which are no clues
+                    yield pd.DataFrame({"clue": list(found), "clean": 0 if toxic else list(found.values()), "toxic": list(found.values()) if toxic else 0})
 
     sums = texts.mapInPandas(count, "clue string, clean long, toxic long").groupBy("clue").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     rate = sizes[1] / (sizes[0] + sizes[1])

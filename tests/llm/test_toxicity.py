@@ -44,6 +44,16 @@ def model(spark):
     return fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
 
 
+def test_batches_with_one_kind_of_text_give_the_same_model(spark, model):
+    rows = spark.createDataFrame(_texts(np.random.default_rng(1), 600), "doc_id long, text string, toxic int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        alone = fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert alone.chain.clues == model.chain.clues and alone.weights == model.weights
+
+
 def test_unseen_toxic_texts_are_found_with_their_passages(spark, model):
     rows = [(i, f"{t} {'long ' * 100_000 if i < 2 else ''}", y) for i, t, y in _texts(np.random.default_rng(2), 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
