@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a task remembers; beyond that it starts afresh.
 REMEMBERED = 400_000
-#: Texts that are split, merged or joined together; the lists for more would fill the memory.
-TEXTS = 500
+#: Bytes of texts or ids, about, that are worked on together; the lists for more would fill the memory.
+PART_BYTES = 1 << 21
 
 _NEVER = 1 << 62
 
@@ -171,6 +171,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
+def parts(column: pa.Array) -> Iterator[pa.Array]:
+    """The rows of ``column`` in slices of about ``PART_BYTES`` each, by the mean size of a row."""
+    rows = max(1, len(column) * PART_BYTES // max(column.nbytes, 1))
+    return (column.slice(start, rows) for start in range(0, len(column), rows))
+
+
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with the token ids of ``text_col``, an array of ints, as ``ids_col``.
 
@@ -184,8 +190,8 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(read_ranks(ranks_file.value), pattern)
-        for texts in batches:
-            packed = [p for i in range(0, len(texts), TEXTS) for p in encoder.encode(texts[i : i + TEXTS].to_pylist())]
+        for texts in chain.from_iterable(map(parts, batches)):
+            packed = encoder.encode(texts.to_pylist())
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
 
@@ -206,14 +212,10 @@ def decode(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_c
         tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
         for token, rank in ranks.items():
             tokens[rank] = token
-        for ids in batches:
-            texts: list[bytes | None] = []
-            for start in range(0, len(ids), TEXTS):
-                some = ids.slice(start, TEXTS)
-                parts = tokens[some.flatten().to_numpy(zero_copy_only=False)]
-                ends = np.cumsum([0, *(n or 0 for n in some.value_lengths().to_pylist())])
-                texts += [b"".join(parts[a:b]) if known else None for a, b, known in zip(ends, ends[1:], some.is_valid().to_pylist())]
-            yield pa.array(texts, pa.binary())
+        for ids in chain.from_iterable(map(parts, batches)):
+            found = tokens[ids.flatten().to_numpy(zero_copy_only=False)]
+            ends = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
+            yield pa.array([b"".join(found[a:b]) if known else None for a, b, known in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.binary())
 
     return docs.withColumn(bytes_col, data(F.col(ids_col)))
 

@@ -3,8 +3,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import byte_bpe, token_counts
@@ -65,3 +67,15 @@ def test_empty_tables(docs):
     assert byte_bpe.encode(docs.limit(0), path).count() == 0
     assert token_counts.token_counts(docs.limit(0), token_counts.tokenizer_file()).count() == 0
     assert os.path.exists(path)
+
+
+def test_batches_are_worked_on_in_small_parts(spark):
+    texts = pa.array([None, "", *(f"made-up text {i} " * 1_000 for i in range(600))])
+    found = list(byte_bpe.parts(texts))
+    assert pa.concat_arrays(found).equals(texts) and len(found) > 4
+    assert max(p.nbytes for p in found) < 1.1 * byte_bpe.PART_BYTES
+    assert [len(p) for p in byte_bpe.parts(texts[:2])] == [2] and not list(byte_bpe.parts(texts[:0]))
+    docs = spark.createDataFrame([(t,) for t in texts.to_pylist()], "text string").coalesce(1)
+    path = byte_bpe.ranks_file()
+    wrong = F.coalesce("text", F.lit("")) != F.decode("decoded", "UTF-8")
+    assert byte_bpe.decode(byte_bpe.encode(docs, path), path).where(wrong | F.col("decoded").isNull()).count() == 0
