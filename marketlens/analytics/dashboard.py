@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.analytics import customers, logistics, overview, payments, products, revenue, reviews, sellers
+from marketlens.functions import short_key
 from marketlens.plans.gold import Gold
 from marketlens.plans.versions import current_version
 from marketlens.plans.warehouse import input_tag, published_gold, publish_gold, refresh_silver, warehouse_path
@@ -33,12 +34,20 @@ ANALYSES = {
     sellers.seller_concentration: "top_n",
 }
 RAW_TABLES = ("raw_orders", "raw_customers", "raw_order_items", "raw_order_payments", "raw_order_reviews", "raw_products")
+#: Ids by which the analyses join and count, and which none of them returns.
+INNER_IDS = ("order_id", "customer_id", "customer_unique_id", "product_id")
 VIEWS = ("fact_orders", "dim_customers", "fact_order_items", "fact_payments", "fact_reviews", "dim_products")
 
 
+def with_short_ids(gold: Gold) -> Gold:
+    """The same gold views with ``INNER_IDS`` as short keys, for many analyses that each shuffle them."""
+    short = lambda view: view.withColumns({c: short_key(c) for c in INNER_IDS if c in view.columns})
+    return gold.replaced({name: short(getattr(gold, name)) for name in VIEWS})
+
+
 def dashboard(spark: SparkSession, gold: Gold) -> DataFrame:
     """One row per analysis, row and figure: ``analysis``, ``row_key`` ('all' for a single row), ``metric`` and ``value``."""
-    parts = []
+    gold, parts = with_short_ids(gold), []
     for analysis, key in ANALYSES.items():
         found = analysis(spark, gold)
         figures = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in found.columns if c != key]

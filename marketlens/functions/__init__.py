@@ -11,6 +11,7 @@ from marketlens.functions.columns import (
     month_str,
     pct,
     r2,
+    short_key,
     sum0,
     trim_spaces,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "month_str",
     "pct",
     "r2",
+    "short_key",
     "sum0",
     "trim_spaces",
 ]

@@ -58,7 +58,7 @@ def write_version(spark: SparkSession, layer_path: str, tables: Mapping[str, Dat
     number = int(last[-1].rsplit("/", 1)[1].split("-")[1]) + 1 if last else 1
     version = f"{layer_path}/{_PREFIX}{number:08d}-{uuid4().hex[:12]}"
     for name, df in tables.items():
-        df.write.parquet(f"{version}/{name}")
+        df.write.parquet(f"{version}/{name}", compression="zstd")  # ids hardly shrink with the default
     row_counts(read_version(spark, version, tuple(tables))).coalesce(1).write.parquet(f"{version}/{ROW_COUNTS}")
     return version
 

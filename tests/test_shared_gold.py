@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.analytics import customers, dashboard, delivery_risk, forecast, geography, logistics, overview, payments, products, revenue, reviews, sellers
+from marketlens.functions import short_key
 from marketlens.operators import forecast_level
 from marketlens.plans.gold import gold_from_saved_silver, marketplace
 from marketlens.plans.warehouse import gold_publish, gold_schema, published_gold, silver_refresh, warehouse_path
@@ -88,3 +89,20 @@ def test_late_risk_uses_only_what_was_known(spark, sf001):
     mean = {r.late: r[1] for r in risk.groupBy("late").agg(F.avg("late_risk")).collect()}
     assert mean[True] > mean[False] > 0
     assert delivery_risk.late_delivery_risk(spark, gold, "2000-01-01").where("late_risk is not null").isEmpty()
+
+
+def test_short_keys_are_equal_for_equal_ids_only(spark):
+    digits = "0123456789abcdef" * 2
+    ids = [digits, digits.upper(), digits[1:], digits + "\n", digits + "00", "", "0", "\0" * 15, "é", "xy" * 16]
+    rows = spark.createDataFrame([(i,) for i in [*ids, *ids, None]], "id string").select("id", short_key("id").alias("key")).collect()
+    assert {r.id: r.key is None for r in rows} == {None: True, **dict.fromkeys(ids, False)}
+    assert len({bytes(r.key) for r in rows if r.id is not None}) == len(ids)
+    assert {len(r.key) for r in rows if r.id == digits} == {16}
+
+
+def test_dashboard_moves_ids_as_short_keys(spark, sf0001):
+    short = dashboard.with_short_ids(marketplace(spark, sf0001))
+    for view in dashboard.VIEWS:
+        kinds = dict(getattr(short, view).dtypes)
+        assert {kinds[c] for c in dashboard.INNER_IDS if c in kinds} == {"binary"}
+    assert dict(short.fact_order_items.dtypes)["seller_id"] == "string"
