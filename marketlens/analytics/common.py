Dashboard: join orders with their totals and persons once

Symptom: dashboard_from_saved_gold read the saved orders, items and customers anew for each of its analyses and repeated the same joins.
Evidence: over 0.09 GB of raw tables it read 16.0 million rows, shuffled 600 MB written and 677 MB read, and used 890 JVM CPU seconds a GB in tasks; scans of orders, items and customers for per-order totals and persons stood behind most of them.
Fix: order_facts holds every order with its item totals and its person. The dashboard computes it once and its analyses read that; a single analysis still joins only what it needs. The overall repeat purchase rate is summed from its cohorts instead of reading all persons again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 1052 s, shuffle 6.03 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.51 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 287 -> 287 MB; at 6 GB of input CPU 5168 -> 3829 s, shuffle 36.25 -> 32.30 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 15.11 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1411 -> 962 s, shuffle 5.96 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.49 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 287 -> 287 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import day_delay
+from marketlens.operators.materialize import materialize
 from marketlens.plans.gold import Gold
 from marketlens.schemas import REVENUE_STATUSES
 
@@ -55,9 +56,33 @@ def on_time() -> Column:
     )
 
 
-def revenue_orders(g: Gold, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
-    """fact_orders rows whose clean status is one of ``statuses``."""
-    return g.fact_orders.where(F.col("order_status").isin(list(statuses)))
+def persons(g: Gold) -> DataFrame:
+    """customer_id → customer_unique_id and state, for orders to find their person."""
+    return g.dim_customers.select("customer_id", "customer_unique_id", "customer_state")
+
+
+def order_facts(g: Gold, *, person: bool = False, totals: bool = False) -> DataFrame:
+    """Every order, with its ``persons`` columns and its ``order_totals`` columns if asked for.
+
+    They are NULL for an order without a customer row or without items. A gold
+    from ``with_order_facts`` has them at hand, and nothing is joined.
+    """
+    if g.order_facts is not None:
+        return g.order_facts
+    orders = g.fact_orders
+    if totals:
+        orders = orders.join(order_totals(g), "order_id", "left")
+    return orders.join(persons(g), "customer_id", "left") if person else orders
+
+
+def with_order_facts(g: Gold) -> Gold:
+    """The same gold with ``order_facts`` computed once, for jobs of many analyses that read them."""
+    return g.replaced({"order_facts": materialize(order_facts(g, person=True, totals=True))})
+
+
+def revenue_orders(g: Gold, statuses: Sequence[str] = REVENUE_STATUSES, **facts: bool) -> DataFrame:
+    """``order_facts`` of the orders whose clean status is one of ``statuses``."""
+    return order_facts(g, **facts).where(F.col("order_status").isin(list(statuses)))
 
 
 def revenue_items(g: Gold, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
@@ -66,11 +91,6 @@ def revenue_items(g: Gold, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFr
     return g.fact_order_items.join(orders, "order_id").withColumn("revenue", item_revenue())
 
 
-def persons(g: Gold) -> DataFrame:
-    """customer_id → customer_unique_id and state, for orders to find their person."""
-    return g.dim_customers.select("customer_id", "customer_unique_id", "customer_state")
-
-
 def money(c: str | Column) -> Column:
     """Cast an exact money value to double for output."""
     return (F.col(c) if isinstance(c, str) else c).cast("double")

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.analytics.common import labels, money, order_totals, persons, revenue_items, revenue_orders
+from marketlens.analytics.common import labels, money, order_facts, order_totals, persons, revenue_items, revenue_orders
 from marketlens.analytics.overview import share_of_total
 from marketlens.analytics.revenue import customer_types_frame
-from marketlens.functions import month_start, month_str, pct
+from marketlens.functions import month_start, month_str, pct, sum0
 from marketlens.operators import cut_point_score, quantile_columns, quantile_row, ranked_running_total
 from marketlens.operators.materialize import materialize
 from marketlens.operators.scalars import with_row
@@ -23,21 +23,18 @@ from marketlens.plans.gold import GOLD_SQL_WITH, Gold, marketplace
 def new_customers_sellers(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Persons and sellers first seen in each purchase month (dated orders only)."""
     g = marketplace(spark, tables)
-    dated = g.fact_orders.where(F.col("order_date").isNotNull()).select(
-        "order_id", "customer_id", month_start("order_date").alias("m")
-    )
+    dated = order_facts(g).where(F.col("order_date").isNotNull()).select("order_id", month_start("order_date").alias("m"))
     first_person = (
-        dated.join(persons(g).select("customer_id", "customer_unique_id"), "customer_id")
-        .where(F.col("customer_unique_id").isNotNull())
+        _dated_person_orders(g)
         .groupBy("customer_unique_id")
-        .agg(F.min("m").alias("m"))
+        .agg(F.min(month_start("order_date")).alias("m"))
         .groupBy("m")
         .agg(F.count(F.lit(1)).alias("new_customers"))
     )
     first_seller = (
         g.fact_order_items.where(F.col("seller_id").isNotNull())
         .select("order_id", "seller_id")
-        .join(dated.select("order_id", "m"), "order_id")
+        .join(dated, "order_id")
         .groupBy("seller_id")
         .agg(F.min("m").alias("m"))
         .groupBy("m")
@@ -147,10 +144,9 @@ SELECT customer_unique_id, CAST(revenue AS DOUBLE) AS revenue, person_rank,
 def _dated_person_orders(g: Gold) -> DataFrame:
     """Dated orders of every status with a known person."""
     return (
-        g.fact_orders.where(F.col("order_date").isNotNull())
-        .select("order_id", "customer_id", "order_date")
-        .join(persons(g).select("customer_id", "customer_unique_id"), "customer_id")
-        .where(F.col("customer_unique_id").isNotNull())
+        order_facts(g, person=True)
+        .where(F.col("order_date").isNotNull() & F.col("customer_unique_id").isNotNull())
+        .select("order_id", "customer_unique_id", "order_date")
     )
 
 
@@ -160,9 +156,12 @@ def repeat_purchase_rate(spark: SparkSession, tables: str | Gold) -> DataFrame:
     per_person = _dated_person_orders(g).groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(month_start("order_date")).alias("m")
     )
-    measures = [F.count(F.lit(1)).alias("persons"), F.count_if(F.col("n") >= 2).alias("repeat_persons")]
-    by_cohort = per_person.groupBy(month_str("m").alias("cohort")).agg(*measures)
-    overall = per_person.agg(*measures).select(F.lit("all").alias("cohort"), "persons", "repeat_persons")
+    by_cohort = per_person.groupBy(month_str("m").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if(F.col("n") >= 2).alias("repeat_persons")
+    )
+    overall = by_cohort.agg(sum0("persons").alias("persons"), sum0("repeat_persons").alias("repeat_persons")).select(
+        F.lit("all").alias("cohort"), "persons", "repeat_persons"
+    )
     return by_cohort.unionByName(overall).select(
         "cohort", "persons", "repeat_persons", pct("repeat_persons", "persons").alias("repeat_rate_pct")
     )

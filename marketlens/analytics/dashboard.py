@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.analytics import customers, logistics, overview, payments, products, revenue, reviews, sellers
+from marketlens.analytics.common import with_order_facts
 from marketlens.functions import short_key
 from marketlens.plans.gold import Gold
 from marketlens.plans.versions import current_version
@@ -47,7 +48,7 @@ def with_short_ids(gold: Gold) -> Gold:
 
 def dashboard(spark: SparkSession, gold: Gold) -> DataFrame:
     """One row per analysis, row and figure: ``analysis``, ``row_key`` ('all' for a single row), ``metric`` and ``value``."""
-    gold, parts = with_short_ids(gold), []
+    gold, parts = with_order_facts(with_short_ids(gold)), []
     for analysis, key in ANALYSES.items():
         found = analysis(spark, gold)
         figures = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in found.columns if c != key]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.analytics.common import (
     money,
     on_time,
+    order_facts,
     order_scores,
     order_totals,
     revenue_orders,
@@ -169,9 +170,7 @@ def growth_pct(value: str) -> F.Column:
 def monthly_growth(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Month-over-month growth of revenue (price + freight) and orders, against the previous month present."""
     g = marketplace(spark, tables)
-    per_order = g.fact_orders.where(F.col("order_date").isNotNull()).join(
-        order_totals(g).select("order_id", "goods", "freight"), "order_id", "left"
-    )
+    per_order = order_facts(g, totals=True).where(F.col("order_date").isNotNull())
     monthly = per_order.groupBy(month_str("order_date").alias("month")).agg(
         money(F.coalesce(F.sum("goods"), F.lit(0)) + F.coalesce(F.sum("freight"), F.lit(0))).alias(
             "total_revenue"
@@ -369,13 +368,11 @@ SELECT customer_segment, orders, round_even(100.0 * orders / nullif(t, 0), 2) AS
 def scorecard(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Executive KPIs at the right grain: each fact is reduced to the order before they meet."""
     g = marketplace(spark, tables)
-    totals = order_totals(g).select("order_id", "revenue")
-    rev = revenue_orders(g).select("order_id").join(totals, "order_id").agg(
+    rev = revenue_orders(g, totals=True).where(F.col("item_rows").isNotNull()).agg(
         money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
         F.count(F.lit(1)).alias("revenue_orders"),
     )
-    orders = g.fact_orders.join(g.dim_customers.select("customer_id", "customer_unique_id"), "customer_id", "left")
-    base = orders.agg(
+    base = order_facts(g, person=True).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("customer_unique_id").alias("persons"),
         pct(F.count_if(on_time()), F.count("order_delivered_customer_date")).alias("on_time_pct"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.analytics.common import labels, money, order_totals, persons
+from marketlens.analytics.common import labels, money, order_facts, order_totals, persons
 from marketlens.analytics.overview import _metrics, share_of_total
 from marketlens.functions import month_start, month_str, pct, r2
 from marketlens.operators import iqr_flag, month_spine, quantile_row, ranked_running_total, zscore_flag
@@ -38,9 +38,7 @@ def monthly_revenue_frame(g: Gold) -> DataFrame:
 
     Items are totalled per order before the join, so the join is one-to-one.
     """
-    dated = g.fact_orders.where(F.col("order_date").isNotNull()).join(
-        order_totals(g).select("order_id", "revenue"), "order_id", "left"
-    )
+    dated = order_facts(g, totals=True).where(F.col("order_date").isNotNull())
     monthly = dated.groupBy(month_start("order_date").alias("m")).agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")
     )
@@ -88,12 +86,7 @@ FROM s"""
 def revenue_by_state(spark: SparkSession, tables: str | Gold) -> DataFrame:
     """Revenue (price + freight), orders and distinct persons per customer state."""
     g = marketplace(spark, tables)
-    o = (
-        g.fact_orders.select("order_id", "customer_id")
-        .join(order_totals(g).select("order_id", "revenue"), "order_id", "left")
-        .join(persons(g), "customer_id")
-        .where(F.col("customer_state").isNotNull())
-    )
+    o = order_facts(g, person=True, totals=True).where(F.col("customer_state").isNotNull())
     return o.groupBy("customer_state").agg(
         r2(money(F.coalesce(F.sum("revenue"), F.lit(0)))).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_orders"),

@@ -10,6 +10,7 @@ know the keys and would add a shuffle).
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,9 @@ class Gold:
     most once per silver table.
     """
 
+    #: Orders with their totals and person, if a job has them computed once for its analyses.
+    order_facts: DataFrame | None = None
+
     def __init__(self, load_silver: Callable[[str], DataFrame]):
         self._load = load_silver
         self._silver: dict[str, DataFrame] = {}
@@ -52,7 +56,7 @@ class Gold:
 
     def replaced(self, views: Mapping[str, DataFrame]) -> Gold:
         """The same gold with some views taken from ``views``."""
-        other = Gold(self.silver)
+        other = copy(self)
         for name, view in views.items():
             setattr(other, name, view)
         return other

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.analytics import customers, dashboard, delivery_risk, forecast, geography, logistics, overview, payments, products, revenue, reviews, sellers
+from marketlens.analytics.common import with_order_facts
 from marketlens.functions import short_key
 from marketlens.operators import forecast_level
-from marketlens.plans.gold import gold_from_saved_silver, marketplace
+from marketlens.plans.gold import gold_from_saved_silver, gold_from_silver, marketplace
 from marketlens.plans.warehouse import gold_publish, gold_schema, published_gold, silver_refresh, warehouse_path
 
 
@@ -56,6 +57,56 @@ def test_dashboard_reads_the_saved_tables(spark, odd, scratch_dir):
     assert _rows(dashboard.dashboard_from_saved_gold(spark, base)) != first
 
 
+ORDER_ANALYSES = (
+    overview.scorecard, overview.monthly_growth, revenue.monthly_revenue_yoy, revenue.revenue_by_state, products.revenue_by_category,
+    customers.new_customers_sellers, customers.repeat_purchase_rate, customers.customer_concentration, sellers.seller_concentration,
+)
+
+
+@pytest.fixture(scope="module")
+def odd_orders(spark):
+    """Made-up tables: orders without customer, person, date, status or items, and items that come twice or have no order."""
+    day = dt.datetime(2018, 3, 5)
+    table = lambda rows, columns: spark.createDataFrame(rows, columns)
+    orders = [("a", "c1", "delivered", day, day, day), ("b", "c2", "shipped", day, None, day), ("c", "c3", "delivered", None, day, None),
+              ("d", None, "delivered", day, day, day), ("e", "gone", None, day, None, None), ("f", "c1", "canceled", day, None, day),
+              ("g", "c4", "invoiced", day + dt.timedelta(40), None, None)]
+    items = [("a", 1, "p1", "s1", 5.0, 1.0), ("a", 1, "p1", "s1", 5.0, 1.0), ("b", 1, "p2", "s2", None, 2.0), ("c", 1, None, "s1", 7.0, None),
+             ("d", 1, "p1", None, 9.0, 1.0), ("e", 1, "p1", "s3", 4.0, 1.0), ("lost", 1, "p1", "s4", 100.0, 1.0)]
+    dates = "order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz"
+    money = table(items, "order_id string, order_item_id int, product_id string, seller_id string, price double, freight_value double")
+    return gold_from_silver({
+        "orders": table(orders, f"order_id string, customer_id string, order_status string, {dates}"),
+        "order_items": money.withColumns({c: F.col(c).cast("decimal(18,2)") for c in ("price", "freight_value")}).withColumn("shipping_limit_date", F.lit(None).cast("timestamp_ntz")),
+        "customers": table([("c1", "x", 1, "town", "SP"), ("c2", "x", 1, "town", "RJ"), ("c3", None, 1, "town", "SP"), ("c4", "y", 1, "", "NA")],
+                           "customer_id string, customer_unique_id string, customer_zip_code_prefix int, customer_city string, customer_state string"),
+        "products": table([("p1", "toys", 1, 1, 1, 1), ("p2", "Unknown", 1, 1, 1, 1)],
+                          "product_id string, product_category_name string, product_weight_g int, product_length_cm int, product_height_cm int, product_width_cm int"),
+        "order_payments": table([("a", 1, "card", 1, 12)], "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value int"),
+        "order_reviews": table([("r", "a", 5, day, day)], "review_id string, order_id string, review_score int, review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz"),
+    })
+
+
+@pytest.mark.parametrize("job", ORDER_ANALYSES)
+def test_order_facts_computed_once_give_the_same_rows(spark, odd_orders, job):
+    assert _rows(job(spark, with_order_facts(odd_orders))) == _rows(job(spark, odd_orders))
+
+
+def test_odd_orders_count_where_they_should(spark, odd_orders):
+    card = overview.scorecard(spark, odd_orders).first()
+    assert (card.revenue, card.revenue_orders, card.orders, card.persons) == (12 + 2 + 7 + 10, 4, 7, 2)
+    assert {tuple(r) for r in revenue.revenue_by_state(spark, odd_orders).collect()} == {("SP", 19.0, 3, 1), ("RJ", 2.0, 1, 1), ("NA", 0.0, 1, 1)}
+    assert {tuple(r) for r in customers.repeat_purchase_rate(spark, odd_orders).collect()} == {("2018-03", 1, 1, 100.0), ("2018-04", 1, 0, 0.0), ("all", 2, 1, 50.0)}
+    nobody = odd_orders.replaced({"fact_orders": odd_orders.fact_orders.where("false")})
+    assert [tuple(r) for r in customers.repeat_purchase_rate(spark, nobody).collect()] == [("all", 0, 0, None)]
+
+
+def test_analyses_read_order_facts_instead_of_the_views(spark, sf0001):
+    gold = with_order_facts(marketplace(spark, sf0001))
+    for job in (overview.monthly_growth, revenue.monthly_revenue_yoy, revenue.revenue_by_state, customers.repeat_purchase_rate):
+        assert not job(spark, gold).inputFiles(), job.__name__
+
+
 def test_forecast_level_of_small_series(spark):
     month = lambda n: dt.date(2020 + n // 12, n % 12 + 1, 1)
     rows = [("even", month(n), 50.0) for n in range(10)] + [("short", month(8), 30.0), ("late", month(12), 9.0)]
