@@ -22,12 +22,15 @@ PENDING_STATUSES = ("approved", "created", "invoiced", "processing", "shipped",
 
 
 def wide_orders(g: Gold) -> DataFrame:
-    """Orders left-joined to items, payments, reviews and customer: one row per item × payment × review."""
+    """Orders left-joined to items, payments, reviews and customer: one row per item × payment × review.
+
+    The customer comes first, while there is one row per order to shuffle by ``customer_id``.
+    """
     return (
-        g.fact_orders.join(g.fact_order_items, "order_id", "left")
+        g.fact_orders.join(g.dim_customers, "customer_id", "left")
+        .join(g.fact_order_items, "order_id", "left")
         .join(g.fact_payments, "order_id", "left")
         .join(g.fact_reviews, "order_id", "left")
-        .join(g.dim_customers, "customer_id", "left")
         .select(
             "order_id",
             "customer_id",

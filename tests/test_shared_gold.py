@@ -101,6 +101,14 @@ def test_odd_orders_count_where_they_should(spark, odd_orders):
     assert [tuple(r) for r in customers.repeat_purchase_rate(spark, nobody).collect()] == [("all", 0, 0, None)]
 
 
+def test_wide_orders_meet_their_customer_before_they_multiply(spark, odd_orders):
+    wide = overview.order_wide(spark, odd_orders)
+    found = sorted((r.order_id, r.order_item_id is not None, r.customer_state or "") for r in wide.collect())
+    assert found == [("a", True, "SP"), ("a", True, "SP"), ("b", True, "RJ"), ("c", True, "SP"), ("d", True, ""), ("e", True, ""), ("f", False, "SP"), ("g", False, "NA")]
+    joins = [line for line in wide._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 4 and ["customer_id" in line for line in joins] == [False, False, False, True]
+
+
 def test_analyses_read_order_facts_instead_of_the_views(spark, sf0001):
     gold = with_order_facts(marketplace(spark, sf0001))
     for job in (overview.monthly_growth, revenue.monthly_revenue_yoy, revenue.revenue_by_state, customers.repeat_purchase_rate):
